@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
 FENCE = "```"
 
@@ -98,7 +99,7 @@ def _strict_array(text):
     return json.dumps(parsed, ensure_ascii=False)
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def first_json_array(whole: pd.Series, sliced: pd.Series) -> pd.Series:
     """The first of two candidate texts that is a strict JSON array, as
     canonical JSON; null when neither is."""

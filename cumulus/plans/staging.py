@@ -57,12 +57,14 @@ WHERE NOT EXISTS (SELECT 1 FROM delta d
 UNION ALL
 SELECT * FROM delta"""
 
-INCREMENTAL_REFRESH_SQL = f"""
+def incremental_refresh_sql(raw: str = "raw_hourly") -> str:
+    """Incremental staging refresh over the raw relation ``raw``."""
+    return f"""
 WITH cutoffs AS (
     SELECT station_id, max(ts_utc) - INTERVAL 3 DAY AS cutoff
     FROM staged_hourly GROUP BY station_id),
 windowed AS (
-    SELECT r.* FROM raw_hourly r LEFT JOIN cutoffs c USING (station_id)
+    SELECT r.* FROM {raw} r LEFT JOIN cutoffs c USING (station_id)
     WHERE r.ts_utc >= coalesce(c.cutoff, TIMESTAMP '1970-01-01 00:00:00')),
 latest AS (
     SELECT * FROM windowed
@@ -75,6 +77,9 @@ WHERE NOT EXISTS (SELECT 1 FROM delta d
 UNION ALL
 SELECT * FROM delta"""
 
+
+INCREMENTAL_REFRESH_SQL = incremental_refresh_sql()
+
 INCREMENTAL_VS_FULL_DIFF_SQL = f"""
 WITH i AS ({INCREMENTAL_REFRESH_SQL}),
 f AS ({FULL_REFRESH_SQL}),
