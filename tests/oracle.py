@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 
@@ -30,6 +31,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         v = v.to_pydatetime()
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        v = dt.datetime(v.year, v.month, v.day)
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
         v = v.replace(tzinfo=None)
     if hasattr(v, "tolist"):
