@@ -104,6 +104,37 @@ SELECT station_id, 'recent_ignore_future', latest_past,
        coalesce(latest_past >= TIMESTAMP '{AS_OF}' - INTERVAL 1 DAY, false)
 FROM per"""
 
+_DAILY_CHECKS = (
+    [("not_null:" + c, f"count(*) FILTER (WHERE {c} IS NULL)") for c in
+     ["day_utc", "avg_temp_2m", "min_temp_2m", "max_temp_2m", "avg_wind_10m",
+      "total_precipitation"]]
+    + [("range:" + c, f"count(*) FILTER (WHERE {c} NOT BETWEEN {lo} AND {hi})") for c, lo, hi in
+       [("avg_temp_2m", -80, 60), ("min_temp_2m", -80, 60), ("max_temp_2m", -80, 60),
+        ("avg_wind_10m", 0, 150), ("total_precipitation", 0, 1000)]]
+    + [("min_le_avg", "count(*) FILTER (WHERE NOT (min_temp_2m <= avg_temp_2m))"),
+       ("max_ge_avg", "count(*) FILTER (WHERE NOT (max_temp_2m >= avg_temp_2m))")])
+
+DAILY_TEST_SUITE_SQL = f"""
+WITH d AS ({DAILY_ROLLUP_SQL}),
+c AS (
+    SELECT 'row_count' AS check_name, CASE WHEN count(*) >= 1 THEN 0 ELSE 1 END AS failed_count
+    FROM d
+    UNION ALL
+    SELECT 'recency', CASE WHEN coalesce(max(day_utc) >= TIMESTAMP '{AS_OF}' - INTERVAL 1 DAY,
+                                         true) THEN 0 ELSE 1 END FROM d
+    UNION ALL
+    SELECT 'recent_ignore_future',
+           CASE WHEN coalesce(max(day_utc) FILTER (WHERE day_utc <= TIMESTAMP '{AS_OF}')
+                              >= TIMESTAMP '{AS_OF}' - INTERVAL 1 DAY, false) THEN 0 ELSE 1 END
+    FROM d
+    UNION ALL
+    SELECT 'unique:station_id,day_utc', count(*) FROM (
+        SELECT station_id, day_utc FROM d WHERE station_id IS NOT NULL AND day_utc IS NOT NULL
+        GROUP BY ALL HAVING count(*) > 1)
+    UNION ALL
+""" + "\n    UNION ALL\n".join(f"    SELECT '{name}', {expr} FROM d" for name, expr in _DAILY_CHECKS) + """)
+SELECT check_name, failed_count, failed_count = 0 AS passed, 'ERROR' AS severity FROM c"""
+
 
 def staged_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup of the staged table, in table column order."""

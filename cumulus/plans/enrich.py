@@ -40,8 +40,16 @@ SELECT request_id, station_id,
 FROM r"""
 
 
-def _reviewed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return en.review_replies(read_table(spark, data_dir, "replies"))
+def _reviewed(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+              job: str = "replies") -> DataFrame:
+    """Replies with their verdict and recovered array, parsed once and stored.
+
+    Several branches of each job read the verdicts; storing them once keeps
+    the JSON parsing and the strict-JSON helper out of every branch and cuts
+    the lineage a lost executor would have to replay.
+    """
+    store = store or TableStore.for_job(spark, job)
+    return store.stage(en.review_replies(read_table(spark, data_dir, "replies")), "reviewed")
 
 
 def flatten_content(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,8 +67,8 @@ def parse_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Rejected replies are written to a quarantine table with their reason.
     """
-    reviewed = _reviewed(spark, data_dir)
     store = TableStore.for_job(spark, "parse_completions")
+    reviewed = _reviewed(spark, data_dir, store)
     quarantine = reviewed.filter(F.col("reason").isNotNull()).select(
         "request_id", "station_id", "requested_at", "http_status", "reason")
     store.replace(quarantine, "quarantined_replies")
@@ -69,17 +77,18 @@ def parse_completions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def day_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """Days named in accepted replies, normalised to UTC ``yyyy-MM-dd``."""
-    return en.element_day_keys(en.reply_elements(_reviewed(spark, data_dir)))
+    return en.element_day_keys(en.reply_elements(_reviewed(spark, data_dir, job="day_key")))
 
 
 def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested days of accepted replies joined to the labels returned."""
-    reviewed = _reviewed(spark, data_dir)
+    reviewed = _reviewed(spark, data_dir, job="attach_labels")
     return en.attach_labels(reviewed, en.reply_elements(reviewed))
 
 
-def _enriched(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    reviewed = _reviewed(spark, data_dir)
+def _enriched(spark: SparkSession, data_dir: str, store: TableStore
+              ) -> tuple[DataFrame, DataFrame, DataFrame]:
+    reviewed = _reviewed(spark, data_dir, store)
     chosen = en.newest_accepted(reviewed)
     labelled = en.attach_labels(chosen, en.reply_elements(chosen))
     enriched = en.enrich(labelled, staged_daily(spark, data_dir)).select(*ENRICHED_COLUMNS)
@@ -93,8 +102,8 @@ def enrich_from_stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
     enrichment counts per station and runs the label gate on what was
     written (all stored beside the table).
     """
-    reviewed, chosen, enriched = _enriched(spark, data_dir)
     store = TableStore.for_job(spark, "enrich_from_stored_replies")
+    reviewed, chosen, enriched = _enriched(spark, data_dir, store)
     store.replace(reviewed.filter(F.col("reason").isNotNull()).select(
         "request_id", "station_id", "requested_at", "http_status", "reason"),
         "quarantined_replies")
@@ -109,19 +118,22 @@ def enrich_from_stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrichment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Input, labelled, unlabelled and persisted rows per station."""
-    _, chosen, enriched = _enriched(spark, data_dir)
+    store = TableStore.for_job(spark, "enrichment_stats")
+    _, chosen, enriched = _enriched(spark, data_dir, store)
     return en.enrichment_stats(enriched, chosen)
 
 
 def label_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's enriched labels gated on presence, vocabulary and nulls."""
-    reviewed, _, enriched = _enriched(spark, data_dir)
+    store = TableStore.for_job(spark, "label_gate")
+    reviewed, _, enriched = _enriched(spark, data_dir, store)
     return en.label_gate(enriched, reviewed)
 
 
 def label_rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often model labels agree with the rule labels, per station."""
-    _, _, enriched = _enriched(spark, data_dir)
+    store = TableStore.for_job(spark, "label_rule_vs_model")
+    _, _, enriched = _enriched(spark, data_dir, store)
     return en.rule_vs_model(enriched, staged_daily(spark, data_dir))
 
 
@@ -142,7 +154,7 @@ def enrich_daily(daily: DataFrame, client: Callable[[str, str], tuple[int, str]]
     """
     prompts = en.build_prompts(daily, n=n, batch_size=batch_size)
     replies = store.replace(en.complete_prompts(prompts, client, model), "replies")
-    reviewed = en.review_replies(replies)
+    reviewed = store.stage(en.review_replies(replies), "reviewed")
     store.replace(reviewed.filter(F.col("reason").isNotNull()).select(
         "request_id", "station_id", "requested_at", "http_status", "reason"),
         "quarantined_replies")

@@ -20,6 +20,7 @@ CASES = [
     (daily.check_expression, daily.CHECK_EXPRESSION_SQL),
     (daily.check_row_count, daily.CHECK_ROW_COUNT_SQL),
     (daily.check_recency, daily.CHECK_RECENCY_SQL),
+    (daily.daily_test_suite, daily.DAILY_TEST_SUITE_SQL),
 ]
 
 

@@ -10,10 +10,7 @@ from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming import events, ingest as stream_ingest, load_quality, staging
 from tests.oracle import assert_matches, duck
 
-FIRST_SUCCESS_SQL = """
-SELECT DISTINCT station_id, CAST(event_time AS DATE) AS day,
-       'training-' || strftime(CAST(event_time AS DATE), '%Y-%m-%d') AS run_key
-FROM load_runs WHERE status = 'SUCCESS'"""
+FIRST_SUCCESS_SQL = events.FIRST_SUCCESS_SQL
 
 INGEST_SQL_COLUMNS = ["fetch_id", "pos", "station_id", "ts_utc", "latitude", "longitude",
                       "temperature_2m", "precipitation", "wind_speed_10m"]
