@@ -152,7 +152,16 @@ def ingest_payloads(payloads: DataFrame, log: RawLog, store: TableStore,
     raw basic checks run on the appended rows.  Returns the appended rows
     with their ``fetch_id`` and ``pos``.
     """
-    parsed = pl.parse_payloads(payloads)
+    # Parsed once: quarantine, load numbering and flattening all read it.
+    parsed = pl.parse_payloads(payloads).persist()
+    try:
+        return _ingest_parsed(parsed, log, store, blocking_gate)
+    finally:
+        parsed.unpersist()
+
+
+def _ingest_parsed(parsed: DataFrame, log: RawLog, store: TableStore,
+                   blocking_gate: bool) -> DataFrame:
     store.replace(pl.quarantine_reasons(parsed), "quarantined_fetches")
     fresh = parsed.filter("usable")
     seen = log.ingested_fetches()

@@ -30,6 +30,9 @@ HOURLY_FIELDS = ["temperature_2m", "relative_humidity_2m", "precipitation", "win
 REASONS = ["http_status", "no_body", "invalid_json", "no_hourly", "no_time", "missing_field",
            "length_mismatch"]
 
+PAYLOAD_COLUMNS = ["fetch_id", "station_id", "latitude", "longitude", "fetched_at",
+                   "received_at", "http_status", "body"]
+
 FETCH_SCHEMA = ("fetch_id BIGINT, station_id BIGINT, latitude DOUBLE, longitude DOUBLE, "
                 "fetched_at TIMESTAMP, received_at TIMESTAMP, http_status INT, body STRING")
 
@@ -147,7 +150,9 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     """
     body = F.col("body")
     v = F.try_parse_json(body)
-    df = payloads.dropDuplicates(["fetch_id"]).withColumn("_v", v)
+    # Repeated deliveries are identical rows: a hash aggregate on all columns
+    # removes them without sorting the bodies.
+    df = payloads.select(*PAYLOAD_COLUMNS).distinct().withColumn("_v", v)
     kind = F.schema_of_variant(F.col("_v"))
     tail = F.substr(F.rtrim(body), F.lit(-1), F.lit(1))
     # The parser stops after the first complete value; trailing text makes
@@ -201,10 +206,14 @@ def explode_hourly(parsed: DataFrame) -> DataFrame:
     """
     usable = parsed.filter("usable")
     v = F.col("_v")
-    times = _arr(v, "$.hourly.time", "string")
     arrays = [_arr(v, f"$.hourly.{f}", "double").alias(f"_{f}") for f in HOURLY_FIELDS]
-    flat = usable.select("fetch_id", "station_id", "latitude", "longitude", "fetched_at",
-                         *arrays, F.posexplode(times).alias("pos", "time_text"))
+    # The arrays are read from the body once per payload, in a projection of
+    # their own: expressions written next to the generator would be evaluated
+    # once per exploded element instead.
+    prepared = usable.select("fetch_id", "station_id", "latitude", "longitude", "fetched_at",
+                             _arr(v, "$.hourly.time", "string").alias("_time"), *arrays)
+    kept = [c for c in prepared.columns if c != "_time"]
+    flat = prepared.select(*kept, F.posexplode("_time").alias("pos", "time_text"))
     return flat.select(
         "fetch_id", F.col("pos").cast("int").alias("pos"), "station_id", "time_text",
         parse_hour("time_text").alias("ts_utc"), "latitude", "longitude",

@@ -34,9 +34,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore
     by earlier batches are skipped; new load ids start above every earlier
     one.
     """
-    batch = batch.persist()
+    parsed = pl.parse_payloads(batch).persist()
     try:
-        parsed = pl.parse_payloads(batch)
         store.overwrite_partitions(pl.quarantine_reasons(parsed)
                                    .withColumn("batch_id", F.lit(batch_id)),
                                    "quarantined_fetches", ["batch_id"])
@@ -64,7 +63,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore
         store.overwrite_partitions(checks.withColumn("batch_id", F.lit(batch_id)),
                                    "raw_basic_checks", ["batch_id"])
     finally:
-        batch.unpersist()
+        parsed.unpersist()
 
 
 def stream_ingest_payloads(spark: SparkSession, data_dir: str,
