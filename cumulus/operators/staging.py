@@ -12,11 +12,12 @@ default); the time column is ``ts_utc``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.operators.sizing import broadcast_if_small
 from cumulus.schemas import STAGED_HOURLY
 
 KEYS = ("station_id",)
@@ -56,11 +57,11 @@ def lookback_filter(raw: DataFrame, target: DataFrame, keys: Sequence[str] = KEY
 
     The cutoff is the series' latest ``ts_utc`` in ``target`` minus
     ``lookback_days``; a series absent from the target starts at the epoch.
-    The per-series cutoffs are one row per series; the join leaves the
-    broadcast decision to adaptive execution, which measures that side at
-    run time and otherwise falls back to a skew-aware sort-merge join.
+    The cutoffs (one row per series) are broadcast when their measured size
+    allows, so the raw log is filtered where it is read and only rows inside
+    the lookback reach a shuffle.
     """
-    cutoffs = latest_cutoffs(target, keys, lookback_days)
+    cutoffs = broadcast_if_small(latest_cutoffs(target, keys, lookback_days))
     joined = raw.join(cutoffs, list(keys), "left")
     cutoff = F.coalesce(F.col("_cutoff"), F.lit(EPOCH).cast("timestamp_ntz"))
     return joined.filter(F.col("ts_utc") >= cutoff).select(*raw.columns)
@@ -84,9 +85,20 @@ def latest_per_key(raw: DataFrame, keys: Sequence[str] = KEYS,
 
 def upsert_by_key(target: DataFrame, delta: DataFrame,
                   unique_key: Sequence[str] = ("station_id", "ts_utc")) -> DataFrame:
-    """Target rows whose key is not in the delta, plus every delta row."""
-    keep = target.join(delta.select(*unique_key), list(unique_key), "left_anti")
-    return keep.unionByName(delta.select(*target.columns))
+    """Target rows whose key is not in the delta, plus every delta row.
+
+    ``delta`` is read twice (its keys and its rows): pass a stored frame.
+    Only target rows on the UTC dates the delta touches take part in the
+    anti join; rows of other dates pass through without a shuffle.
+    """
+    time_col = unique_key[-1]
+    days = F.to_date(F.col(time_col))
+    touched = broadcast_if_small(delta.select(days.alias("_day")).distinct())
+    dated = target.withColumn("_day", days)
+    untouched = dated.join(touched, "_day", "left_anti").drop("_day")
+    candidates = dated.join(touched, "_day", "left_semi").drop("_day")
+    keep = candidates.join(delta.select(*unique_key), list(unique_key), "left_anti")
+    return untouched.unionByName(keep).unionByName(delta.select(*target.columns))
 
 
 def full_refresh(raw: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
@@ -103,19 +115,48 @@ def incremental_delta(raw: DataFrame, target: DataFrame, keys: Sequence[str] = K
 
 
 def stage_hourly(raw: DataFrame, target: DataFrame | None, keys: Sequence[str] = KEYS,
-                 lookback_days: int = 3) -> DataFrame:
+                 lookback_days: int = 3,
+                 materialize: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
     """The whole staging model.
 
     With no target this is a full refresh.  Otherwise the lookback delta is
     merged into the target by (series, hour); raw versions older than the
-    lookback never change staging.
+    lookback never change staging.  ``materialize`` (for example a table
+    store's ``stage``) stores the delta once so the merge does not recompute
+    it from the raw log.
     """
     if target is None:
         return full_refresh(raw, keys)
     delta = incremental_delta(raw, target, keys, lookback_days)
+    if materialize is not None:
+        delta = materialize(delta)
     return upsert_by_key(target.select(*delta.columns), delta, [*keys, "ts_utc"])
 
 
+def incremental_and_full(raw: DataFrame, target: DataFrame, keys: Sequence[str] = KEYS,
+                         lookback_days: int = 3) -> tuple[DataFrame, DataFrame]:
+    """The incremental refresh and the full rebuild from one shuffle of raw.
+
+    Both pick a newest version per series-hour; the incremental pick only
+    considers rows inside the lookback.  Ordering eligible rows first gives
+    both picks from windows over the same partitioning.
+    """
+    cutoffs = broadcast_if_small(latest_cutoffs(target, keys, lookback_days))
+    cutoff = F.coalesce(F.col("_cutoff"), F.lit(EPOCH).cast("timestamp_ntz"))
+    marked = (raw.join(cutoffs, list(keys), "left")
+              .withColumn("_in", F.col("ts_utc") >= cutoff).drop("_cutoff"))
+    part = Window.partitionBy(*keys, "ts_utc")
+    newest = [F.col("load_id").desc(), F.col("row_id").desc()]
+    ranked = (marked
+              .withColumn("_all", F.row_number().over(part.orderBy(*newest)))
+              .withColumn("_inc", F.row_number().over(
+                  part.orderBy(F.col("_in").desc(), *newest))))
+    full = cast_hourly(ranked.filter(F.col("_all") == 1), keys)
+    delta = cast_hourly(ranked.filter((F.col("_inc") == 1) & F.col("_in")), keys)
+    inc = upsert_by_key(target.select(*delta.columns), delta, [*keys, "ts_utc"])
+    return inc, full
+
+
 def staging_diff(incremental: DataFrame, full: DataFrame,
                  keys: Sequence[str] = KEYS) -> DataFrame:
     """Keys where two staging tables disagree.

@@ -216,7 +216,8 @@ def append_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_staging(raw: DataFrame, target: DataFrame, store: TableStore,
                     lookback_days: int = 3) -> DataFrame:
     """Incremental staging refresh, written and tested."""
-    staged = staging.stage_hourly(raw, target, lookback_days=lookback_days)
+    staged = staging.stage_hourly(raw, target, lookback_days=lookback_days,
+                                  materialize=lambda df: store.stage(df, "delta"))
     staged = quality.enforce_contract(staged.select(*[f.name for f in STAGED_HOURLY.fields]),
                                       STAGED_HOURLY)
     out = store.replace(staged, "staged_hourly")

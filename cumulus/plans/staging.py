@@ -132,9 +132,9 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     raw = read_table(spark, data_dir, "raw_hourly")
     target = read_table(spark, data_dir, "staged_hourly")
-    delta = staging.full_refresh(raw)
-    merged = staging.upsert_by_key(target, delta).select(*STAGED_ORDER)
     store = TableStore.for_job(spark, "upsert_by_key")
+    delta = store.stage(staging.full_refresh(raw), "delta")
+    merged = staging.upsert_by_key(target, delta).select(*STAGED_ORDER)
     return store.replace(merged, "staged_hourly")
 
 
@@ -147,9 +147,10 @@ def stage_hourly_incremental(spark: SparkSession, data_dir: str,
     """
     raw = read_table(spark, data_dir, "raw_hourly")
     target = read_table(spark, data_dir, "staged_hourly")
-    staged = staging.stage_hourly(raw, target, lookback_days=lookback_days)
-    staged = quality.enforce_contract(staged.select(*STAGED_ORDER), STAGED_HOURLY)
     store = TableStore.for_job(spark, "stage_hourly_incremental")
+    staged = staging.stage_hourly(raw, target, lookback_days=lookback_days,
+                                  materialize=lambda df: store.stage(df, "delta"))
+    staged = quality.enforce_contract(staged.select(*STAGED_ORDER), STAGED_HOURLY)
     out = store.replace(staged, "staged_hourly")
     record_checks(store, "staging_checks", quality.run_checks(out, quality.staging_suite()))
     return out
@@ -173,8 +174,7 @@ def incremental_vs_full_diff(spark: SparkSession, data_dir: str,
     """
     raw = read_table(spark, data_dir, "raw_hourly")
     target = read_table(spark, data_dir, "staged_hourly")
-    inc = staging.stage_hourly(raw, target, lookback_days=lookback_days)
-    full = staging.full_refresh(raw)
+    inc, full = staging.incremental_and_full(raw, target, lookback_days=lookback_days)
     return staging.staging_diff(inc, full).select(
         "station_id", "ts_utc", "in_incremental", "in_full", "differs")
 
