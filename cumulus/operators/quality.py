@@ -273,6 +273,24 @@ def freshness(df: DataFrame, as_of, warn_hours: float, error_hours: float,
                          age.alias("age_hours"), status.alias("status"))
 
 
+def day_coverage(hourly: DataFrame, keys: Sequence[str] = ("station_id",),
+                 column: str = "temperature_2m") -> DataFrame:
+    """Hours present per series and UTC day, against the 24 a full day has.
+
+    The daily rollup counts partial days as they are; this report shows which
+    days are partial and how many hours carry a value of ``column``.
+    """
+    day = F.to_date(F.col("ts_utc")).cast("timestamp_ntz")
+    hour = F.date_trunc("hour", F.col("ts_utc").cast("timestamp"))
+    agg = hourly.groupBy(*keys, day.alias("day_utc")).agg(
+        F.count_distinct(hour).alias("hours_present"),
+        F.count_distinct(F.when(F.col(column).isNotNull(), hour)).alias("hours_with_value"))
+    return agg.select(*keys, "day_utc", "hours_present", "hours_with_value",
+                      (F.lit(24) - F.col("hours_present")).alias("missing_hours"),
+                      ((F.col("hours_present") == 24) & (F.col("hours_with_value") == 24))
+                      .alias("complete"))
+
+
 # -- schema contracts -------------------------------------------------------
 
 def type_name(dtype: DataType) -> str:

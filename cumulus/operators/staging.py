@@ -28,10 +28,12 @@ VALUE_COLUMNS = ["latitude", "longitude", "temperature_2m", "relative_humidity_2
                  "precipitation", "wind_speed_10m"]
 
 
-def cast_hourly(raw: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
+def cast_hourly(raw: DataFrame, keys: Sequence[str] = KEYS,
+                carry: Sequence[str] = ()) -> DataFrame:
     """Cast raw rows to the staged schema and drop the lineage columns.
 
-    Values are not filtered or changed; humidity becomes a double.
+    Values are not filtered or changed; humidity becomes a double.  Columns
+    named in ``carry`` are kept after the staged ones.
     """
     extra = [k for k in keys if k != "station_id"]
     return raw.select(
@@ -39,6 +41,7 @@ def cast_hourly(raw: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
         F.col("station_id").cast("bigint").alias("station_id"),
         F.col("ts_utc").cast("timestamp_ntz").alias("ts_utc"),
         *[F.col(c).cast("double").alias(c) for c in VALUE_COLUMNS],
+        *[F.col(c) for c in carry],
     )
 
 
@@ -134,12 +137,15 @@ def stage_hourly(raw: DataFrame, target: DataFrame | None, keys: Sequence[str] =
 
 
 def incremental_and_full(raw: DataFrame, target: DataFrame, keys: Sequence[str] = KEYS,
-                         lookback_days: int = 3) -> tuple[DataFrame, DataFrame]:
+                         lookback_days: int = 3,
+                         materialize: Callable[[DataFrame], DataFrame] | None = None
+                         ) -> tuple[DataFrame, DataFrame]:
     """The incremental refresh and the full rebuild from one shuffle of raw.
 
     Both pick a newest version per series-hour; the incremental pick only
     considers rows inside the lookback.  Ordering eligible rows first gives
-    both picks from windows over the same partitioning.
+    both picks from windows over the same partitioning.  ``materialize``
+    stores the picked rows once, since both results and the merge read them.
     """
     cutoffs = broadcast_if_small(latest_cutoffs(target, keys, lookback_days))
     cutoff = F.coalesce(F.col("_cutoff"), F.lit(EPOCH).cast("timestamp_ntz"))
@@ -151,8 +157,14 @@ def incremental_and_full(raw: DataFrame, target: DataFrame, keys: Sequence[str]
               .withColumn("_all", F.row_number().over(part.orderBy(*newest)))
               .withColumn("_inc", F.row_number().over(
                   part.orderBy(F.col("_in").desc(), *newest))))
-    full = cast_hourly(ranked.filter(F.col("_all") == 1), keys)
-    delta = cast_hourly(ranked.filter((F.col("_inc") == 1) & F.col("_in")), keys)
+    flags = (ranked.withColumn("_is_full", F.col("_all") == 1)
+             .withColumn("_is_inc", (F.col("_inc") == 1) & F.col("_in"))
+             .filter(F.col("_is_full") | F.col("_is_inc")))
+    picked = cast_hourly(flags, keys, carry=("_is_full", "_is_inc"))
+    if materialize is not None:
+        picked = materialize(picked)
+    full = picked.filter("_is_full").drop("_is_full", "_is_inc")
+    delta = picked.filter("_is_inc").drop("_is_full", "_is_inc")
     inc = upsert_by_key(target.select(*delta.columns), delta, [*keys, "ts_utc"])
     return inc, full
 

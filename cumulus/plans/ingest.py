@@ -110,6 +110,22 @@ SELECT station_id, CAST(date_trunc('day', ts_utc) AS TIMESTAMP) AS day_utc,
        sum(precipitation) AS total_precipitation
 FROM staged GROUP BY 1, 2"""
 
+PAYLOAD_GRID_DRIFT_SQL = f"""
+WITH u AS (
+    SELECT station_id, latitude AS lat1, longitude AS lon1,
+           TRY_CAST(json_extract(body, '$.latitude') AS DOUBLE) AS lat2,
+           TRY_CAST(json_extract(body, '$.longitude') AS DOUBLE) AS lon2
+    FROM ({_PARSED_SQL}) WHERE usable),
+d AS (
+    SELECT station_id, 2 * 6371.0 * asin(least(1.0, sqrt(
+        pow(sin((radians(lat2) - radians(lat1)) / 2), 2)
+        + cos(radians(lat1)) * cos(radians(lat2))
+          * pow(sin((radians(lon2) - radians(lon1)) / 2), 2)))) AS drift_km
+    FROM u)
+SELECT station_id, count(*) AS fetches, avg(drift_km) AS mean_drift_km,
+       max(drift_km) AS max_drift_km
+FROM d WHERE drift_km IS NOT NULL GROUP BY station_id"""
+
 
 def parse_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct fetch classified as usable or not, with array lengths."""
@@ -128,6 +144,12 @@ def quarantine_bad_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.quarantine_reasons(parsed)
 
 
+def payload_grid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance between requested coordinates and the answering grid point."""
+    parsed = pl.parse_payloads(read_table(spark, data_dir, "payloads"))
+    return pl.grid_drift(parsed)
+
+
 def assign_load_ids(fetches: DataFrame, store: TableStore, after: int) -> DataFrame:
     """One new load id per fetch, above ``after``, increasing with
     ``fetched_at`` then ``fetch_id``.

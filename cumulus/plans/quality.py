@@ -144,6 +144,17 @@ SELECT s.load_id, s.station_id, s.started_at, fin.status AS final_status, s.fail
                 = coalesce(w.raw_rows, 0), false) AS consistent
 FROM s LEFT JOIN fin USING (load_id, station_id) LEFT JOIN w USING (load_id, station_id)"""
 
+STATION_DAY_COVERAGE_SQL = """
+SELECT station_id, CAST(date_trunc('day', ts_utc) AS TIMESTAMP) AS day_utc,
+       count(DISTINCT date_trunc('hour', ts_utc)) AS hours_present,
+       count(DISTINCT CASE WHEN temperature_2m IS NOT NULL
+                      THEN date_trunc('hour', ts_utc) END) AS hours_with_value,
+       24 - count(DISTINCT date_trunc('hour', ts_utc)) AS missing_hours,
+       count(DISTINCT date_trunc('hour', ts_utc)) = 24
+       AND count(DISTINCT CASE WHEN temperature_2m IS NOT NULL
+                          THEN date_trunc('hour', ts_utc) END) = 24 AS complete
+FROM staged_hourly GROUP BY 1, 2"""
+
 
 def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null counts of every staged column; a column with a null fails."""
@@ -235,6 +246,15 @@ def per_load_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "out_of_range", "passed")
 
 
+def station_day_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours present and hours with a temperature per staged station-day."""
+    staged = read_table(spark, data_dir, "staged_hourly")
+    return quality.day_coverage(staged).select(
+        "station_id", "day_utc", F.col("hours_present").cast("bigint").alias("hours_present"),
+        F.col("hours_with_value").cast("bigint").alias("hours_with_value"),
+        F.col("missing_hours").cast("bigint").alias("missing_hours"), "complete")
+
+
 def load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (load, station)'s final event status reconciled with its raw rows."""
     events = read_table(spark, data_dir, "load_runs")

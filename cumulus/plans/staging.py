@@ -174,7 +174,9 @@ def incremental_vs_full_diff(spark: SparkSession, data_dir: str,
     """
     raw = read_table(spark, data_dir, "raw_hourly")
     target = read_table(spark, data_dir, "staged_hourly")
-    inc, full = staging.incremental_and_full(raw, target, lookback_days=lookback_days)
+    store = TableStore.for_job(spark, "incremental_vs_full_diff")
+    inc, full = staging.incremental_and_full(raw, target, lookback_days=lookback_days,
+                                             materialize=lambda df: store.stage(df, "picked"))
     return staging.staging_diff(inc, full).select(
         "station_id", "ts_utc", "in_incremental", "in_full", "differs")
 

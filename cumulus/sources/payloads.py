@@ -221,6 +221,30 @@ def explode_hourly(parsed: DataFrame) -> DataFrame:
         "fetched_at")
 
 
+EARTH_RADIUS_KM = 6371.0
+
+
+def haversine_km(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Column:
+    """Great-circle distance in kilometres."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    a = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.least(F.lit(1.0), F.sqrt(a)))
+
+
+def grid_drift(parsed: DataFrame) -> DataFrame:
+    """Per station: how far the grid point a payload reports lies from the
+    requested coordinates, over usable fetches that report one."""
+    v = F.col("_v")
+    lat = F.try_variant_get(v, "$.latitude", "double")
+    lon = F.try_variant_get(v, "$.longitude", "double")
+    drift = haversine_km(F.col("latitude"), F.col("longitude"), lat, lon)
+    per_fetch = parsed.filter("usable").select("station_id", drift.alias("drift_km"))
+    return (per_fetch.filter(F.col("drift_km").isNotNull()).groupBy("station_id")
+            .agg(F.count("*").alias("fetches"), F.avg("drift_km").alias("mean_drift_km"),
+                 F.max("drift_km").alias("max_drift_km")))
+
+
 def row_id(*parts: Column | str) -> Column:
     """A 16-hex-character row id derived from the row's identity."""
     text = F.concat_ws("|", *[F.col(p) if isinstance(p, str) else p for p in parts])

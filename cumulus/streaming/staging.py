@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import staging
 from cumulus.operators.rollup import daily_rollup
+from cumulus.operators.sizing import broadcast_if_small
 from cumulus.schemas import DAILY, STAGED_HOURLY
 from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming.common import read_stream, run_available
@@ -109,12 +110,13 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
         rows = rows.join(done.select("load_id"), "load_id", "left_anti")
     rows = rows.persist()
     try:
-        cutoffs = load_cutoffs(rows, store.read("station_latest"), lookback_days)
-        applied = (rows.join(cutoffs, ["station_id", "load_id"])
+        cutoffs = store.stage(load_cutoffs(rows, store.read("station_latest"), lookback_days),
+                              "cutoffs")
+        applied = (rows.join(broadcast_if_small(cutoffs), ["station_id", "load_id"])
                    .filter(F.col("ts_utc") >= F.col("_cutoff")).drop("_cutoff"))
         delta = staging.cast_hourly(staging.latest_per_key(applied))
         delta = store.stage(delta.withColumn("ts_date", F.to_date("ts_utc")), "delta")
-        touched = delta.select("ts_date").distinct()
+        touched = broadcast_if_small(delta.select("ts_date").distinct())
         current = store.read("staged_hourly").join(touched, "ts_date", "left_semi")
         merged = (current.join(delta.select("station_id", "ts_utc"),
                                ["station_id", "ts_utc"], "left_anti")

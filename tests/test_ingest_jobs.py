@@ -7,6 +7,7 @@ CASES = [
     (ingest.parse_payloads, ingest.PARSE_PAYLOADS_SQL),
     (ingest.quarantine_bad_payloads, ingest.QUARANTINE_BAD_PAYLOADS_SQL),
     (ingest.explode_hourly, ingest.EXPLODE_HOURLY_SQL),
+    (ingest.payload_grid_drift, ingest.PAYLOAD_GRID_DRIFT_SQL),
 ]
 
 

@@ -13,6 +13,7 @@ CASES = [
     (quality.staging_test_suite, quality.STAGING_TEST_SUITE_SQL),
     (quality.per_load_quality_report, quality.PER_LOAD_QUALITY_SQL),
     (quality.load_outcomes, quality.LOAD_OUTCOMES_SQL),
+    (quality.station_day_coverage, quality.STATION_DAY_COVERAGE_SQL),
 ]
 
 
