@@ -87,7 +87,7 @@ def _reject_constant(name: str):
 
 
 def _strict_array(text):
-    """The canonical JSON of ``text`` if it is a strict JSON array, else None."""
+    """The compact JSON of ``text`` if it is a strict JSON array, else None."""
     if text is None:
         return None
     try:
@@ -96,7 +96,7 @@ def _strict_array(text):
         return None
     if not isinstance(parsed, list):
         return None
-    return json.dumps(parsed, ensure_ascii=False)
+    return json.dumps(parsed, ensure_ascii=False, separators=(",", ":"))
 
 
 @pandas_udf(StringType())

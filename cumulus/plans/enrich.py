@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import enrich as en
 from cumulus.plans.common import log
-from cumulus.plans.daily import staged_daily
+from cumulus.plans.daily import DAILY_ROLLUP_SQL, staged_daily
 from cumulus.sources.tables import TableStore, read_table
 
 ENRICHED_COLUMNS = ["station_id", "request_id", "day_utc", "avg_temp_2m", "min_temp_2m",
@@ -39,6 +39,186 @@ SELECT request_id, station_id,
        END AS content_text
 FROM r"""
 
+WS = r"' \t\n\r\f\v'"
+
+# Reply review in SQL: content text, fence stripping, strict array recovery,
+# verdict, and the accepted arrays.
+_REVIEW_SQL = f"""
+WITH b AS (
+    SELECT *, json_valid(response) AS valid FROM replies),
+c AS (
+    SELECT *,
+           CASE WHEN valid THEN json_type(response) END AS body_type,
+           CASE WHEN valid THEN json_extract(response, '$.error') END AS err,
+           CASE WHEN valid THEN json_extract(response, '$.choices[0].message.content') END
+               AS content
+    FROM b),
+k AS (
+    SELECT *,
+           CASE WHEN content IS NULL THEN 'absent'
+                WHEN json_type(content) = 'NULL' THEN 'null'
+                WHEN json_type(content) = 'VARCHAR' THEN 'string'
+                WHEN json_type(content) = 'ARRAY' THEN 'parts'
+                ELSE 'other' END AS kind,
+           CASE WHEN json_type(content) = 'VARCHAR' THEN content ->> '$'
+                WHEN json_type(content) = 'ARRAY' THEN array_to_string(list_transform(
+                    json_extract(content, '$[*]'),
+                    lambda x: CASE json_type(x)
+                         WHEN 'OBJECT' THEN coalesce(
+                             CASE WHEN json_type(x, '$.text') = 'VARCHAR' THEN x ->> '$.text'
+                                  ELSE CAST(json_extract(x, '$.text') AS VARCHAR) END, '')
+                         WHEN 'VARCHAR' THEN x ->> '$'
+                         ELSE CAST(x AS VARCHAR) END), '')
+           END AS text
+    FROM c),
+t0 AS (SELECT *, trim(text, {WS}) AS t FROM k),
+t1 AS (
+    SELECT *,
+           CASE WHEN starts_with(t, '```') THEN trim(regexp_replace(
+                    CASE WHEN strpos(t, chr(10)) > 0 THEN substr(t, strpos(t, chr(10)) + 1)
+                         ELSE t END, '```$', ''), {WS})
+                ELSE t END AS cleaned
+    FROM t0),
+t2 AS (
+    SELECT *,
+           CASE WHEN strpos(cleaned, '[') > 0 AND strpos(cleaned, ']') > 0
+                 AND length(cleaned) - strpos(reverse(cleaned), ']') + 1 > strpos(cleaned, '[')
+                THEN substr(cleaned, strpos(cleaned, '['),
+                            length(cleaned) - strpos(reverse(cleaned), ']') + 2
+                            - strpos(cleaned, '[')) END AS sliced
+    FROM t1),
+t3 AS (
+    SELECT *,
+           CASE WHEN json_valid(cleaned) AND json_type(cleaned) = 'ARRAY' THEN json(cleaned)
+                WHEN json_valid(sliced) AND json_type(sliced) = 'ARRAY' THEN json(sliced)
+           END AS arr
+    FROM t2)
+SELECT *,
+       CASE WHEN http_status <> 200 THEN 'http'
+            WHEN body_type = 'OBJECT' AND err IS NOT NULL
+                 AND CAST(err AS VARCHAR) NOT IN ('null', 'false', '0', '0.0', '""', '[]', '{{}}')
+                 THEN 'error'
+            WHEN body_type IS DISTINCT FROM 'OBJECT' OR kind NOT IN ('string', 'parts')
+                 THEN 'no_content'
+            WHEN arr IS NULL THEN 'no_array'
+            WHEN json_array_length(arr) <> len(input_days) THEN 'length_mismatch'
+       END AS reason
+FROM t3"""
+
+EXTRACT_JSON_ARRAY_SQL = f"""
+SELECT request_id, arr IS NOT NULL AS ok, CAST(json_array_length(arr) AS INTEGER) AS n_elements,
+       CAST(arr AS VARCHAR) AS array_json
+FROM ({_REVIEW_SQL}) WHERE text IS NOT NULL"""
+
+
+def _member(name: str) -> str:
+    return (f"CASE WHEN json_type(el) <> 'OBJECT' THEN NULL "
+            f"WHEN json_type(el, '$.{name}') IS NULL OR json_type(el, '$.{name}') = 'NULL' "
+            f"THEN NULL WHEN json_type(el, '$.{name}') = 'VARCHAR' THEN el ->> '$.{name}' "
+            f"ELSE CAST(json_extract(el, '$.{name}') AS VARCHAR) END")
+
+
+_ELEMENTS_SQL = f"""
+WITH a AS (
+    SELECT request_id, station_id, json_extract(arr, '$[*]') AS els
+    FROM ({_REVIEW_SQL}) WHERE reason IS NULL),
+e AS (
+    SELECT request_id, station_id, unnest(els) AS el,
+           CAST(generate_subscripts(els, 1) - 1 AS INTEGER) AS pos
+    FROM a)
+SELECT request_id, station_id, pos, {_member("day_utc")} AS day_utc,
+       {_member("label")} AS label, {_member("summary")} AS summary
+FROM e"""
+
+PARSE_COMPLETIONS_SQL = _ELEMENTS_SQL
+
+DAY_KEY_SQL = rf"""
+WITH e AS (SELECT request_id, pos, day_utc AS day_text FROM ({_ELEMENTS_SQL})),
+m AS (
+    SELECT *, regexp_extract(trim(day_text, {WS}),
+        '^(\d{{4}}-\d{{2}}-\d{{2}})(?:[ T](\d{{2}}:\d{{2}})(:\d{{2}})?(?:\.\d+)?'
+        || '(Z|[+-]\d{{2}}:\d{{2}})?)?$', ['d', 'hm', 'sec', 'off']) AS g,
+        regexp_full_match(trim(day_text, {WS}),
+        '(\d{{4}}-\d{{2}}-\d{{2}})(?:[ T](\d{{2}}:\d{{2}})(:\d{{2}})?(?:\.\d+)?'
+        || '(Z|[+-]\d{{2}}:\d{{2}})?)?') AS ok
+    FROM e),
+p AS (
+    SELECT *, try_strptime(g.d || ' ' || CASE WHEN g.hm = '' THEN '00:00' ELSE g.hm END
+                           || CASE WHEN g.sec = '' THEN ':00' ELSE g.sec END,
+                           '%Y-%m-%d %H:%M:%S') AS local_ts,
+           CASE WHEN g.off IN ('', 'Z') THEN 0
+                ELSE (CASE WHEN starts_with(g.off, '-') THEN -1 ELSE 1 END)
+                     * (TRY_CAST(substr(g.off, 2, 2) AS INTEGER) * 60
+                        + TRY_CAST(substr(g.off, 5, 2) AS INTEGER)) END AS off_min,
+           coalesce(g.off NOT IN ('', 'Z') AND (TRY_CAST(substr(g.off, 2, 2) AS INTEGER) > 18
+                    OR TRY_CAST(substr(g.off, 5, 2) AS INTEGER) > 59), false) AS bad_off
+    FROM m)
+SELECT request_id, pos, day_text,
+       CASE WHEN coalesce(ok, false) AND NOT bad_off AND local_ts IS NOT NULL
+            THEN strftime(local_ts - off_min * INTERVAL 1 MINUTE, '%Y-%m-%d') END AS day_key
+FROM p"""
+
+_ATTACH_SQL = f"""
+WITH r AS (SELECT * FROM ({_REVIEW_SQL}) WHERE reason IS NULL),
+d AS (SELECT request_id, station_id, unnest(input_days) AS day_utc FROM r),
+e AS (SELECT * FROM ({_ELEMENTS_SQL}) WHERE day_utc IS NOT NULL)
+SELECT d.request_id, d.station_id, d.day_utc, e.label, e.summary
+FROM d LEFT JOIN e ON d.request_id = e.request_id AND d.day_utc = e.day_utc"""
+
+ATTACH_LABELS_SQL = _ATTACH_SQL
+
+_ENRICHED_SQL = f"""
+WITH chosen AS (
+    SELECT request_id FROM ({_REVIEW_SQL}) WHERE reason IS NULL
+    QUALIFY row_number() OVER (PARTITION BY station_id
+                               ORDER BY requested_at DESC, request_id DESC) = 1),
+a AS (SELECT * FROM ({_ATTACH_SQL}) WHERE request_id IN (SELECT request_id FROM chosen)),
+daily AS ({DAILY_ROLLUP_SQL})
+SELECT a.station_id, a.request_id, a.day_utc, d.avg_temp_2m, d.min_temp_2m, d.max_temp_2m,
+       d.avg_wind_10m, d.total_precipitation, a.label, a.summary
+FROM a LEFT JOIN daily d
+  ON d.station_id = a.station_id AND strftime(d.day_utc, '%Y-%m-%d') = a.day_utc"""
+
+ENRICH_FROM_STORED_REPLIES_SQL = _ENRICHED_SQL
+
+ENRICHMENT_STATS_SQL = f"""
+WITH e AS ({_ENRICHED_SQL})
+SELECT e.station_id, e.request_id, CAST(len(any_value(r.input_days)) AS BIGINT) AS input_rows,
+       count(e.label) AS enriched_rows, count(*) FILTER (WHERE e.label IS NULL) AS null_labels,
+       count(*) AS persisted_rows
+FROM e JOIN replies r USING (request_id)
+GROUP BY e.station_id, e.request_id"""
+
+LABEL_GATE_SQL = f"""
+WITH e AS ({_ENRICHED_SQL}),
+s AS (SELECT DISTINCT station_id FROM replies),
+c AS (
+    SELECT station_id, count(*) AS n,
+           count(*) FILTER (WHERE label IS NOT NULL
+                            AND label NOT IN ('clear', 'cloudy', 'rainy', 'windy')) AS bad,
+           count(*) FILTER (WHERE label IS NULL) AS nulls
+    FROM e GROUP BY station_id)
+SELECT s.station_id, coalesce(c.n, 0) AS row_count, coalesce(c.bad, 0) AS invalid_labels,
+       coalesce(c.nulls, 0) AS null_labels,
+       CASE WHEN coalesce(c.n, 0) = 0 THEN 1.0 ELSE c.nulls / c.n END AS null_rate,
+       coalesce(c.n, 0) > 0 AND coalesce(c.bad, 0) = 0
+       AND (CASE WHEN coalesce(c.n, 0) = 0 THEN 1.0 ELSE c.nulls / c.n END) <= 0.01 AS passed
+FROM s LEFT JOIN c USING (station_id)"""
+
+LABEL_RULE_VS_MODEL_SQL = f"""
+WITH e AS (SELECT * FROM ({_ENRICHED_SQL}) WHERE label IS NOT NULL),
+r AS (
+    SELECT station_id, strftime(day_utc, '%Y-%m-%d') AS day_utc,
+           CASE WHEN total_precipitation > 1 THEN 'rainy'
+                WHEN avg_temp_2m >= 26 THEN 'clear'
+                WHEN avg_temp_2m <= 8 THEN 'cloudy' ELSE 'mild' END AS rule_label
+    FROM ({DAILY_ROLLUP_SQL}))
+SELECT e.station_id, count(*) AS compared,
+       count(*) FILTER (WHERE e.label = r.rule_label) AS agreeing,
+       count(*) FILTER (WHERE e.label = r.rule_label) / count(*) AS agreement_rate
+FROM e JOIN r ON e.station_id = r.station_id AND e.day_utc = r.day_utc
+GROUP BY e.station_id"""
+
 
 def _reviewed(spark: SparkSession, data_dir: str, store: TableStore | None = None,
               job: str = "replies") -> DataFrame:

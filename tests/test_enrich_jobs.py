@@ -194,3 +194,22 @@ def test_rejected_reply_reasons(spark, sf001):
     got = {r.request_id: r.reason for r in reviewed.select("request_id", "reason").collect()}
     assert got == verdicts
     assert F is not None
+
+
+SQL_CASES = [
+    (enrich.extract_json_array, enrich.EXTRACT_JSON_ARRAY_SQL),
+    (enrich.parse_completions, enrich.PARSE_COMPLETIONS_SQL),
+    (enrich.day_key, enrich.DAY_KEY_SQL),
+    (enrich.attach_labels, enrich.ATTACH_LABELS_SQL),
+    (enrich.enrich_from_stored_replies, enrich.ENRICH_FROM_STORED_REPLIES_SQL),
+    (enrich.enrichment_stats, enrich.ENRICHMENT_STATS_SQL),
+    (enrich.label_gate, enrich.LABEL_GATE_SQL),
+    (enrich.label_rule_vs_model, enrich.LABEL_RULE_VS_MODEL_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_job_matches_sql(spark, data_root, job, sql, scale):
+    data_dir = f"{data_root}/{scale}"
+    assert_matches(job(spark, data_dir), sql, data_dir)
