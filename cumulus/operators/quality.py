@@ -12,7 +12,6 @@ use are null.
 
 from __future__ import annotations
 
-import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -368,6 +367,12 @@ def raw_basic_suite() -> list:
             InRange("temperature_2m", -50, 60, 0.99, "temperature_between")]
 
 
+def source_suite() -> list:
+    """Checks declared on the raw source: time, temperature and
+    precipitation present."""
+    return [NotNull(c) for c in ("ts_utc", "temperature_2m", "precipitation")]
+
+
 def raw_temperature_suite() -> list:
     return [NotNull("temperature_2m", "temperature_not_null")]
 
@@ -392,9 +397,3 @@ def daily_suite(as_of, keys: Sequence[str] = ("station_id",), tolerance: float =
             + [Expression("min_le_avg", f"min_temp_2m <= avg_temp_2m{tol}"),
                Expression("max_ge_avg", f"max_temp_2m{tol} >= avg_temp_2m")])
 
-
-def as_timestamp(value) -> dt.datetime:
-    """Parse ``yyyy-MM-dd HH:mm[:ss]`` into a naive UTC datetime."""
-    if isinstance(value, dt.datetime):
-        return value
-    return dt.datetime.fromisoformat(str(value))

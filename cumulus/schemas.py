@@ -81,6 +81,9 @@ MODEL = ddl(
 FORECAST = ddl(
     "station_id BIGINT, step INT, forecast_day_utc TIMESTAMP_NTZ, pred_avg_temp_2m DOUBLE")
 
+# Tables a reader may query before anything was loaded.
+READABLE_BEFORE_FIRST_LOAD = {"daily": DAILY, "forecast": FORECAST, "enriched": ENRICHED}
+
 # The hourly measures, in table order.
 MEASURES = ["temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m"]
 

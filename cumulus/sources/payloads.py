@@ -33,9 +33,6 @@ REASONS = ["http_status", "no_body", "invalid_json", "no_hourly", "no_time", "mi
 PAYLOAD_COLUMNS = ["fetch_id", "station_id", "latitude", "longitude", "fetched_at",
                    "received_at", "http_status", "body"]
 
-FETCH_SCHEMA = ("fetch_id BIGINT, station_id BIGINT, latitude DOUBLE, longitude DOUBLE, "
-                "fetched_at TIMESTAMP, received_at TIMESTAMP, http_status INT, body STRING")
-
 
 # -- fetching ---------------------------------------------------------------
 

@@ -93,6 +93,18 @@ class TableStore:
         (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
+    def ensure_tables(self, tables: dict[str, StructType]) -> list[str]:
+        """Create each missing table empty with its schema; existing tables
+        are left alone.  Readers then work before the first load.  Returns
+        the names created."""
+        created = []
+        for name, schema in tables.items():
+            if not self.exists(name):
+                self.spark.createDataFrame([], schema).write.mode("ignore").parquet(
+                    self.path(name))
+                created.append(name)
+        return created
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` to a scratch table and return the stored copy.
 

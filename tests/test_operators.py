@@ -247,3 +247,21 @@ def test_results_do_not_depend_on_partitioning(spark, sf001):
     key = ["station_id", "ts_utc"]
     assert a.sort_values(key).reset_index(drop=True).equals(
         b.sort_values(key).reset_index(drop=True))
+
+
+def test_ensure_tables_is_idempotent(spark, scratch):
+    store = TableStore(spark, f"{scratch}/ensure")
+    assert sorted(store.ensure_tables(schemas.READABLE_BEFORE_FIRST_LOAD)) == [
+        "daily", "enriched", "forecast"]
+    assert store.read("daily").count() == 0
+    assert store.read("forecast").columns == [f.name for f in schemas.FORECAST.fields]
+    assert store.ensure_tables(schemas.READABLE_BEFORE_FIRST_LOAD) == []
+
+
+def test_source_suite(spark):
+    df = spark.createDataFrame([(T(2026, 3, 4), 1.0, None)],
+                               "ts_utc timestamp_ntz, temperature_2m double, precipitation double")
+    got = {r.check_name: r.passed for r in
+           quality.run_checks(df, quality.source_suite()).collect()}
+    assert got == {"not_null:ts_utc": True, "not_null:temperature_2m": True,
+                   "not_null:precipitation": False}
