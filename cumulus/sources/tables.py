@@ -31,6 +31,16 @@ def scan_table(spark: SparkSession, data_dir: str, name: str,
     return df.select(*columns) if columns else df
 
 
+def _rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
+    """Group rows by output partition before a partitioned write.
+
+    Without it every task writes a file into every partition it holds.  The
+    rebalance hint lets adaptive execution split a partition value that is
+    too large and merge small ones, so files stay few and evenly sized.
+    """
+    return df.hint("rebalance", *partition_by)
+
+
 class TableStore:
     """A folder of Parquet tables owned by one job run.
 
@@ -67,7 +77,7 @@ class TableStore:
 
     def replace(self, df: DataFrame, name: str,
                 partition_by: list[str] | None = None) -> DataFrame:
-        writer = df.write.mode("overwrite")
+        writer = (_rebalanced(df, partition_by) if partition_by else df).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         # Static overwrite: the whole table is replaced, not only the
@@ -90,7 +100,8 @@ class TableStore:
         ``df`` must not be a lazy read of the partitions it replaces; pass a
         materialised copy (see :meth:`stage`).
         """
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        (_rebalanced(df, partition_by).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partition_by).parquet(self.path(name)))
 
     def ensure_tables(self, tables: dict[str, StructType]) -> list[str]:
