@@ -113,3 +113,39 @@ def test_stream_ingest_in_several_batches(spark, sf001, scratch, monkeypatch):
     assert_matches(out.select(*INGEST_SQL_COLUMNS),
                    f"SELECT {cols} FROM ({ingest.EXPLODE_HOURLY_SQL})", sf001)
     assert store.read("load_ids").select("batch_id").distinct().count() == 3
+
+
+def _write_parts(spark, src_dir, name, key, parts, dest, only):
+    """Write parts ``only`` (1-based) of table ``name`` ordered by ``key``."""
+    from pyspark.sql import Window
+    df = read_table(spark, src_dir, name).withColumn(
+        "_part", F.ntile(parts).over(Window.orderBy(key)))
+    for i in only:
+        (df.filter(F.col("_part") == i).drop("_part").coalesce(1).write
+         .mode("append").parquet(f"{dest}/{name}.parquet"))
+
+
+def test_stream_stage_restart_midway_equals_batch(spark, sf001, scratch):
+    dest = tempfile.mkdtemp(prefix="restart-", dir=scratch)
+    shutil.copy(f"{sf001}/staged_hourly.parquet", f"{dest}/staged_hourly.parquet")
+    _write_parts(spark, sf001, "raw_hourly", "load_id", 4, dest, [1, 2])
+    store = _store(spark)
+    staging.stream_stage_and_rollup(spark, dest, store)
+    _write_parts(spark, sf001, "raw_hourly", "load_id", 4, dest, [3, 4])
+    out = staging.stream_stage_and_rollup(spark, dest, store)
+    assert_matches(out, staging.STREAM_STAGE_AND_ROLLUP_SQL, sf001)
+
+
+def test_stream_ingest_restart_midway_and_redelivery(spark, sf001, scratch):
+    dest = tempfile.mkdtemp(prefix="restart-", dir=scratch)
+    shutil.copy(f"{sf001}/raw_hourly.parquet", f"{dest}/raw_hourly.parquet")
+    _write_parts(spark, sf001, "payloads", "received_at", 3, dest, [1])
+    store = _store(spark)
+    stream_ingest.stream_ingest_payloads(spark, dest, store)
+    # The second part arrives, and the first part is delivered again.
+    _write_parts(spark, sf001, "payloads", "received_at", 3, dest, [1, 2, 3])
+    out = stream_ingest.stream_ingest_payloads(spark, dest, store)
+    cols = ", ".join(INGEST_SQL_COLUMNS)
+    assert_matches(out.select(*INGEST_SQL_COLUMNS),
+                   f"SELECT {cols} FROM ({ingest.EXPLODE_HOURLY_SQL})", sf001)
+    assert out.select("row_id").distinct().count() == out.count()
