@@ -16,7 +16,7 @@ from cumulus.plans.common import record_checks, utc_now
 from cumulus.schemas import DAILY
 from cumulus.sources.tables import TableStore, read_table
 
-# The reference time of the daily tests in these jobs.
+# The time the daily recency tests in these jobs measure from.
 AS_OF = "2026-03-29 00:00:00"
 
 DAILY_ORDER = [f.name for f in DAILY.fields]

@@ -9,7 +9,7 @@ from cumulus.operators import loads, quality
 from cumulus.schemas import STAGED_HOURLY
 from cumulus.sources.tables import read_table, table_path
 
-# Reference time of the freshness grades in these jobs.
+# The time the freshness grades in these jobs measure age from.
 FRESHNESS_AS_OF = "2026-03-27 00:00:00"
 
 STAGED_ALL_COLUMNS = [f.name for f in STAGED_HOURLY.fields]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from cumulus.functions import replies as rf
 from cumulus.functions.dates import day_key as day_key_expr
 from cumulus.plans import enrich
-from tests import reply_reference as ref
+from tests import reply_rules as ref
 from tests.oracle import assert_matches, rows_of
 
 SCALES = ["sf0.001", "sf0.01", "odd"]

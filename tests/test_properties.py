@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 
 from cumulus.functions import replies as rf
 from cumulus.functions.dates import day_key
-from tests import reply_reference as ref
+from tests import reply_rules as ref
 
 SETTINGS = settings(max_examples=40, deadline=None,
                     suppress_health_check=[HealthCheck.function_scoped_fixture])
