@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cumulus import schemas
-from cumulus.session import job_dir
+from cumulus.session import apply_session_conf, job_dir
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -20,7 +20,12 @@ def table_path(data_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one input table of ``data_dir`` with its declared schema."""
+    """Scan one input table of ``data_dir`` with its declared schema.
+
+    Also pins the session settings results depend on (UTC, ANSI), since
+    UTC days and hours are computed from ``timestamp`` columns.
+    """
+    apply_session_conf(spark)
     return spark.read.schema(schemas.TABLES[name]).parquet(table_path(data_dir, name))
 
 

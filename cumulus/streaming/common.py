@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from cumulus import schemas
+from cumulus.session import apply_session_conf
 
 
 def table_glob(data_dir: str, name: str) -> str:
@@ -20,6 +21,7 @@ def table_glob(data_dir: str, name: str) -> str:
 def read_stream(spark: SparkSession, data_dir: str, name: str,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream a stored table with its declared schema."""
+    apply_session_conf(spark)
     reader = spark.readStream.schema(schemas.TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
