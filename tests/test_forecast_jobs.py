@@ -86,3 +86,25 @@ def test_recent_baseline(spark, means, expected):
 def test_required_days_below_three_is_rejected(spark):
     with pytest.raises(ValueError):
         fc.train_models(fc.series_frame(_daily(spark, [1, 2, 3])), required_days=2)
+
+
+def test_log_model_runs_rows(spark, sf001):
+    rows = forecast.log_model_runs(spark, sf001).collect()
+    models = {m.station_id: m for m in forecast.train_forecast_models(spark, sf001).collect()}
+    assert len({r.run_id for r in rows}) == 1
+    by_station = {}
+    for r in rows:
+        by_station.setdefault(r.station_id, {})[r.name] = r
+    for station, m in models.items():
+        names = by_station[station]
+        expected = {"strategy", "trained", "required_days", "available_days"}
+        expected |= {"mae"} if m.mae is not None else set()
+        expected |= {"model", "alpha", "horizon_days"} if m.trained else {"fallback_temp"}
+        assert set(names) == expected
+        assert names["trained"].text_value == ("true" if m.trained else "false")
+        assert names["required_days"].text_value == "5"
+        assert names["available_days"].num_value == m.available_days
+        assert names["strategy"].kind == "param" and names["available_days"].kind == "metric"
+        if m.trained:
+            assert (names["model"].text_value, names["alpha"].text_value,
+                    names["horizon_days"].text_value) == ("Ridge", "1.0", "1")

@@ -42,3 +42,37 @@ def test_hourly_ingest_numbers_loads_after_the_log(spark, sf001):
     ranked = loads.sort_values(["fetched_at"]).reset_index()
     ranked = loads.reset_index().sort_values(["fetched_at", "fetch_id"])
     assert ranked["load_id"].is_monotonic_increasing
+
+
+def test_append_raw_load_adds_one_load(spark, sf001):
+    from tests.oracle import duck
+    result = ingest.append_raw_load(spark, sf001)
+    assert result.schema["relative_humidity_2m"].dataType.simpleString() == "bigint"
+    out = result.toPandas()
+    con = duck(sf001)
+    raw_n, max_load = con.execute("SELECT count(*), max(load_id) FROM raw_hourly").fetchone()
+    batch_n = con.execute(f"SELECT count(*) FROM ({ingest.EXPLODE_HOURLY_SQL})").fetchone()[0]
+    old, new = out[~out["new_row"]], out[out["new_row"]]
+    assert len(old) == raw_n and len(new) == batch_n
+    assert new["load_id"].nunique() == 1 and new["load_id"].iloc[0] == max_load + 1
+    assert new["row_id"].is_unique and not set(new["row_id"]) & set(old["row_id"])
+
+
+def test_appending_a_load_again_changes_nothing(spark, sf001, scratch):
+    from pyspark.sql import functions as F
+
+    from cumulus.sources import payloads as pl
+    from cumulus.sources.raw_log import RawLog
+    from cumulus.sources.tables import TableStore, read_table
+    store = TableStore(spark, f"{scratch}/append-twice")
+    log = RawLog(read_table(spark, sf001, "raw_hourly"), store)
+    rows = pl.explode_hourly(pl.parse_payloads(read_table(spark, sf001, "payloads"))).select(
+        pl.row_id(F.lit(7), "fetch_id", "pos").alias("row_id"),
+        F.lit(7).cast("bigint").alias("load_id"), "station_id", "ts_utc", "latitude",
+        "longitude", "temperature_2m",
+        pl.humidity_integer("relative_humidity_2m").alias("relative_humidity_2m"),
+        "precipitation", "wind_speed_10m")
+    log.append(rows, batch=7)
+    first = sorted(r.row_id for r in log.read().select("row_id").collect())
+    log.append(rows, batch=7)
+    assert sorted(r.row_id for r in log.read().select("row_id").collect()) == first
