@@ -132,7 +132,8 @@ def complete_prompts(prompts: DataFrame, client: Callable[[str, str], tuple[int,
     schema = ("station_id BIGINT, batch INT, requested_at TIMESTAMP, input_days ARRAY<STRING>, "
               "http_status INT, response STRING")
     answered = prompts.select(*cols).repartition(concurrency).mapInPandas(call, schema)
-    request_id = F.abs(F.xxhash64("station_id", "batch", "requested_at"))
+    request_id = (F.xxhash64("station_id", "batch", "requested_at")
+                  .bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)))
     return answered.select(request_id.alias("request_id"), "station_id", "requested_at",
                            F.lit(model).alias("model"), "input_days", "http_status",
                            "response")

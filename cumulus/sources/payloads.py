@@ -107,7 +107,7 @@ def fetch_payloads(stations: DataFrame, transport: Callable[[dict], tuple[int, s
     schema = ("station_id BIGINT, latitude DOUBLE, longitude DOUBLE, fetched_at TIMESTAMP, "
               "received_at TIMESTAMP, http_status INT, body STRING")
     fetched = requests.repartition(concurrency).mapInPandas(call, schema)
-    fetch_id = F.abs(F.xxhash64("station_id", "fetched_at"))
+    fetch_id = F.xxhash64("station_id", "fetched_at").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF))
     return fetched.select(fetch_id.alias("fetch_id"), *[c for c in
                                                        ["station_id", "latitude", "longitude",
                                                         "fetched_at", "received_at",
