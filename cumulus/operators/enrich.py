@@ -27,9 +27,6 @@ from cumulus.operators.reports import latest_days
 
 KEYS = ("station_id",)
 
-REPLY_SCHEMA = ("request_id BIGINT, station_id BIGINT, requested_at TIMESTAMP, model STRING, "
-                "input_days ARRAY<STRING>, http_status INT, response STRING")
-
 SYSTEM_MESSAGE = (
     "You label daily weather observations. Reply with JSON only: an array with exactly one "
     "object per input row, in the same order.")

@@ -76,3 +76,18 @@ def test_appending_a_load_again_changes_nothing(spark, sf001, scratch):
     first = sorted(r.row_id for r in log.read().select("row_id").collect())
     log.append(rows, batch=7)
     assert sorted(r.row_id for r in log.read().select("row_id").collect()) == first
+
+
+def test_blocking_raw_gate_stops_before_staging(spark, sf001, scratch):
+    from cumulus.operators.quality import CheckFailed
+    from cumulus.sources.raw_log import RawLog
+    from cumulus.sources.tables import TableStore, read_table
+    store = TableStore(spark, f"{scratch}/blocking-gate")
+    log = RawLog(read_table(spark, sf001, "raw_hourly"), store)
+    # The appended loads carry null temperatures from short arrays, so the
+    # blocking suite fails after the load and its results are written.
+    with pytest.raises(CheckFailed):
+        ingest.ingest_payloads(read_table(spark, sf001, "payloads"), log, store,
+                               blocking_gate=True)
+    assert store.exists("raw_basic_checks")
+    assert not store.exists("staged_hourly")
