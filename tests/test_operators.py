@@ -265,3 +265,14 @@ def test_source_suite(spark):
            quality.run_checks(df, quality.source_suite()).collect()}
     assert got == {"not_null:ts_utc": True, "not_null:temperature_2m": True,
                    "not_null:precipitation": False}
+
+
+def test_gate_raises_and_semi_join_keeps_passing_series(spark):
+    df = spark.createDataFrame([(1, 5.0), (1, 6.0), (2, None)], "station_id bigint, t double")
+    results = quality.run_checks(df, [quality.NotNull("t")], keys=["station_id"])
+    with pytest.raises(quality.CheckFailed):
+        quality.gate(results)
+    keep = quality.passing_keys(results, ["station_id"])
+    assert [r.station_id for r in df.join(keep, "station_id", "left_semi")
+            .select("station_id").distinct().collect()] == [1]
+    quality.gate(results.filter("station_id = 1"))
