@@ -120,33 +120,45 @@ SELECT station_id, count(*) AS origins, avg(e) AS mae, arg_max(e, k) AS last_err
 FROM err GROUP BY station_id"""
 
 
-def _frame(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.series_frame(staged_daily(spark, data_dir))
+def _frame(spark: SparkSession, data_dir: str, store: TableStore | None = None,
+           stored: bool = True) -> DataFrame:
+    """The annotated daily series; stored once for jobs that branch from it.
+
+    Model, baseline, extent, error and forecast branches all start from it;
+    without storing it each branch would scan and aggregate the hourly table
+    again, since their pruned plans differ and cannot share an exchange.
+    Single-branch jobs pass ``stored=False``.
+    """
+    frame = fc.series_frame(staged_daily(spark, data_dir))
+    if not stored:
+        return frame
+    store = store or TableStore.for_job(spark, "series")
+    return store.stage(frame, "series")
 
 
 def daily_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's usable daily means in day order with positions."""
-    return fc.daily_series(_frame(spark, data_dir))
+    return fc.daily_series(_frame(spark, data_dir, stored=False))
 
 
 def series_extent(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable day count and last usable day per station."""
-    return fc.series_extent(_frame(spark, data_dir))
+    return fc.series_extent(_frame(spark, data_dir, stored=False))
 
 
 def make_supervised(spark: SparkSession, data_dir: str) -> DataFrame:
     """Next-day training pairs by position."""
-    return fc.make_supervised(_frame(spark, data_dir))
+    return fc.make_supervised(_frame(spark, data_dir, stored=False))
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training pairs split into earlier training and later test rows."""
-    return fc.chronological_split(_frame(spark, data_dir))
+    return fc.chronological_split(_frame(spark, data_dir, stored=False))
 
 
 def recent_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fallback temperature per station from its most recent usable days."""
-    return fc.recent_baseline(_frame(spark, data_dir))
+    return fc.recent_baseline(_frame(spark, data_dir, stored=False))
 
 
 def _eligible(frame: DataFrame, required_days: int = 5) -> DataFrame:
@@ -155,7 +167,7 @@ def _eligible(frame: DataFrame, required_days: int = 5) -> DataFrame:
 
 def fit_ridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge trend per station with enough history, on its training pairs."""
-    frame = _eligible(_frame(spark, data_dir))
+    frame = _eligible(_frame(spark, data_dir, stored=False))
     train = frame.filter("is_train").select("station_id", F.col("pos").alias("x"), "y")
     return fc.fit_ridge(train)
 
@@ -168,8 +180,8 @@ def holdout_mae(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.holdout_mae(pairs.filter("is_test"), fits)
 
 
-def _models(spark: SparkSession, data_dir: str) -> DataFrame:
-    return fc.train_models(_frame(spark, data_dir))
+def _models(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    return fc.train_models(_frame(spark, data_dir, store))
 
 
 def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,7 +191,7 @@ def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
     runs the MAE gate on the stored models (results stored beside them).
     """
     store = TableStore.for_job(spark, "train_forecast_models")
-    models = store.replace(_models(spark, data_dir), "models")
+    models = store.replace(_models(spark, data_dir, store), "models")
     run_log.log_runs(store, run_log.model_run_rows(models, run_log.new_run_id()))
     gate = fc.mae_gate(models).withColumn("check_name", F.lit("mae_gate"))
     record_checks(store, "mae_gate", gate)
@@ -224,7 +236,7 @@ def log_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's training parameters and metrics as run-history rows,
     appended to the run-history table and returned from it."""
     store = TableStore.for_job(spark, "log_model_runs")
-    rows = run_log.model_run_rows(_models(spark, data_dir), run_log.new_run_id())
+    rows = run_log.model_run_rows(_models(spark, data_dir, store), run_log.new_run_id())
     if not run_log.log_runs(store, rows):
         return rows
     return store.read("run_history").select(*run_log.RUN_LOG_COLUMNS)
@@ -238,7 +250,7 @@ def train_and_forecast_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     gets no forecast from this run.
     """
     store = TableStore.for_job(spark, "train_and_forecast_gated")
-    frame = _frame(spark, data_dir)
+    frame = _frame(spark, data_dir, store)
     models = store.replace(fc.train_models(frame), "models")
     run_id = run_log.new_run_id()
     run_log.log_runs(store, run_log.model_run_rows(models, run_id))
