@@ -266,12 +266,13 @@ def attach_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.attach_labels(reviewed, en.reply_elements(reviewed))
 
 
-def _enriched(spark: SparkSession, data_dir: str, store: TableStore
-              ) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _enriched(spark: SparkSession, data_dir: str, store: TableStore,
+              daily: DataFrame | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     reviewed = _reviewed(spark, data_dir, store)
     chosen = en.newest_accepted(reviewed)
     labelled = en.attach_labels(chosen, en.reply_elements(chosen))
-    enriched = en.enrich(labelled, staged_daily(spark, data_dir)).select(*ENRICHED_COLUMNS)
+    daily = staged_daily(spark, data_dir) if daily is None else daily
+    enriched = en.enrich(labelled, daily).select(*ENRICHED_COLUMNS)
     return reviewed, chosen, enriched
 
 
@@ -313,8 +314,9 @@ def label_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 def label_rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often model labels agree with the rule labels, per station."""
     store = TableStore.for_job(spark, "label_rule_vs_model")
-    _, _, enriched = _enriched(spark, data_dir, store)
-    return en.rule_vs_model(enriched, staged_daily(spark, data_dir))
+    daily = store.stage(staged_daily(spark, data_dir), "daily")
+    _, _, enriched = _enriched(spark, data_dir, store, daily)
+    return en.rule_vs_model(enriched, daily)
 
 
 def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
