@@ -31,28 +31,39 @@ def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore
 
     Every output of the batch is written as partition ``batch_id`` of its
     table, so a replayed batch overwrites its own output.  Fetches appended
-    by earlier batches are skipped; new load ids start above every earlier
-    one.
+    by earlier batches are skipped: the fetch-to-load table is partitioned
+    by fetch date and copies of a fetch share their fetch time, so only the
+    batch's dates are read.  New load ids start above the high-water mark of
+    earlier batches, a table with one row per batch.
     """
     parsed = pl.parse_payloads(batch).persist()
     try:
         store.overwrite_partitions(pl.quarantine_reasons(parsed)
                                    .withColumn("batch_id", F.lit(batch_id)),
                                    "quarantined_fetches", ["batch_id"])
-        fresh = parsed.filter("usable")
+        fresh = parsed.filter("usable").withColumn("fetch_date", F.to_date("fetched_at"))
         after = floor
         if store.exists("load_ids"):
-            earlier = store.read("load_ids").filter(F.col("batch_id") < batch_id)
+            dates = [r[0] for r in fresh.select("fetch_date").distinct().collect()]
+            earlier = (store.read("load_ids")
+                       .filter(F.col("fetch_date").isin(dates) & (F.col("batch_id") < batch_id)))
             fresh = fresh.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
-            top = earlier.agg(F.max("load_id")).first()[0]
+        if store.exists("load_id_high"):
+            top = (store.read("load_id_high").filter(F.col("batch_id") < batch_id)
+                   .agg(F.max("high")).first()[0])
             after = max(after, int(top)) if top is not None else after
-        ordered = fresh.select("fetch_id", "fetched_at").orderBy("fetched_at", "fetch_id")
-        ids = ordered.select("fetch_id",
+        ordered = fresh.select("fetch_id", "fetch_date", "fetched_at").orderBy("fetched_at",
+                                                                              "fetch_id")
+        ids = ordered.select("fetch_id", "fetch_date",
                              (F.lit(after + 1) + F.monotonically_increasing_id())
                              .alias("load_id"),
                              F.lit(batch_id).alias("batch_id"))
-        store.overwrite_partitions(ids, "load_ids", ["batch_id"])
-        ids = store.read("load_ids").filter(F.col("batch_id") == batch_id).drop("batch_id")
+        store.overwrite_partitions(ids, "load_ids", ["fetch_date", "batch_id"])
+        ids = (store.read("load_ids").filter(F.col("batch_id") == batch_id)
+               .select("fetch_id", "load_id"))
+        high = ids.agg(F.max("load_id").alias("high")).withColumn("batch_id", F.lit(batch_id))
+        store.overwrite_partitions(high.filter(F.col("high").isNotNull()), "load_id_high",
+                                   ["batch_id"])
         rows = pl.explode_hourly(fresh).join(ids, "fetch_id").select(
             "fetch_id", "pos", pl.row_id("load_id", "fetch_id", "pos").alias("row_id"),
             "load_id", "station_id", "ts_utc", "latitude", "longitude", "temperature_2m",

@@ -1,66 +1,71 @@
-"""Per-load quality of the raw log, kept current as loads arrive."""
+"""Per-load quality of the raw log, kept current as loads arrive.
+
+The stream tells which loads changed; each micro-batch recomputes those
+loads' totals from the raw table itself, deduplicated, so a repeat that
+arrives in a later micro-batch is still counted once.  No per-row state is
+kept (raw rows carry no event time to bound such state by), and the read
+of the raw table is bounded below by the batch's smallest load id as a
+literal, so Parquet statistics skip files of older loads.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cumulus.sources.tables import TableStore
+from cumulus.operators.loads import per_load_quality
+from cumulus.operators.sizing import broadcast_if_small
+from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming.common import read_stream, run_available
 
 QUALITY_COLUMNS = ["load_id", "rows", "stations", "first_hour", "last_hour",
                    "null_temperature", "out_of_range", "passed"]
 
+QUALITY_SCHEMA = ("load_id BIGINT, rows BIGINT, stations BIGINT, first_hour TIMESTAMP_NTZ, "
+                  "last_hour TIMESTAMP_NTZ, null_temperature BIGINT, out_of_range BIGINT, "
+                  "passed BOOLEAN")
+
 
-def running_load_quality(raw: DataFrame, lo: float = -50.0, hi: float = 60.0) -> DataFrame:
-    """Streaming per-load aggregates over distinct rows.
+def refresh_loads(batch: DataFrame, batch_id: int, raw: DataFrame, store: TableStore) -> None:
+    """Recompute the quality of the loads named in ``batch`` from ``raw``.
 
-    Repeated rows (same load and row id) are dropped by stateful
-    deduplication before aggregating, so a repeat arriving in a later
-    micro-batch is not counted again.
+    The result is written as partition ``batch_id`` of the update log, so a
+    replayed batch overwrites its own output.
     """
-    t = F.col("temperature_2m")
-    return (raw.dropDuplicates(["load_id", "row_id"])
-            .groupBy("load_id")
-            .agg(F.count("*").alias("rows"),
-                 F.size(F.collect_set("station_id")).cast("bigint").alias("stations"),
-                 F.min("ts_utc").alias("first_hour"), F.max("ts_utc").alias("last_hour"),
-                 F.count_if(t.isNull()).alias("null_temperature"),
-                 F.count_if(t.isNotNull() & ~t.between(lo, hi)).alias("out_of_range"),
-                 F.count(t).alias("checked")))
-
-
-def current_quality(updates: DataFrame, mostly: float = 0.99) -> DataFrame:
-    """The newest update of each load, with its verdict."""
+    touched = store.stage(batch.select("load_id").distinct(), "touched_loads")
+    lowest = touched.agg(F.min("load_id")).first()[0]
+    if lowest is None:
+        return
+    rows = (raw.filter(F.col("load_id") >= F.lit(lowest))
+            .join(broadcast_if_small(touched), "load_id", "left_semi"))
+    quality = per_load_quality(rows).withColumn("batch_id", F.lit(batch_id))
+    store.overwrite_partitions(quality, "load_quality_updates", ["batch_id"])
+
+
+def current_quality(updates: DataFrame) -> DataFrame:
+    """The newest update of each load."""
     w = Window.partitionBy("load_id").orderBy(F.col("batch_id").desc())
-    latest = (updates.withColumn("_r", F.row_number().over(w)).filter("_r = 1"))
-    passed = ((F.col("null_temperature") == 0)
-              & (F.col("out_of_range") <= F.lit(1.0 - mostly) * F.col("checked")))
-    return latest.withColumn("passed", passed).select(*QUALITY_COLUMNS)
+    return (updates.withColumn("_r", F.row_number().over(w)).filter("_r = 1")
+            .select(*QUALITY_COLUMNS))
 
 
 def stream_load_quality(spark: SparkSession, data_dir: str,
                         store: TableStore | None = None) -> DataFrame:
-    """Check each raw load as it arrives.
+    """Check each raw load as it arrives and report its quality.
 
-    Each micro-batch writes the changed loads' new totals as its own
-    partition of an update log (a replayed batch overwrites its partition);
-    the report is the newest update per load.  The checkpoint holds the
-    deduplication and aggregation state, so a restart does not count a load
-    twice.
+    The checkpoint records which raw files were processed, so a restart
+    resumes without reprocessing them; recomputing a load from the table
+    makes a repeated notification harmless.  Returns the newest result of
+    every load seen.
     """
     store = store or TableStore.for_job(spark, "stream_load_quality")
+    raw = read_table(spark, data_dir, "raw_hourly")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        store.overwrite_partitions(batch.withColumn("batch_id", F.lit(batch_id)),
-                                   "load_quality_updates", ["batch_id"])
+        refresh_loads(batch, batch_id, raw, store)
 
-    agg = running_load_quality(read_stream(spark, data_dir, "raw_hourly"))
-    writer = agg.writeStream.outputMode("update").foreachBatch(write)
-    run_available(writer, store.path("_checkpoints/load_quality"))
+    loads = read_stream(spark, data_dir, "raw_hourly").select("load_id")
+    run_available(loads.writeStream.foreachBatch(write), store.path("_checkpoints/load_quality"))
     if not store.exists("load_quality_updates"):
-        return spark.createDataFrame([], ", ".join(
-            ["load_id BIGINT", "rows BIGINT", "stations BIGINT", "first_hour TIMESTAMP_NTZ",
-             "last_hour TIMESTAMP_NTZ", "null_temperature BIGINT", "out_of_range BIGINT",
-             "passed BOOLEAN"]))
+        return spark.createDataFrame([], QUALITY_SCHEMA)
     return current_quality(store.read("load_quality_updates"))

@@ -149,3 +149,14 @@ def test_stream_ingest_restart_midway_and_redelivery(spark, sf001, scratch):
     assert_matches(out.select(*INGEST_SQL_COLUMNS),
                    f"SELECT {cols} FROM ({ingest.EXPLODE_HOURLY_SQL})", sf001)
     assert out.select("row_id").distinct().count() == out.count()
+
+
+def test_stream_load_quality_counts_late_repeats_once(spark, sf001, scratch):
+    dest = tempfile.mkdtemp(prefix="quality-", dir=scratch)
+    # Rows ordered by row id, so every load is split over several parts.
+    _write_parts(spark, sf001, "raw_hourly", "row_id", 3, dest, [1])
+    store = _store(spark)
+    load_quality.stream_load_quality(spark, dest, store)
+    _write_parts(spark, sf001, "raw_hourly", "row_id", 3, dest, [2, 3, 1])
+    out = load_quality.stream_load_quality(spark, dest, store)
+    assert_matches(out, quality.PER_LOAD_QUALITY_SQL, sf001)
