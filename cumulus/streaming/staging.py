@@ -103,27 +103,34 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
     batch replayed after a failure at any point converges to the same
     tables.
     """
-    rows = batch.dropDuplicates(["load_id", "row_id"])
-    if store.exists("applied_loads"):
-        done = store.read("applied_loads").filter(F.col("batch_id") < batch_id)
-        rows = rows.join(done.select("load_id"), "load_id", "left_anti")
-    rows = rows.persist()
+    distinct_rows = batch.dropDuplicates(["load_id", "row_id"]).persist()
+    rows = distinct_rows
     try:
+        if store.exists("applied_loads"):
+            low, high = rows.agg(F.min("load_id"), F.max("load_id")).first()
+            if low is not None:
+                # Literal bounds let file statistics skip records of other loads.
+                done = (store.read("applied_loads")
+                        .filter((F.col("batch_id") < batch_id)
+                                & F.col("load_id").between(F.lit(low), F.lit(high))))
+                rows = rows.join(done.select("load_id"), "load_id", "left_anti").persist()
         cutoffs = store.stage(load_cutoffs(rows, store.read("station_latest"), lookback_days),
                               "cutoffs")
         applied = (rows.join(broadcast_if_small(cutoffs), ["station_id", "load_id"])
                    .filter(F.col("ts_utc") >= F.col("_cutoff")).drop("_cutoff"))
         delta = staging.cast_hourly(staging.latest_per_key(applied))
         delta = store.stage(delta.withColumn("ts_date", F.to_date("ts_utc")), "delta")
-        touched = broadcast_if_small(delta.select("ts_date").distinct())
-        current = store.read("staged_hourly").join(touched, "ts_date", "left_semi")
+        # The touched dates are few (bounded by the calendar); as literals
+        # they prune the date partitions of staging and the daily table.
+        touched = [r[0] for r in delta.select("ts_date").distinct().collect()]
+        current = store.read("staged_hourly").filter(F.col("ts_date").isin(touched))
         merged = (current.join(delta.select("station_id", "ts_utc"),
                                ["station_id", "ts_utc"], "left_anti")
                   .unionByName(delta))
         merged = store.stage(merged, "staged_merge")
         store.overwrite_partitions(merged, "staged_hourly", ["ts_date"])
 
-        days = store.read("staged_hourly").join(touched, "ts_date", "left_semi")
+        days = store.read("staged_hourly").filter(F.col("ts_date").isin(touched))
         daily = daily_rollup(days).withColumn("day_date", F.to_date("day_utc"))
         store.overwrite_partitions(daily, "daily", ["day_date"])
 
@@ -136,6 +143,7 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
         store.overwrite_partitions(loads, "applied_loads", ["batch_id"])
     finally:
         rows.unpersist()
+        distinct_rows.unpersist()
 
 
 def stream_stage_and_rollup(spark: SparkSession, data_dir: str,
