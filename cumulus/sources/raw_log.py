@@ -37,9 +37,20 @@ class RawLog:
         return self.base if extra is None else self.base.unionByName(extra)
 
     def max_load_id(self) -> int:
-        """The largest load id in the log (0 when empty); one small aggregate."""
-        value = self.read().agg(F.max("load_id")).first()[0]
-        return int(value) if value is not None else 0
+        """The largest load id in the log (0 when empty).
+
+        The base table is scanned once and its maximum kept in the store;
+        appended batches record their own maximum, so later runs read two
+        tiny tables instead of the whole log.
+        """
+        if not self.store.exists("load_id_floor"):
+            floor = self.base.agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("floor"))
+            self.store.replace(floor, "load_id_floor")
+        top = int(self.store.read("load_id_floor").first()["floor"])
+        if self.store.exists("load_id_high"):
+            high = self.store.read("load_id_high").agg(F.max("high")).first()[0]
+            top = max(top, int(high)) if high is not None else top
+        return top
 
     def ingested_fetches(self) -> DataFrame | None:
         """``fetch_id, load_id`` of fetches already appended."""
@@ -53,4 +64,8 @@ class RawLog:
         lineage = [c for c in ("fetch_id", "pos") if c in rows.columns]
         out = rows.select(*RAW_COLUMNS, *lineage).withColumn("ingest_batch", F.lit(int(batch)))
         self.store.overwrite_partitions(out, self.name, ["ingest_batch"])
-        return self.store.read(self.name).filter(F.col("ingest_batch") == int(batch))
+        written = self.store.read(self.name).filter(F.col("ingest_batch") == int(batch))
+        high = (written.agg(F.max("load_id").alias("high"))
+                .withColumn("ingest_batch", F.lit(int(batch))).filter(F.col("high").isNotNull()))
+        self.store.overwrite_partitions(high, "load_id_high", ["ingest_batch"])
+        return written
