@@ -36,17 +36,23 @@ class RawLog:
         extra = self.appended()
         return self.base if extra is None else self.base.unionByName(extra)
 
-    def max_load_id(self) -> int:
-        """The largest load id in the log (0 when empty).
+    def base_max_load_id(self) -> int:
+        """The largest load id of the base table (0 when empty).
 
-        The base table is scanned once and its maximum kept in the store;
-        appended batches record their own maximum, so later runs read two
-        tiny tables instead of the whole log.
+        Scanned once; the value is kept in the store for later runs.
         """
         if not self.store.exists("load_id_floor"):
             floor = self.base.agg(F.coalesce(F.max("load_id"), F.lit(0)).alias("floor"))
             self.store.replace(floor, "load_id_floor")
-        top = int(self.store.read("load_id_floor").first()["floor"])
+        return int(self.store.read("load_id_floor").first()["floor"])
+
+    def max_load_id(self) -> int:
+        """The largest load id in the log (0 when empty).
+
+        Appended batches record their own maximum, so this reads two tiny
+        tables instead of the whole log.
+        """
+        top = self.base_max_load_id()
         if self.store.exists("load_id_high"):
             high = self.store.read("load_id_high").agg(F.max("high")).first()[0]
             top = max(top, int(high)) if high is not None else top

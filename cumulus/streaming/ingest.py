@@ -13,18 +13,6 @@ from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming.common import read_stream, run_available
 
 
-def _load_id_floor(store: TableStore, log: RawLog) -> int:
-    """The largest load id of the log when the stream first started.
-
-    Computed once and kept in the store, so restarts do not rescan the log.
-    """
-    if not store.exists("load_id_floor"):
-        floor = log.base.agg(F.max("load_id").alias("floor"))
-        store.replace(floor.select(F.coalesce("floor", F.lit(0)).alias("floor")),
-                      "load_id_floor")
-    return int(store.read("load_id_floor").first()["floor"])
-
-
 def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore,
                  floor: int) -> None:
     """Append one micro-batch of payloads as new loads.
@@ -49,7 +37,8 @@ def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore
                        .filter(F.col("fetch_date").isin(dates) & (F.col("batch_id") < batch_id)))
             fresh = fresh.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
         if store.exists("load_id_high"):
-            top = (store.read("load_id_high").filter(F.col("batch_id") < batch_id)
+            # Written by the raw log for each appended batch.
+            top = (store.read("load_id_high").filter(F.col("ingest_batch") < batch_id)
                    .agg(F.max("high")).first()[0])
             after = max(after, int(top)) if top is not None else after
         ordered = fresh.select("fetch_id", "fetch_date", "fetched_at").orderBy("fetched_at",
@@ -61,9 +50,6 @@ def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore
         store.overwrite_partitions(ids, "load_ids", ["fetch_date", "batch_id"])
         ids = (store.read("load_ids").filter(F.col("batch_id") == batch_id)
                .select("fetch_id", "load_id"))
-        high = ids.agg(F.max("load_id").alias("high")).withColumn("batch_id", F.lit(batch_id))
-        store.overwrite_partitions(high.filter(F.col("high").isNotNull()), "load_id_high",
-                                   ["batch_id"])
         rows = pl.explode_hourly(fresh).join(ids, "fetch_id").select(
             "fetch_id", "pos", pl.row_id("load_id", "fetch_id", "pos").alias("row_id"),
             "load_id", "station_id", "ts_utc", "latitude", "longitude", "temperature_2m",
@@ -87,7 +73,7 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str,
     """
     store = store or TableStore.for_job(spark, "stream_ingest_payloads")
     log = RawLog(read_table(spark, data_dir, "raw_hourly"), store)
-    floor = _load_id_floor(store, log)
+    floor = log.base_max_load_id()
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ingest_batch(batch, batch_id, log, store, floor)
