@@ -196,19 +196,16 @@ def mae_gate(models: DataFrame, keys: Sequence[str] = KEYS, threshold: float = 3
         F.when(skipped, "WARN").otherwise("ERROR").alias("severity"))
 
 
-def rolling_origin_backtest(frame: DataFrame, keys: Sequence[str] = KEYS,
-                            first_origin: int = 5, alpha: float = 1.0,
-                            test_size: float = 0.2) -> DataFrame:
-    """Walk-forward error of the trend model.
-
-    For each origin ``k >= first_origin`` the model is trained as
-    :func:`train_models` would on the first ``k`` usable values and predicts
-    position ``k`` with its first forecast step (``x = k``).  Instead of
-    refitting at every origin, prefix sums of the pairs give every origin's
-    training sums; the origin rows meet their prefix row through an
-    equi-join on (series, position), so the work is linear in the history.
+def _origin_fits(frame: DataFrame, keys: Sequence[str], first_origin: int, alpha: float,
+                 test_size: float) -> DataFrame:
+    """The model :func:`train_models` would fit on the first ``k`` usable
+    values, for every origin ``k >= first_origin``: ``k, coef, intercept``.
+
+    Prefix sums of the pairs give every origin's training sums; the origin
+    rows meet their prefix row through an equi-join on (series, position), so
+    the work is linear in the history instead of refitting at every origin.
     """
-    usable = frame.filter("usable").select(*keys, "pos", "avg_temp_2m", "y")
+    usable = frame.filter("usable").select(*keys, "pos", "y")
     w = Window.partitionBy(*keys).orderBy("pos").rowsBetween(Window.unboundedPreceding, 0)
     prefix = (usable.filter(F.col("y").isNotNull())
               .select(*keys, F.col("pos").alias("_x"),
@@ -217,8 +214,7 @@ def rolling_origin_backtest(frame: DataFrame, keys: Sequence[str] = KEYS,
     m = (F.col("pos") - 1).cast("bigint")
     t = m - _n_test(m, test_size)
     origins = (usable.filter(F.col("pos") >= first_origin)
-               .select(*keys, F.col("pos").alias("k"), F.col("avg_temp_2m").alias("actual"),
-                       (t - 1).alias("_x")))
+               .select(*keys, F.col("pos").alias("k"), (t - 1).alias("_x")))
     joined = origins.join(prefix, [*keys, "_x"])
     tt = (F.col("_x") + 1).cast("double")
     xbar = (tt - 1) / 2
@@ -226,9 +222,47 @@ def rolling_origin_backtest(frame: DataFrame, keys: Sequence[str] = KEYS,
     sxx = tt * (tt * tt - 1) / 12
     sxy = F.col("_sxy") - xbar * F.col("_sy")
     coef = sxy / (sxx + F.lit(float(alpha)))
-    pred = coef * F.col("k") + (ybar - coef * xbar)
-    errors = joined.select(*keys, "k", F.abs(F.col("actual") - pred).alias("err"))
+    return joined.select(*keys, "k", coef.alias("coef"), (ybar - coef * xbar).alias("intercept"))
+
+
+def rolling_origin_backtest(frame: DataFrame, keys: Sequence[str] = KEYS,
+                            first_origin: int = 5, alpha: float = 1.0,
+                            test_size: float = 0.2) -> DataFrame:
+    """Walk-forward error of the trend model.
+
+    For each origin ``k >= first_origin`` the model is trained as
+    :func:`train_models` would on the first ``k`` usable values and predicts
+    position ``k`` with its first forecast step (``x = k``).
+    """
+    fits = _origin_fits(frame, keys, first_origin, alpha, test_size)
+    actual = frame.filter("usable").select(*keys, F.col("pos").alias("k"),
+                                           F.col("avg_temp_2m").alias("actual"))
+    pred = F.col("coef") * F.col("k") + F.col("intercept")
+    errors = fits.join(actual, [*keys, "k"]).select(
+        *keys, "k", F.abs(F.col("actual") - pred).alias("err"))
     return errors.groupBy(*keys).agg(
         F.count("*").cast("bigint").alias("origins"),
         F.avg("err").alias("mae"),
         F.max_by("err", "k").alias("last_error"))
+
+
+def error_by_lead(frame: DataFrame, keys: Sequence[str] = KEYS, steps: int = 7,
+                  first_origin: int = 5, alpha: float = 1.0,
+                  test_size: float = 0.2) -> DataFrame:
+    """Walk-forward forecast error per lead day.
+
+    At every origin ``k`` the model fitted on the first ``k`` usable values
+    forecasts positions ``k .. k + steps - 1`` as the seven-day forecast
+    does (lead ``i`` uses ``x = k + i - 1``); each forecast is scored against
+    the usable value that later arrived at that position.
+    """
+    fits = _origin_fits(frame, keys, first_origin, alpha, test_size)
+    leads = fits.withColumn("lead", F.explode(F.sequence(F.lit(1), F.lit(steps))))
+    leads = leads.withColumn("pos", F.col("k") + F.col("lead") - 1)
+    actual = frame.filter("usable").select(*keys, "pos", F.col("avg_temp_2m").alias("actual"))
+    pred = F.col("coef") * F.col("pos").cast("double") + F.col("intercept")
+    errors = leads.join(actual, [*keys, "pos"]).select(
+        *keys, "lead", F.abs(F.col("actual") - pred).alias("err"))
+    return errors.groupBy(*keys, "lead").agg(
+        F.count("*").cast("bigint").alias("origins"), F.avg("err").alias("mae"),
+        F.max("err").alias("max_error"))

@@ -119,6 +119,25 @@ err AS (SELECT station_id, k, abs(actual - (coef * k + intercept)) AS e FROM ofi
 SELECT station_id, count(*) AS origins, avg(e) AS mae, arg_max(e, k) AS last_error
 FROM err GROUP BY station_id"""
 
+# Brute force: refit at every origin, forecast seven positions, score by lead.
+FORECAST_ERROR_BY_LEAD_SQL = f"""WITH {_BASE_SQL},
+o AS (
+    SELECT station_id, pos AS k, (pos - 1) - ceil(0.2::DOUBLE * (pos - 1)) AS t
+    FROM s WHERE pos >= 5),
+ofit AS (
+    SELECT o.station_id, o.k,
+           regr_sxy(p.y, p.x) / (regr_sxx(p.y, p.x) + 1.0) AS coef,
+           avg(p.y) - regr_sxy(p.y, p.x) / (regr_sxx(p.y, p.x) + 1.0) * avg(p.x) AS intercept
+    FROM o JOIN p ON p.station_id = o.station_id AND p.x < o.t
+    GROUP BY o.station_id, o.k),
+err AS (
+    SELECT f.station_id, CAST(l.lead AS INTEGER) AS lead,
+           abs(s.avg_temp_2m - (f.coef * (f.k + l.lead - 1) + f.intercept)) AS e
+    FROM ofit f, range(1, 8) l(lead)
+    JOIN s ON s.station_id = f.station_id AND s.pos = f.k + l.lead - 1)
+SELECT station_id, lead, count(*) AS origins, avg(e) AS mae, max(e) AS max_error
+FROM err GROUP BY station_id, lead"""
+
 
 def _frame(spark: SparkSession, data_dir: str, store: TableStore | None = None,
            stored: bool = True) -> DataFrame:
@@ -267,6 +286,12 @@ def train_and_forecast_gated(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored
 
 
+def forecast_error_by_lead(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Walk-forward error of the seven-day forecast per station and lead day."""
+    return fc.error_by_lead(_frame(spark, data_dir)).select(
+        "station_id", F.col("lead").cast("int").alias("lead"), "origins", "mae", "max_error")
+
+
 def rolling_origin_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Walk-forward backtest of the trend model at every origin."""
     return fc.rolling_origin_backtest(_frame(spark, data_dir))

@@ -22,6 +22,7 @@ CASES = [
     (forecast.forecast_report, forecast.FORECAST_REPORT_SQL),
     (forecast.train_and_forecast_gated, forecast.TRAIN_AND_FORECAST_GATED_SQL),
     (forecast.rolling_origin_backtest, forecast.ROLLING_ORIGIN_BACKTEST_SQL),
+    (forecast.forecast_error_by_lead, forecast.FORECAST_ERROR_BY_LEAD_SQL),
 ]
 
 
