@@ -23,7 +23,10 @@ def sf01(data_root):
 
 @pytest.fixture(scope="session")
 def odd(data_root):
-    return os.path.join(data_root, "odd")
+    path = os.path.join(data_root, "odd")
+    if not os.path.isdir(path):
+        pytest.skip("no odd tables under the test data folder")
+    return path
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,15 @@ import pandas as pd
 TABLES = ["stations", "payloads", "raw_hourly", "staged_hourly", "load_runs", "replies"]
 
 
+def scale_dir(data_root: str, scale: str) -> str:
+    """The folder of one scale under the test data root; skip if absent."""
+    import pytest
+    path = os.path.join(data_root, scale)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {scale} tables under the test data folder")
+    return path
+
+
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")

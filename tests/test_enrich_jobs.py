@@ -8,7 +8,7 @@ from cumulus.functions import replies as rf
 from cumulus.functions.dates import day_key as day_key_expr
 from cumulus.plans import enrich
 from tests import reply_rules as ref
-from tests.oracle import assert_matches, rows_of
+from tests.oracle import assert_matches, rows_of, scale_dir
 
 SCALES = ["sf0.001", "sf0.01", "odd"]
 
@@ -27,13 +27,13 @@ def _same_bag(got, expected):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_flatten_content_matches_sql(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     assert_matches(enrich.flatten_content(spark, data_dir), enrich.FLATTEN_CONTENT_SQL, data_dir)
 
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_extract_json_array(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     replies, _ = ref.load(data_dir)
     expected = []
     for row in replies.itertuples(index=False):
@@ -51,7 +51,7 @@ def test_extract_json_array(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_parse_completions(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     replies, _ = ref.load(data_dir)
     expected, _ = ref.elements(replies)
     got = [tuple(r) for r in enrich.parse_completions(spark, data_dir).collect()]
@@ -60,7 +60,7 @@ def test_parse_completions(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_day_key(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     replies, _ = ref.load(data_dir)
     rows, _ = ref.elements(replies)
     expected = [(r[0], r[2], r[3], ref.day_key(r[3])) for r in rows]
@@ -70,7 +70,7 @@ def test_day_key(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_attach_labels(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     replies, _ = ref.load(data_dir)
     rows, verdicts = ref.elements(replies)
     expected = ref.attach(replies, rows, verdicts)
@@ -80,7 +80,7 @@ def test_attach_labels(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", SCALES)
 def test_enrich_stats_gate_and_agreement(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     replies, daily, verdicts, chosen, rows = ref.enriched(data_dir)
     got = [tuple(r) for r in enrich.enrich_from_stored_replies(spark, data_dir).collect()]
     _same_bag(got, rows)
@@ -211,5 +211,5 @@ SQL_CASES = [
 @pytest.mark.parametrize("job,sql", SQL_CASES, ids=[c[0].__name__ for c in SQL_CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     assert_matches(job(spark, data_dir), sql, data_dir)

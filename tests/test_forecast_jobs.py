@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cumulus.operators import forecast as fc
 from cumulus.plans import forecast
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, scale_dir
 
 CASES = [
     (forecast.daily_series, forecast.DAILY_SERIES_SQL),
@@ -29,7 +29,7 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     ordered = sql.rstrip().split("\n")[-1].startswith("ORDER BY")
     assert_matches(job(spark, data_dir), sql, data_dir, ordered=ordered)
 

@@ -1,7 +1,7 @@
 import pytest
 
 from cumulus.plans import ingest
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, scale_dir
 
 CASES = [
     (ingest.parse_payloads, ingest.PARSE_PAYLOADS_SQL),
@@ -14,13 +14,13 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     assert_matches(job(spark, data_dir), sql, data_dir)
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_hourly_refresh_matches_sql(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     assert_matches(ingest.hourly_refresh_end_to_end(spark, data_dir),
                    ingest.HOURLY_REFRESH_END_TO_END_SQL, data_dir)
 

@@ -1,7 +1,7 @@
 import pytest
 
 from cumulus.plans import daily, staging
-from tests.oracle import assert_matches
+from tests.oracle import assert_matches, scale_dir
 
 CASES = [
     (staging.cast_hourly, staging.CAST_HOURLY_SQL),
@@ -27,6 +27,6 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_job_matches_sql(spark, data_root, job, sql, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     ordered = "ORDER BY" in sql.split(")")[-1]
     assert_matches(job(spark, data_dir), sql, data_dir, ordered=ordered)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from cumulus.plans import ingest, quality
 from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming import events, ingest as stream_ingest, load_quality, staging
-from tests.oracle import assert_matches, duck
+from tests.oracle import assert_matches, duck, scale_dir
 
 FIRST_SUCCESS_SQL = events.FIRST_SUCCESS_SQL
 
@@ -22,7 +22,7 @@ def _store(spark):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_daily_first_success_and_restart(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     store = _store(spark)
     first = events.daily_first_success(spark, data_dir, store)
     assert_matches(first, FIRST_SUCCESS_SQL, data_dir)
@@ -32,7 +32,7 @@ def test_daily_first_success_and_restart(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_stream_load_quality(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     store = _store(spark)
     assert_matches(load_quality.stream_load_quality(spark, data_dir, store),
                    quality.PER_LOAD_QUALITY_SQL, data_dir)
@@ -42,7 +42,7 @@ def test_stream_load_quality(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_stream_stage_and_rollup(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     store = _store(spark)
     out = staging.stream_stage_and_rollup(spark, data_dir, store)
     assert_matches(out, staging.STREAM_STAGE_AND_ROLLUP_SQL, data_dir)
@@ -52,7 +52,7 @@ def test_stream_stage_and_rollup(spark, data_root, scale):
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 def test_stream_ingest_payloads(spark, data_root, scale):
-    data_dir = f"{data_root}/{scale}"
+    data_dir = scale_dir(data_root, scale)
     store = _store(spark)
     out = stream_ingest.stream_ingest_payloads(spark, data_dir, store)
     cols = ", ".join(INGEST_SQL_COLUMNS)
