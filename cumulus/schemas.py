@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import (ArrayType, BooleanType, DataType, DoubleType, IntegerType,
+from pyspark.sql.types import (ArrayType, BooleanType, DataType, DateType, DoubleType,
+                               IntegerType,
                                LongType, StringType, StructField, StructType, TimestampNTZType,
                                TimestampType)
 
-_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(),
+_TYPES = {"BIGINT": LongType(), "INT": IntegerType(), "DOUBLE": DoubleType(), "DATE": DateType(),
           "STRING": StringType(), "BOOLEAN": BooleanType(), "TIMESTAMP": TimestampType(),
           "TIMESTAMP_NTZ": TimestampNTZType()}
 
@@ -81,6 +82,11 @@ MODEL = ddl(
 FORECAST = ddl(
     "station_id BIGINT, step INT, forecast_day_utc TIMESTAMP_NTZ, pred_avg_temp_2m DOUBLE")
 
+def with_fields(schema: StructType, extra: str) -> StructType:
+    """``schema`` followed by the fields of the ``name TYPE, ...`` list ``extra``."""
+    return StructType(list(schema.fields) + list(ddl(extra).fields))
+
+
 # Tables a reader may query before anything was loaded.
 READABLE_BEFORE_FIRST_LOAD = {"daily": DAILY, "forecast": FORECAST, "enriched": ENRICHED}
 

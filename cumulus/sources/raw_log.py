@@ -12,12 +12,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cumulus.schemas import RAW_HOURLY
+from cumulus.schemas import RAW_HOURLY, with_fields
 from cumulus.sources.tables import TableStore
 
 RAW_COLUMNS = [f.name for f in RAW_HOURLY.fields]
 APPENDED = "raw_hourly"
 
+# Stored shapes of the appended rows and of the per-batch high-water marks.
+APPENDED_SCHEMA = with_fields(RAW_HOURLY, "fetch_id BIGINT, pos INT, ingest_batch BIGINT")
+HIGH_SCHEMA = "high BIGINT, ingest_batch BIGINT"
+
 
 class RawLog:
     def __init__(self, base: DataFrame, store: TableStore, name: str = APPENDED):
@@ -28,7 +32,7 @@ class RawLog:
     def appended(self, with_lineage: bool = False) -> DataFrame | None:
         if not self.store.exists(self.name):
             return None
-        df = self.store.read(self.name)
+        df = self.store.read(self.name, APPENDED_SCHEMA)
         return df if with_lineage else df.select(*RAW_COLUMNS)
 
     def read(self) -> DataFrame:
@@ -54,7 +58,7 @@ class RawLog:
         """
         top = self.base_max_load_id()
         if self.store.exists("load_id_high"):
-            high = self.store.read("load_id_high").agg(F.max("high")).first()[0]
+            high = self.store.read("load_id_high", HIGH_SCHEMA).agg(F.max("high")).first()[0]
             top = max(top, int(high)) if high is not None else top
         return top
 
@@ -70,7 +74,8 @@ class RawLog:
         lineage = [c for c in ("fetch_id", "pos") if c in rows.columns]
         out = rows.select(*RAW_COLUMNS, *lineage).withColumn("ingest_batch", F.lit(int(batch)))
         self.store.overwrite_partitions(out, self.name, ["ingest_batch"])
-        written = self.store.read(self.name).filter(F.col("ingest_batch") == int(batch))
+        written = (self.store.read(self.name, APPENDED_SCHEMA)
+                   .filter(F.col("ingest_batch") == int(batch)))
         high = (written.agg(F.max("load_id").alias("high"))
                 .withColumn("ingest_batch", F.lit(int(batch))).filter(F.col("high").isNotNull()))
         self.store.overwrite_partitions(high, "load_id_high", ["ingest_batch"])

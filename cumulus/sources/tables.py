@@ -68,13 +68,20 @@ class TableStore:
         return f"{self.root}/{name}"
 
     def exists(self, name: str) -> bool:
+        """Whether the table's folder exists.
+
+        The text source needs no schema, so a partitioned table written from
+        an empty frame (a folder without data files) still counts.
+        """
         try:
-            self.spark.read.parquet(self.path(name)).schema
+            self.spark.read.format("text").load(self.path(name)).schema
             return True
         except AnalysisException:
             return False
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Read a stored table; pass ``schema`` (partition columns included)
+        for partitioned tables, which may hold no data files yet."""
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
@@ -89,7 +96,9 @@ class TableStore:
         # partitions present in ``df``.
         writer = writer.option("partitionOverwriteMode", "static")
         writer.parquet(self.path(name))
-        return self.read(name).select(*df.columns)
+        # A partitioned write of an empty frame leaves no file to read a
+        # schema from, so read back with the frame's own.
+        return self.read(name, df.schema if partition_by else None).select(*df.columns)
 
     def append(self, df: DataFrame, name: str,
                partition_by: list[str] | None = None) -> None:

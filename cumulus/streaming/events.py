@@ -47,4 +47,4 @@ def daily_first_success(spark: SparkSession, data_dir: str,
     writer = (requests.writeStream.format("parquet").outputMode("append")
               .option("path", store.path("training_requests")))
     run_available(writer, store.path("_checkpoints/training_requests"))
-    return store.read("training_requests").select("station_id", "day", "run_key")
+    return store.read("training_requests", "station_id BIGINT, day DATE, run_key STRING")

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 from cumulus.operators import quality
 from cumulus.plans.ingest import INGEST_COLUMNS
 from cumulus.sources import payloads as pl
-from cumulus.sources.raw_log import RawLog
+from cumulus.sources.raw_log import HIGH_SCHEMA, RawLog
 from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming.common import read_stream, run_available
 
 
+LOAD_IDS_SCHEMA = "fetch_id BIGINT, load_id BIGINT, fetch_date DATE, batch_id BIGINT"
+
+
 def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore,
                  floor: int) -> None:
     """Append one micro-batch of payloads as new loads.
@@ -33,12 +36,12 @@ def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore
         after = floor
         if store.exists("load_ids"):
             dates = [r[0] for r in fresh.select("fetch_date").distinct().collect()]
-            earlier = (store.read("load_ids")
+            earlier = (store.read("load_ids", LOAD_IDS_SCHEMA)
                        .filter(F.col("fetch_date").isin(dates) & (F.col("batch_id") < batch_id)))
             fresh = fresh.join(earlier.select("fetch_id"), "fetch_id", "left_anti")
         if store.exists("load_id_high"):
             # Written by the raw log for each appended batch.
-            top = (store.read("load_id_high").filter(F.col("ingest_batch") < batch_id)
+            top = (store.read("load_id_high", HIGH_SCHEMA).filter(F.col("ingest_batch") < batch_id)
                    .agg(F.max("high")).first()[0])
             after = max(after, int(top)) if top is not None else after
         ordered = fresh.select("fetch_id", "fetch_date", "fetched_at").orderBy("fetched_at",
@@ -48,7 +51,7 @@ def ingest_batch(batch: DataFrame, batch_id: int, log: RawLog, store: TableStore
                              .alias("load_id"),
                              F.lit(batch_id).alias("batch_id"))
         store.overwrite_partitions(ids, "load_ids", ["fetch_date", "batch_id"])
-        ids = (store.read("load_ids").filter(F.col("batch_id") == batch_id)
+        ids = (store.read("load_ids", LOAD_IDS_SCHEMA).filter(F.col("batch_id") == batch_id)
                .select("fetch_id", "load_id"))
         rows = pl.explode_hourly(fresh).join(ids, "fetch_id").select(
             "fetch_id", "pos", pl.row_id("load_id", "fetch_id", "pos").alias("row_id"),

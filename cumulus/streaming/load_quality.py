@@ -68,4 +68,6 @@ def stream_load_quality(spark: SparkSession, data_dir: str,
     run_available(loads.writeStream.foreachBatch(write), store.path("_checkpoints/load_quality"))
     if not store.exists("load_quality_updates"):
         return spark.createDataFrame([], QUALITY_SCHEMA)
-    return current_quality(store.read("load_quality_updates"))
+    return current_quality(store.read("load_quality_updates",
+                                      QUALITY_SCHEMA.replace("passed BOOLEAN",
+                                                             "passed BOOLEAN, batch_id BIGINT")))

@@ -21,13 +21,19 @@ from pyspark.sql import functions as F
 from cumulus.operators import staging
 from cumulus.operators.rollup import daily_rollup
 from cumulus.operators.sizing import broadcast_if_small
-from cumulus.schemas import DAILY
+from cumulus.schemas import DAILY, STAGED_HOURLY, with_fields
 from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming.common import read_stream, run_available
 
 EPOCH = "1970-01-01 00:00:00"
 DAILY_COLUMNS = [f.name for f in DAILY.fields]
 
+# Stored shapes, partition columns included: a partitioned table written from
+# an empty frame has no data files to take a schema from.
+STAGED_STORE = with_fields(STAGED_HOURLY, "ts_date DATE")
+DAILY_STORE = with_fields(DAILY, "day_date DATE")
+APPLIED_STORE = "load_id BIGINT, batch_id BIGINT"
+
 # The same result stated as one batch query: loads applied in load-id order.
 STREAM_STAGE_AND_ROLLUP_SQL = """
 WITH r AS (SELECT DISTINCT * FROM raw_hourly),
@@ -84,11 +90,11 @@ def _init(spark: SparkSession, data_dir: str, store: TableStore) -> None:
         store.replace(staged.withColumn("ts_date", F.to_date("ts_utc")), "staged_hourly",
                       partition_by=["ts_date"])
     if not store.exists("daily"):
-        staged = store.read("staged_hourly")
+        staged = store.read("staged_hourly", STAGED_STORE)
         daily = daily_rollup(staged).withColumn("day_date", F.to_date("day_utc"))
         store.replace(daily, "daily", partition_by=["day_date"])
     if not store.exists("station_latest"):
-        staged = store.read("staged_hourly")
+        staged = store.read("staged_hourly", STAGED_STORE)
         store.replace(staged.groupBy("station_id").agg(F.max("ts_utc").alias("latest")),
                       "station_latest")
 
@@ -110,7 +116,7 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
             low, high = rows.agg(F.min("load_id"), F.max("load_id")).first()
             if low is not None:
                 # Literal bounds let file statistics skip records of other loads.
-                done = (store.read("applied_loads")
+                done = (store.read("applied_loads", APPLIED_STORE)
                         .filter((F.col("batch_id") < batch_id)
                                 & F.col("load_id").between(F.lit(low), F.lit(high))))
                 rows = rows.join(done.select("load_id"), "load_id", "left_anti").persist()
@@ -123,14 +129,14 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
         # The touched dates are few (bounded by the calendar); as literals
         # they prune the date partitions of staging and the daily table.
         touched = [r[0] for r in delta.select("ts_date").distinct().collect()]
-        current = store.read("staged_hourly").filter(F.col("ts_date").isin(touched))
+        current = store.read("staged_hourly", STAGED_STORE).filter(F.col("ts_date").isin(touched))
         merged = (current.join(delta.select("station_id", "ts_utc"),
                                ["station_id", "ts_utc"], "left_anti")
                   .unionByName(delta))
         merged = store.stage(merged, "staged_merge")
         store.overwrite_partitions(merged, "staged_hourly", ["ts_date"])
 
-        days = store.read("staged_hourly").filter(F.col("ts_date").isin(touched))
+        days = store.read("staged_hourly", STAGED_STORE).filter(F.col("ts_date").isin(touched))
         daily = daily_rollup(days).withColumn("day_date", F.to_date("day_utc"))
         store.overwrite_partitions(daily, "daily", ["day_date"])
 
@@ -162,5 +168,5 @@ def stream_stage_and_rollup(spark: SparkSession, data_dir: str,
 
     stream = read_stream(spark, data_dir, "raw_hourly")
     run_available(stream.writeStream.foreachBatch(write), store.path("_checkpoints/staging"))
-    return store.read("daily").select(*DAILY_COLUMNS)
+    return store.read("daily", DAILY_STORE).select(*DAILY_COLUMNS)
 
