@@ -45,7 +45,9 @@ def load_outcomes(events: DataFrame, raw: DataFrame) -> DataFrame:
     success; ``raw_rows`` the distinct raw rows of that load and station.
     Repeated events and rows count once.
     """
-    ev = events.dropDuplicates(["event_id"])
+    # Repeated events are identical rows: a hash aggregate over all columns
+    # removes them without sorting the message texts.
+    ev = events.distinct()
     terminal = F.col("status").isin("SUCCESS", "FAILURE")
     final = F.max_by(F.struct("status", "rows_written"),
                      F.when(terminal, F.struct("event_time", "event_id")))
