@@ -32,7 +32,7 @@ DAILY_COLUMNS = [f.name for f in DAILY.fields]
 # an empty frame has no data files to take a schema from.
 STAGED_STORE = with_fields(STAGED_HOURLY, "ts_date DATE")
 DAILY_STORE = with_fields(DAILY, "day_date DATE")
-APPLIED_STORE = "load_id BIGINT, batch_id BIGINT"
+APPLIED_STORE = "station_id BIGINT, load_id BIGINT, batch_id BIGINT"
 
 # The same result stated as one batch query: loads applied in load-id order.
 STREAM_STAGE_AND_ROLLUP_SQL = """
@@ -99,40 +99,93 @@ def _init(spark: SparkSession, data_dir: str, store: TableStore) -> None:
                       "station_latest")
 
 
+def _newest_versions(rows: DataFrame, latest: DataFrame, store: TableStore, name: str,
+                     lookback_days: int) -> DataFrame:
+    """Staged rows that applying ``rows`` (loads in id order) writes, stored.
+
+    ``latest`` holds each station's latest staged hour before these loads.
+    """
+    cutoffs = store.stage(load_cutoffs(rows, latest, lookback_days), f"{name}_cutoffs")
+    applied = (rows.join(broadcast_if_small(cutoffs), ["station_id", "load_id"])
+               .filter(F.col("ts_utc") >= F.col("_cutoff")).drop("_cutoff"))
+    delta = staging.cast_hourly(staging.latest_per_key(applied))
+    return store.stage(delta.withColumn("ts_date", F.to_date("ts_utc")), name)
+
+
 def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
-                lookback_days: int = 3) -> None:
+                lookback_days: int = 3, raw_source: DataFrame | None = None,
+                seed: DataFrame | None = None) -> None:
     """Apply one micro-batch of raw rows to staging and refresh touched days.
 
     Loads recorded as applied by an earlier batch are skipped, and identical
-    repeated rows count once.  Writes go staging first, then the daily days,
-    then the per-station latest hour, then the applied-load record, so a
-    batch replayed after a failure at any point converges to the same
-    tables.
+    repeated rows count once.  A station that receives a load older than one
+    already applied to it is recomputed from ``seed`` (the starting staging
+    table) and all of its loads read from ``raw_source``, so the result is
+    the same as applying every load in id order; without those two frames
+    such a load is applied after the newer ones.  Writes go staging first,
+    then the daily days, then the per-station latest hour, then the
+    applied-load record, so a batch replayed after a failure converges to
+    the same tables.
     """
     distinct_rows = batch.dropDuplicates(["load_id", "row_id"]).persist()
     rows = distinct_rows
+    late = None
     try:
         if store.exists("applied_loads"):
+            done = store.read("applied_loads", APPLIED_STORE).filter(F.col("batch_id") < batch_id)
             low, high = rows.agg(F.min("load_id"), F.max("load_id")).first()
             if low is not None:
                 # Literal bounds let file statistics skip records of other loads.
-                done = (store.read("applied_loads", APPLIED_STORE)
-                        .filter((F.col("batch_id") < batch_id)
-                                & F.col("load_id").between(F.lit(low), F.lit(high))))
-                rows = rows.join(done.select("load_id"), "load_id", "left_anti").persist()
-        cutoffs = store.stage(load_cutoffs(rows, store.read("station_latest"), lookback_days),
-                              "cutoffs")
-        applied = (rows.join(broadcast_if_small(cutoffs), ["station_id", "load_id"])
-                   .filter(F.col("ts_utc") >= F.col("_cutoff")).drop("_cutoff"))
-        delta = staging.cast_hourly(staging.latest_per_key(applied))
-        delta = store.stage(delta.withColumn("ts_date", F.to_date("ts_utc")), "delta")
+                seen = done.filter(F.col("load_id").between(F.lit(low), F.lit(high)))
+                rows = rows.join(seen.select("load_id").distinct(), "load_id",
+                                 "left_anti").persist()
+            if raw_source is not None and seed is not None:
+                first = rows.groupBy("station_id").agg(F.min("load_id").alias("_first"))
+                last = done.groupBy("station_id").agg(F.max("load_id").alias("_last"))
+                late = store.stage(first.join(last, "station_id")
+                                   .filter(F.col("_last") > F.col("_first"))
+                                   .select("station_id"), "late_stations")
+                if late.limit(1).count() == 0:
+                    late = None
+
+        in_order = rows if late is None else rows.join(late, "station_id", "left_anti")
+        latest = store.read("station_latest")
+        delta = _newest_versions(in_order, latest, store, "delta", lookback_days)
+        dates = delta.select("ts_date")
+        redone = None
+        if late is not None:
+            loads = (done.join(late, "station_id", "left_semi").select("station_id", "load_id")
+                     .unionByName(rows.join(late, "station_id", "left_semi")
+                                  .select("station_id", "load_id")).distinct())
+            history = (raw_source.join(broadcast_if_small(loads), ["station_id", "load_id"],
+                                       "left_semi")
+                       .unionByName(rows.join(late, "station_id", "left_semi")
+                                    .select(*raw_source.columns))
+                       .dropDuplicates(["load_id", "row_id"]))
+            start = seed.join(late, "station_id", "left_semi").withColumn(
+                "ts_date", F.to_date("ts_utc"))
+            start_latest = start.groupBy("station_id").agg(F.max("ts_utc").alias("latest"))
+            replayed = _newest_versions(history, start_latest, store, "replayed",
+                                        lookback_days)
+            redone = store.stage(
+                start.select(*replayed.columns)
+                .join(replayed.select("station_id", "ts_utc"), ["station_id", "ts_utc"],
+                      "left_anti")
+                .unionByName(replayed), "redone")
+            old = store.read("staged_hourly", STAGED_STORE).join(late, "station_id", "left_semi")
+            dates = dates.unionByName(redone.select("ts_date")).unionByName(old.select("ts_date"))
+
         # The touched dates are few (bounded by the calendar); as literals
         # they prune the date partitions of staging and the daily table.
-        touched = [r[0] for r in delta.select("ts_date").distinct().collect()]
+        touched = [r[0] for r in dates.distinct().collect()]
         current = store.read("staged_hourly", STAGED_STORE).filter(F.col("ts_date").isin(touched))
+        if late is not None:
+            current = current.join(late, "station_id", "left_anti")
         merged = (current.join(delta.select("station_id", "ts_utc"),
                                ["station_id", "ts_utc"], "left_anti")
                   .unionByName(delta))
+        if redone is not None:
+            merged = merged.unionByName(redone)
         merged = store.stage(merged, "staged_merge")
         store.overwrite_partitions(merged, "staged_hourly", ["ts_date"])
 
@@ -140,13 +193,16 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
         daily = daily_rollup(days).withColumn("day_date", F.to_date("day_utc"))
         store.overwrite_partitions(daily, "daily", ["day_date"])
 
-        newest = (store.read("station_latest")
-                  .unionByName(delta.groupBy("station_id").agg(F.max("ts_utc").alias("latest")))
+        kept = latest if late is None else latest.join(late, "station_id", "left_anti")
+        fresh = delta if redone is None else delta.unionByName(redone)
+        newest = (kept.unionByName(fresh.groupBy("station_id")
+                                   .agg(F.max("ts_utc").alias("latest")))
                   .groupBy("station_id").agg(F.max("latest").alias("latest")))
         store.replace(store.stage(newest, "station_latest_next"), "station_latest")
 
-        loads = rows.select("load_id").distinct().withColumn("batch_id", F.lit(batch_id))
-        store.overwrite_partitions(loads, "applied_loads", ["batch_id"])
+        record = (rows.select("station_id", "load_id").distinct()
+                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+        store.overwrite_partitions(record, "applied_loads", ["batch_id"])
     finally:
         rows.unpersist()
         distinct_rows.unpersist()
@@ -162,9 +218,11 @@ def stream_stage_and_rollup(spark: SparkSession, data_dir: str,
     """
     store = store or TableStore.for_job(spark, "stream_stage_and_rollup")
     _init(spark, data_dir, store)
+    raw = read_table(spark, data_dir, "raw_hourly")
+    seed = read_table(spark, data_dir, "staged_hourly")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_loads(batch, batch_id, store, lookback_days)
+        apply_loads(batch, batch_id, store, lookback_days, raw_source=raw, seed=seed)
 
     stream = read_stream(spark, data_dir, "raw_hourly")
     run_available(stream.writeStream.foreachBatch(write), store.path("_checkpoints/staging"))

@@ -84,3 +84,32 @@ def test_batch_application_equals_sequential(spark, scratch, staged_rows, raw_ro
     got = {(r.station_id, r.ts_utc): r.temperature_2m
            for r in store.read("staged_hourly").collect()}
     assert got == _sequential(staged, raw)
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(staged_row, max_size=8), st.lists(raw_row, min_size=2, max_size=20),
+       st.randoms(use_true_random=False))
+def test_loads_arriving_out_of_order_equal_sequential(spark, scratch, staged_rows, raw_rows,
+                                                      rnd):
+    staged = {(s, BASE + dt.timedelta(hours=h)): t for s, h, t in staged_rows}
+    staged = [(s, ts, t) for (s, ts), t in staged.items()]
+    raw = _raw(raw_rows)
+    folder = tempfile.mkdtemp(dir=scratch)
+    ts_type = pa.timestamp("us")
+    _write(folder, "staged_hourly",
+           [pa.int64(), ts_type, pa.float64(), pa.float64(), pa.float64(), pa.float64(),
+            pa.float64(), pa.float64()],
+           [(s, ts, 1.0, 2.0, t, 50.0, 0.0, 3.0) for s, ts, t in staged])
+    records = [(rid, load, s, ts, 1.0, 2.0, t, 50, 0.0, 3.0) for rid, load, s, ts, t in raw]
+    store = TableStore(spark, os.path.join(folder, "store"))
+    ss._init(spark, folder, store)
+    source = spark.createDataFrame(records, schemas.RAW_HOURLY)
+    seed = spark.read.schema(schemas.STAGED_HOURLY).parquet(f"{folder}/staged_hourly.parquet")
+    loads = sorted({r[1] for r in raw})
+    rnd.shuffle(loads)
+    for batch_id, load in enumerate(loads):
+        batch = spark.createDataFrame([r for r in records if r[1] == load], schemas.RAW_HOURLY)
+        ss.apply_loads(batch, batch_id, store, raw_source=source, seed=seed)
+    got = {(r.station_id, r.ts_utc): r.temperature_2m
+           for r in store.read("staged_hourly", ss.STAGED_STORE).collect()}
+    assert got == _sequential(staged, raw)
