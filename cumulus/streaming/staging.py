@@ -67,6 +67,30 @@ SELECT station_id, CAST(date_trunc('day', ts_utc) AS TIMESTAMP) AS day_utc,
 FROM staged GROUP BY 1, 2"""
 
 
+def _staged(store: TableStore) -> DataFrame:
+    """Staging rows of the stream's table, placeholders left out."""
+    return (store.read("staged_hourly", STAGED_STORE)
+            .filter(F.col("station_id").isNotNull()))
+
+
+def _with_placeholders(df: DataFrame, dates: list, column: str) -> DataFrame:
+    """``df`` plus one all-null row for each of ``dates`` it has no row for.
+
+    Rewriting partitions replaces only the partitions present in the data,
+    so a date whose last row was removed keeps its old files unless a row
+    for it is written.  Readers skip these rows (null station).
+    """
+    present = {r[0] for r in df.select(column).distinct().collect()}
+    missing = [d for d in dates if d not in present]
+    if not missing:
+        return df
+    spark = df.sparkSession
+    fill = spark.createDataFrame([(d,) for d in missing], f"{column} DATE")
+    nulls = [F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema.fields
+             if f.name != column]
+    return df.unionByName(fill.select(*nulls, column))
+
+
 def load_cutoffs(rows: DataFrame, latest: DataFrame, lookback_days: int = 3) -> DataFrame:
     """Cutoff per (station, load) when loads apply in ascending load id.
 
@@ -90,11 +114,11 @@ def _init(spark: SparkSession, data_dir: str, store: TableStore) -> None:
         store.replace(staged.withColumn("ts_date", F.to_date("ts_utc")), "staged_hourly",
                       partition_by=["ts_date"])
     if not store.exists("daily"):
-        staged = store.read("staged_hourly", STAGED_STORE)
+        staged = _staged(store)
         daily = daily_rollup(staged).withColumn("day_date", F.to_date("day_utc"))
         store.replace(daily, "daily", partition_by=["day_date"])
     if not store.exists("station_latest"):
-        staged = store.read("staged_hourly", STAGED_STORE)
+        staged = _staged(store)
         store.replace(staged.groupBy("station_id").agg(F.max("ts_utc").alias("latest")),
                       "station_latest")
 
@@ -172,13 +196,13 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
                 .join(replayed.select("station_id", "ts_utc"), ["station_id", "ts_utc"],
                       "left_anti")
                 .unionByName(replayed), "redone")
-            old = store.read("staged_hourly", STAGED_STORE).join(late, "station_id", "left_semi")
+            old = _staged(store).join(late, "station_id", "left_semi")
             dates = dates.unionByName(redone.select("ts_date")).unionByName(old.select("ts_date"))
 
         # The touched dates are few (bounded by the calendar); as literals
         # they prune the date partitions of staging and the daily table.
         touched = [r[0] for r in dates.distinct().collect()]
-        current = store.read("staged_hourly", STAGED_STORE).filter(F.col("ts_date").isin(touched))
+        current = _staged(store).filter(F.col("ts_date").isin(touched))
         if late is not None:
             current = current.join(late, "station_id", "left_anti")
         merged = (current.join(delta.select("station_id", "ts_utc"),
@@ -187,11 +211,14 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
         if redone is not None:
             merged = merged.unionByName(redone)
         merged = store.stage(merged, "staged_merge")
-        store.overwrite_partitions(merged, "staged_hourly", ["ts_date"])
+        store.overwrite_partitions(_with_placeholders(merged, touched, "ts_date"),
+                                   "staged_hourly", ["ts_date"])
 
-        days = store.read("staged_hourly", STAGED_STORE).filter(F.col("ts_date").isin(touched))
+        days = _staged(store).filter(F.col("ts_date").isin(touched))
         daily = daily_rollup(days).withColumn("day_date", F.to_date("day_utc"))
-        store.overwrite_partitions(daily, "daily", ["day_date"])
+        daily = store.stage(daily, "daily_days")
+        store.overwrite_partitions(_with_placeholders(daily, touched, "day_date"), "daily",
+                                   ["day_date"])
 
         kept = latest if late is None else latest.join(late, "station_id", "left_anti")
         fresh = delta if redone is None else delta.unionByName(redone)
@@ -226,5 +253,6 @@ def stream_stage_and_rollup(spark: SparkSession, data_dir: str,
 
     stream = read_stream(spark, data_dir, "raw_hourly")
     run_available(stream.writeStream.foreachBatch(write), store.path("_checkpoints/staging"))
-    return store.read("daily", DAILY_STORE).select(*DAILY_COLUMNS)
+    return (store.read("daily", DAILY_STORE).filter(F.col("station_id").isNotNull())
+            .select(*DAILY_COLUMNS))
 

@@ -82,7 +82,7 @@ def test_batch_application_equals_sequential(spark, scratch, staged_rows, raw_ro
     batch = spark.read.schema(schemas.RAW_HOURLY).parquet(f"{folder}/raw_hourly.parquet")
     ss.apply_loads(batch, 0, store)
     got = {(r.station_id, r.ts_utc): r.temperature_2m
-           for r in store.read("staged_hourly").collect()}
+           for r in ss._staged(store).collect()}
     assert got == _sequential(staged, raw)
 
 
@@ -111,5 +111,5 @@ def test_loads_arriving_out_of_order_equal_sequential(spark, scratch, staged_row
         batch = spark.createDataFrame([r for r in records if r[1] == load], schemas.RAW_HOURLY)
         ss.apply_loads(batch, batch_id, store, raw_source=source, seed=seed)
     got = {(r.station_id, r.ts_utc): r.temperature_2m
-           for r in store.read("staged_hourly", ss.STAGED_STORE).collect()}
+           for r in ss._staged(store).collect()}
     assert got == _sequential(staged, raw)
