@@ -16,6 +16,8 @@ through untouched, whatever their names.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,7 +30,9 @@ MAX_BLOCKS = 32_768           # 128 MB of bitmaps: the most that is broadcast
 
 def digest_of(text_col: str) -> Column:
     """SHA-256 of the text without white space, in lower-case hex."""
-    return F.sha2(F.translate(text_of(text_col), SPACES, "").cast("binary"), 256)
+    squeezed = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit("")), SPACES,
+                      text_of(text_col))
+    return F.sha2(squeezed.cast("binary"), 256)
 
 
 def _cells(blocks: int) -> list[Column]:
