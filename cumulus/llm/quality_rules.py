@@ -27,16 +27,21 @@ from pyspark.sql import functions as F
 from cumulus.llm.common import SPACES, read_table
 from cumulus.llm.quality_classifier import best_cut
 
-SYMBOLS = "#*$%&|<>"
+SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED, WINDOW = 10, 20, 5
-TRAINING_TEXTS, TRAINING_LINES = 6_000, 64
-ROUNDS, STEP = 150, 0.5
-DROP_SPACES, DROP_SYMBOLS = str.maketrans("", "", SPACES), str.maketrans("", "", SYMBOLS)
+TRAINING_TEXTS, TRAINING_LINES = 3_000, 64
+ROUNDS, STEP = 120, 0.5
 SPLIT_WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
           "base_failed boolean, content_share double, kept boolean")
 
 
+def count_of(characters: bytes, text: str) -> int:
+    """How many of some ASCII characters a text has."""
+    data = text.encode()
+    return len(data) - len(data.translate(None, characters))
+
+
 def repeated_words(words: list[str]) -> int:
     """Words inside windows of five that occur at least twice in the text."""
     if len(words) <= WINDOW:
@@ -69,7 +74,7 @@ def line_features(lines: list[str]) -> np.ndarray:
         count = max(1, len(words))
         letters = sum(map(str.isupper, words))
         rows.append((
-            1.0, min(1.0, 10 * (len(line) - len(line.translate(DROP_SYMBOLS))) / size),
+            1.0, min(1.0, 10 * count_of(SYMBOLS, line) / size),
             letters / count, sum(map(eq, words, words[1:])) / count, 1 - len(set(words)) / count,
             min(1.0, 3 * line.count("!") / count), min(1.0, count / 50), float(line in seen),
             float(line[-1:] in ".!?"), float(not words)))
@@ -184,7 +189,7 @@ def judge(text: str | None, field: LineField | None) -> tuple:
     again = repeated_words(words)
     failed = len(words) < LEAST_WORDS or 100 * again > MOST_REPEATED * len(words)
     share = field.content_share(text) if field else 1.0
-    return (len(words), len(text.translate(DROP_SPACES)), len(text) - len(text.translate(DROP_SYMBOLS)),
+    return (len(words), len(text) - count_of(SPACES.encode(), text), count_of(SYMBOLS, text),
             repeated_lines(text.split("\n")), again, failed, share,
             not failed and (field is None or share >= field.least_share))
 
