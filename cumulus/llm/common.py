@@ -63,7 +63,8 @@ def with_offsets(df: DataFrame, group: str, bucket: Column, order: list[Column],
                       F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_start")))
     inside = Window.partitionBy(group, "_bucket").orderBy(*order).rowsBetween(
         Window.unboundedPreceding, -1)
-    return (rows.join(starts, [group, "_bucket"])
+    # A merge join deals rows out as the window needs them, so nothing moves twice.
+    return (rows.join(starts.hint("merge"), [group, "_bucket"])
             .withColumn(name, F.col("_start") + F.coalesce(
                 F.sum("_size").over(inside), F.lit(0)))
             .drop("_bucket", "_size", "_start"))

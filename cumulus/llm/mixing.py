@@ -122,7 +122,9 @@ def mix(placed: DataFrame, block_words: int = BLOCK_WORDS,
         f"sequence(low div {block_words}, (high - 1) div {block_words})")).alias("block"))
     begin = F.greatest(F.col("low"), F.col("block") * block_words)
     end = F.least(F.col("high"), (F.col("block") + 1) * block_words)
-    return parts.join(slots, ["source_no", "block"]).select(
+    # Spark takes the schedule for as small as the table of sources that it is
+    # unfolded from, and would broadcast it.
+    return parts.join(slots.hint("merge"), ["source_no", "block"]).select(
         "slot", "source_no", "start", "id", (begin - F.col("low")).alias("from_word"),
         (end - F.col("low")).alias("to_word"))
 

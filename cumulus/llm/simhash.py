@@ -204,7 +204,7 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = stored(fingerprints(docs, id_col, text_col, words), "fingerprints")
     groups = stored(rows.groupBy("fp").agg(F.min("id").alias("first"))
                     .select("fp", "first", F.col("fp").alias("rep")), "distinct-fingerprints")
-    links = near_links(groups.select("rep", "fp"), groups.count())
+    links = stored(near_links(groups.select("rep", "fp"), groups.count()), "near-links")
     joined = components(links)
     named = groups.join(joined, groups["fp"] == joined["node"], "left").select(
         "fp", "first", F.coalesce("component", "fp").alias("component"))

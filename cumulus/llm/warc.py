@@ -36,6 +36,7 @@ from cumulus.llm.common import fresh_path, read_table, stored
 LEAST_SHARED = 1_000
 FRAME_BYTES = 1 << 20           # plain bytes after which a frame is closed
 BUNDLE_BYTES = 1 << 28          # compressed bytes after which a bundle is closed
+FRAMES_PER_TASK = 16
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 VERSION = b"WARC/1.1\r\n"
 DATE = "1970-01-01T00:00:00Z"   # pages carry no time of capture
@@ -213,7 +214,9 @@ def read_archives(index: DataFrame) -> DataFrame:
 
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "payload"]
     frames = index.select("bundle", "frame_start", "frame_size").distinct()
-    return frames.mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, "
+    # Few bytes name much work, so the number of tasks goes by frames, not by size.
+    tasks = -(-frames.count() // FRAMES_PER_TASK) or 1
+    return frames.repartition(tasks, "bundle", "frame_start").mapInPandas(read, "page_id long, payload_bytes long, payload_digest string, "
                                     "record_type string, refers_to long, payload binary")
 
 
