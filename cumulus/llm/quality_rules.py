@@ -177,7 +177,8 @@ def learn_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     lines = [np.array(a).reshape(len(s), -1) for a, s in zip(rows["lines"], rows["sizes"])]
     good = rows["good"].to_numpy()
     field = fit_field(lines, good)
-    shares = np.array([s @ field.decode(x) / max(1.0, s.sum()) for x, s in zip(lines, rows["sizes"])])
+    shares = np.array([np.dot(s, field.decode(x)) / max(1.0, sum(s))
+                       for x, s in zip(lines, rows["sizes"])])
     field.least_share = best_cut(shares, good)
     return field
 

@@ -81,6 +81,12 @@ def _by_hash(df: DataFrame, column: str, rows: int) -> DataFrame:
     return df.orderBy(F.xxhash64(column), column).limit(rows)
 
 
+def _about(df: DataFrame, column: str, rows: int) -> DataFrame:
+    """About ``rows`` rows chosen by hash, so that one task can sort them."""
+    share = min(1.0, 2 * rows / max(1, df.count()))
+    return df.filter(F.shiftrightunsigned(F.xxhash64(column), 33) <= int(share * (1 << 31)))
+
+
 def log_ratios(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     """One row: the log-likelihood ratio of every pair of key characters.
 
@@ -90,7 +96,7 @@ def log_ratios(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
         "value")).filter(F.length("value") < 200), "value", TRAINING_SECRETS)
     words = F.regexp_extract_all(F.substring(text_of(text_col), 1, 20 * TRAINING_WORDS),
                                  F.lit(ORDINARY), F.lit(0))
-    sample = _by_hash(docs.select(F.slice(words, 1, TRAINING_WORDS).alias("words"))
+    sample = _by_hash(_about(docs, text_col, TRAINING_TEXTS).select(F.slice(words, 1, TRAINING_WORDS).alias("words"))
                       .filter(F.size("words") > 0), "words", TRAINING_TEXTS)
     ordinary = sample.select(F.explode("words").alias("value"))
     seen = (secrets.select(*_pairs("value", 1)).unionByName(ordinary.select(*_pairs("value", 0)))
@@ -130,15 +136,14 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     found = rows.select("id", F.sort_array(F.concat(
         *(spans_of(kind, text) for kind in KINDS[:3]))).alias("base"), spans_of(
         "random", text).alias("runs"))
-    model = log_ratios(found, rows, "text").withColumn("one", F.lit(1))
+    model = log_ratios(found, rows, "text")
     free = F.filter("runs", lambda run: ~F.exists("base", lambda b: (
         b["start"] < run["end"]) & (run["start"] < b["end"])))
     random = F.filter("free", lambda run: F.greatest(
         LEAST_SUM - _ratio_sum(run["value"]),
         LEAST_MEAN * F.length(run["value"]) - _ratio_sum(run["value"])) <= 0)
     # The model is one row of fixed size.
-    return (found.select("id", "base", free.alias("free"), F.lit(1).alias("one"))
-            .join(F.broadcast(model), "one", "left")
+    return (found.select("id", "base", free.alias("free"), model.scalar().alias("ratios"))
             .select(F.col("id").alias(id_col), "base", random.alias("added")))
 
 
