@@ -11,6 +11,7 @@ function (Spark's JSON readers accept single quotes and trailing text).
 from __future__ import annotations
 
 import json
+import math
 
 import pandas as pd
 from pyspark.sql import Column
@@ -25,6 +26,19 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def json_document(text: Column | str) -> Column:
+    """The variant of a text that is one JSON value and nothing else, or null.
+
+    The parser ignores what follows the first value.  Inside brackets a second
+    value or other trailing text shows; white space around the value does not.
+    """
+    text = F.trim(_col(text), F.lit(" \t\n\r"))
+    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$",
+                                "array<variant>")
+    closed = (~text.startswith("{") | text.endswith("}")) & (~text.startswith("[") | text.endswith("]"))
+    return F.when(closed & (F.size(wrapped) == 1), F.try_parse_json(text))
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -40,7 +54,7 @@ def reply_content(response: Column | str) -> Column:
     SQL null when the body is not valid JSON or has no such member; a
     variant null when the member is JSON null.
     """
-    body = F.try_parse_json(_col(response))
+    body = json_document(response)
     return F.try_variant_get(body, "$.choices[0].message.content", "variant")
 
 
@@ -86,17 +100,28 @@ def _reject_constant(name: str):
     raise ValueError(f"not strict JSON: {name}")
 
 
+def _finite(text: str) -> float:
+    number = float(text)
+    if math.isinf(number):
+        raise ValueError(f"not a JSON number that can be written back: {text}")
+    return number
+
+
 def _strict_array(text):
-    """The compact JSON of ``text`` if it is a strict JSON array, else None."""
+    """The compact JSON of ``text`` if it is a strict JSON array, else None.
+
+    Arrays nested too deeply to read, numbers beyond any double and unpaired
+    surrogates are rejected too.
+    """
     if text is None:
         return None
     try:
-        parsed = json.loads(text, parse_constant=_reject_constant)
-    except ValueError:
-        return None
-    if not isinstance(parsed, list):
+        parsed = json.loads(text, parse_constant=_reject_constant, parse_float=_finite)
+        written = json.dumps(parsed, ensure_ascii=False, separators=(",", ":"))
+        written.encode()
+    except (ValueError, RecursionError):
         return None
-    return json.dumps(parsed, ensure_ascii=False, separators=(",", ":"))
+    return written if isinstance(parsed, list) else None
 
 
 @pandas_udf(StringType())

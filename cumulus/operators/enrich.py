@@ -171,7 +171,7 @@ def review_replies(replies: DataFrame) -> DataFrame:
     (array length differs from the number of requested days).  Adds
     ``array_json`` for accepted replies.
     """
-    body = F.try_parse_json("response")
+    body = rf.json_document("response")
     is_object = F.coalesce(F.schema_of_variant(body).startswith("OBJECT"), F.lit(False))
     error = _truthy(F.try_variant_get(body, "$.error", "variant"))
     content = rf.reply_content("response")

@@ -204,7 +204,7 @@ def _unique_results(df: DataFrame, rule: Unique, keys: Sequence[str]) -> DataFra
         F.count_if("_dup").alias("_dup_keys"),
         F.coalesce(F.sum(F.when(F.col("_dup"), F.col("_n"))), F.lit(0)).alias("_dup_rows"))
     fields = {
-        "check_name": F.lit(rule.check_name), "row_count": F.col("_rows"),
+        "check_name": F.lit(rule.check_name), "row_count": F.coalesce("_rows", F.lit(0)),
         "checked": F.col("_dup_rows"), "failed_count": F.col("_dup_keys"),
         "passed": F.col("_dup_keys") == 0, "severity": F.lit(rule.severity),
     }
@@ -241,11 +241,11 @@ def run_checks(df: DataFrame, rules: Sequence, keys: Sequence[str] = ()) -> Data
 def gate(results: DataFrame, what: str = "checks") -> list:
     """Raise :class:`CheckFailed` unless every result passed.
 
-    Collects only the failed result rows, which are few by construction.
+    Collects only the names of failed checks, however many series failed them.
     """
-    failed = results.filter(~F.col("passed")).limit(50).collect()
+    failed = results.filter(~F.col("passed")).select("check_name").distinct().collect()
     if failed:
-        names = sorted({r["check_name"] for r in failed})
+        names = sorted(r["check_name"] for r in failed)
         raise CheckFailed(f"{what} failed: {', '.join(names)}")
     return failed
 

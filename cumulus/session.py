@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,8 +55,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for checkpoints and job tables.
 
     It is the folder the cluster names in ``spark.checkpoint.dir``.  When the
-    session names none (a local test session), a folder under the SQL
-    warehouse is used and registered as the checkpoint folder.
+    session names none, a local session uses a folder under the SQL warehouse
+    and any other session fails, since its machines would each write their own.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
@@ -63,6 +64,8 @@ def shared_dir(spark: SparkSession) -> str:
         if current:
             configured = current
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_cumulus_checkpoints"
     if not spark.sparkContext.getCheckpointDir():

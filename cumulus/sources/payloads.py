@@ -11,7 +11,6 @@ the body.
 from __future__ import annotations
 
 import datetime as dt
-import json
 import urllib.error
 import urllib.parse
 import urllib.request
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cumulus.functions.dates import parse_hour
+from cumulus.functions.replies import json_document
 
 # Measures requested from the forecast service, in table order.
 HOURLY_FIELDS = ["temperature_2m", "relative_humidity_2m", "precipitation", "wind_speed_10m"]
@@ -114,21 +114,6 @@ def fetch_payloads(stations: DataFrame, transport: Callable[[dict], tuple[int, s
                                                         "http_status", "body"]])
 
 
-def sample_body(params: dict, start: dt.datetime, hours: int, seed: int = 0) -> str:
-    """A well-formed payload body for ``params`` (used by offline transports)."""
-    times = [(start + dt.timedelta(hours=h)).strftime("%Y-%m-%dT%H:%M") for h in range(hours)]
-    lat, lon = float(params["latitude"]), float(params["longitude"])
-    base = 15.0 + (abs(lat) % 10) - (abs(lon) % 5) + seed % 3
-    body = {"latitude": lat, "longitude": lon, "elevation": 0.0, "generationtime_ms": 0.1,
-            "utc_offset_seconds": 0, "timezone": "GMT",
-            "hourly": {"time": times,
-                       "temperature_2m": [round(base + (h % 24) / 4.0, 1) for h in range(hours)],
-                       "relative_humidity_2m": [50 + h % 40 for h in range(hours)],
-                       "precipitation": [round((h % 7) / 10.0, 1) for h in range(hours)],
-                       "wind_speed_10m": [round(5 + (h % 13) / 2.0, 1) for h in range(hours)]}}
-    return json.dumps(body)
-
-
 # -- parsing ----------------------------------------------------------------
 
 def _arr(v: Column, path: str, element: str = "variant") -> Column:
@@ -146,23 +131,16 @@ def parse_payloads(payloads: DataFrame) -> DataFrame:
     kept as the variant column ``_v`` for later steps.
     """
     body = F.col("body")
-    v = F.try_parse_json(body)
+    v = json_document(body)
     # Repeated deliveries are identical rows: a hash aggregate on all columns
     # removes them without sorting the bodies.
     df = payloads.select(*PAYLOAD_COLUMNS).distinct().withColumn("_v", v)
-    kind = F.schema_of_variant(F.col("_v"))
-    tail = F.substr(F.rtrim(body), F.lit(-1), F.lit(1))
-    # The parser stops after the first complete value; trailing text makes
-    # the body invalid.
-    valid = (F.col("_v").isNotNull()
-             & ~(kind.startswith("OBJECT") & (tail != "}"))
-             & ~(kind.startswith("ARRAY") & (tail != "]")))
     hourly_kind = F.schema_of_variant(F.try_variant_get(F.col("_v"), "$.hourly", "variant"))
     has_hourly = F.coalesce(hourly_kind.startswith("OBJECT"), F.lit(False))
     status_ok = F.coalesce(F.col("http_status") == 200, F.lit(False))
     reason = (F.when(~status_ok, "http_status")
               .when(body.isNull(), "no_body")
-              .when(~valid, "invalid_json")
+              .when(F.col("_v").isNull(), "invalid_json")
               .when(~has_hourly, "no_hourly"))
     df = df.withColumn("reason", reason).withColumn("usable", F.col("reason").isNull())
     n_time = F.array_size(_arr(F.col("_v"), "$.hourly.time"))
@@ -243,9 +221,8 @@ def grid_drift(parsed: DataFrame) -> DataFrame:
 
 
 def row_id(*parts: Column | str) -> Column:
-    """A 16-hex-character row id derived from the row's identity."""
-    text = F.concat_ws("|", *[F.col(p) if isinstance(p, str) else p for p in parts])
-    return F.substr(F.sha2(text, 256), F.lit(1), F.lit(16))
+    """A row id that spells out the row's identity, so no two rows can share one."""
+    return F.concat_ws("-", *[F.col(p) if isinstance(p, str) else p for p in parts])
 
 
 def humidity_integer(col: Column | str) -> Column:

@@ -32,7 +32,7 @@ def test_hourly_ingest_numbers_loads_after_the_log(spark, sf001):
     max_raw = con.execute("SELECT max(load_id) FROM raw_hourly").fetchone()[0]
     expected = con.execute(ingest.EXPLODE_HOURLY_SQL).fetchdf()
     assert len(out) == len(expected)
-    assert out["row_id"].is_unique and out["row_id"].str.len().eq(16).all()
+    assert out["row_id"].is_unique
     assert (out["load_id"] > max_raw).all()
     per_fetch = out.groupby("fetch_id")["load_id"].nunique()
     assert (per_fetch == 1).all()

@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 import shutil
 import tempfile
@@ -5,6 +6,7 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
+from cumulus import schemas
 from cumulus.plans import ingest, quality
 from cumulus.sources.tables import TableStore, read_table
 from cumulus.streaming import events, ingest as stream_ingest, load_quality, staging
@@ -160,3 +162,16 @@ def test_stream_load_quality_counts_late_repeats_once(spark, sf001, scratch):
     _write_parts(spark, sf001, "raw_hourly", "row_id", 3, dest, [2, 3, 1])
     out = load_quality.stream_load_quality(spark, dest, store)
     assert_matches(out, quality.PER_LOAD_QUALITY_SQL, sf001)
+
+
+def test_success_a_month_late_emits_one_request(spark, tmp_path):
+    def arrive(event_id, day, hour):
+        rows = [(event_id, "load", 7, event_id, "SUCCESS", dt.datetime(2026, *day, hour), 1, None)]
+        spark.createDataFrame(rows, schemas.TABLES["load_runs"]).write.mode("append").parquet(
+            str(tmp_path / "load_runs.parquet"))
+        return sorted(r.run_key for r in events.daily_first_success(spark, str(tmp_path), store).collect())
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    assert arrive(1, (5, 20), 1) == ["training-2026-05-20"]
+    assert arrive(2, (4, 20), 1) == ["training-2026-04-20", "training-2026-05-20"]
+    assert arrive(3, (4, 20), 9) == ["training-2026-04-20", "training-2026-05-20"]
