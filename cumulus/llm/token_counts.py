@@ -40,7 +40,7 @@ from cumulus.llm.common import read_table
 LIMIT = 1_024                # tokens above which a text is over the limit
 CHUNK = 256                  # characters per chunk of the prefix scan
 BLOCK_CHARS = 1 << 18        # characters counted side by side
-MAX_STATES = 60_000          # about 80 MB of transitions in a worker
+MAX_STATES = 110_000         # about 170 MB of transitions in a worker
 
 # Symbols of the splitter: letters, numbers, other signs, an apostrophe that opens
 # a one- or two-letter ending, white space by what follows it, and a text's end.
