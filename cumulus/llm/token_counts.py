@@ -40,7 +40,7 @@ from cumulus.llm.common import read_table
 LIMIT = 1_024                # tokens above which a text is over the limit
 CHUNK = 256                  # characters per chunk of the prefix scan
 BLOCK_CHARS = 1 << 18        # characters counted side by side
-MAX_STATES = 110_000         # about 170 MB of transitions in a worker
+MAX_STATES = 300_000         # about 170 MB in a worker
 
 # Symbols of the splitter: letters, numbers, other signs, an apostrophe that opens
 # a one- or two-letter ending, white space by what follows it, and a text's end.
@@ -148,6 +148,48 @@ def byte_names() -> list[str]:
     return [names[b] for b in range(256)]
 
 
+class Transitions:
+    """Transitions in a hash table of arrays, looked up many at a time.
+
+    A key is a state and a byte.  Few bytes ever follow a state, so this holds
+    far more states than a row of 256 for each.
+    """
+
+    def __init__(self, bits: int = 16):
+        self.bits, self.filled = bits, 0
+        self.keys = np.full(1 << bits, -1, dtype=np.int64)
+        self.after = np.zeros(1 << bits, dtype=np.int32)
+        self.tokens = np.zeros(1 << bits, dtype=np.int8)
+
+    def slots_of(self, keys: np.ndarray) -> np.ndarray:
+        """The slot that holds each key, or the free one where it belongs."""
+        mixed = keys.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        slots = (mixed >> np.uint64(64 - self.bits)).astype(np.int64)
+        held = self.keys.take(slots)
+        taken = np.flatnonzero((held != keys) & (held >= 0))
+        while len(taken):
+            moved = slots[taken] + 1 & len(self.keys) - 1
+            slots[taken] = moved
+            held = self.keys.take(moved)
+            taken = taken[(held != keys[taken]) & (held >= 0)]
+        return slots
+
+    def add(self, keys: np.ndarray, after: np.ndarray, tokens: np.ndarray) -> None:
+        """Add distinct new keys; at least half of the slots stay free."""
+        if 2 * (self.filled + len(keys)) > len(self.keys):
+            wider = Transitions((2 * (self.filled + len(keys))).bit_length())
+            held = np.flatnonzero(self.keys >= 0)
+            wider.add(self.keys[held], self.after[held], self.tokens[held])
+            self.__dict__ = wider.__dict__
+        self.filled += len(keys)
+        while len(keys):
+            slots = self.slots_of(keys)
+            self.keys[slots] = keys        # of keys that want one slot, one gets it
+            won = self.keys[slots] == keys
+            self.after[slots[won]], self.tokens[slots[won]] = after[won], tokens[won]
+            keys, after, tokens = keys[~won], after[~won], tokens[~won]
+
+
 class Counter:
     """The counting transducer; states appear as texts need them."""
 
@@ -175,17 +217,13 @@ class Counter:
     def forget(self) -> None:
         self.states: list[tuple] = []
         self.number: dict[tuple, int] = {}
-        self.after = np.full((1_024, 256), -1, dtype=np.int32)
-        self.tokens = np.zeros((1_024, 256), dtype=np.int8)
+        self.moves = Transitions()
         self._number(((0, -1, 0),))
 
     def _number(self, state: tuple) -> int:
         if state not in self.number:
             self.number[state] = len(self.states)
             self.states.append(state)
-            if len(self.states) > len(self.after):
-                self.after = np.concatenate([self.after, np.full_like(self.after, -1)])
-                self.tokens = np.concatenate([self.tokens, np.zeros_like(self.tokens)])
         return self.number[state]
 
     def _may_follow(self, before: int, token: int) -> bool:
@@ -196,8 +234,8 @@ class Counter:
             self.follows[key] = [t.value for t in self.merger.tokenize("".join(parts))] == parts
         return self.follows[key]
 
-    def _add(self, state: int, byte: int) -> None:
-        """Make one transition.
+    def _transition(self, state: int, byte: int) -> tuple[int, int]:
+        """The state after ``byte``, and the change in the number of tokens.
 
         Exactly one token can end here and follow what was counted before it.
         """
@@ -207,28 +245,28 @@ class Counter:
                             if node in self.token and self._may_follow(before, node))
         going = [(node, before, count - total) for node, before, count in moved
                  if node in self.inner]
-        self.tokens[state, byte] = total
-        target = self._number((*going, (0, token, 0)))
-        self.after[state, byte] = target
+        return self._number((*going, (0, token, 0))), total
 
     def count(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         """Tokens of the pieces of ``data`` that begin at ``starts``."""
         if len(self.states) > MAX_STATES:
             self.forget()
+        if len(self.follows) > 4 * MAX_STATES:
+            self.follows.clear()
         order = np.argsort(-lengths, kind="stable")
         at, long = starts[order], np.sort(lengths)
         state, totals = np.zeros(len(at), dtype=np.int64), np.zeros(len(at), dtype=np.int64)
         for step in range(int(long[-1]) if len(long) else 0):
             n = len(long) - int(np.searchsorted(long, step, side="right"))
             key = state[:n] * 256 + data[at[:n] + step]
-            after = self.after.ravel().take(key)
-            new = np.unique(key[after < 0])
+            slots = self.moves.slots_of(key)
+            new = np.unique(key[self.moves.keys.take(slots) < 0])
             if len(new):
-                for k in new.tolist():
-                    self._add(k >> 8, k & 255)
-                after = self.after.ravel().take(key)
-            totals[:n] += self.tokens.ravel().take(key)
-            state[:n] = after
+                made = np.array([self._transition(k >> 8, k & 255) for k in new.tolist()])
+                self.moves.add(new, *made.T)
+                slots = self.moves.slots_of(key)
+            totals[:n] += self.moves.tokens.take(slots)
+            state[:n] = self.moves.after.take(slots)
         result = np.empty(len(at), dtype=np.int64)
         result[order] = totals
         return result
