@@ -59,6 +59,7 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._made: set[str] = set()
 
     @classmethod
     def for_job(cls, spark: SparkSession, job: str) -> "TableStore":
@@ -137,4 +138,20 @@ class TableStore:
         cut long lineage so a lost executor recomputes from stored files.
         """
         df.write.mode("overwrite").parquet(self.path(f"_scratch/{name}"))
-        return self.spark.read.parquet(self.path(f"_scratch/{name}"))
+        self._made.add(name)
+        return self.staged(name, df.schema)
+
+    def staged(self, name: str, schema: StructType | str) -> DataFrame:
+        """The stored copy that :meth:`stage` wrote under ``name``."""
+        return self.read(f"_scratch/{name}", schema)
+
+    def is_staged(self, name: str) -> bool:
+        """Whether a scratch table exists and was written to its end."""
+        return self.exists(f"_scratch/{name}/_SUCCESS")
+
+    def drop_staged(self, name: str) -> None:
+        """Remove a scratch table, if this store object wrote it."""
+        if name in self._made:
+            path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path(f"_scratch/{name}"))
+            path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(path, True)
+            self._made.remove(name)

@@ -8,6 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from cumulus import schemas
 from cumulus.session import apply_session_conf
 
+FILES_PER_BATCH = 1_000      # so that a first run does not take a whole log at once
+
 
 def table_glob(data_dir: str, name: str) -> str:
     """A path pattern matching exactly the table ``name``.
@@ -19,13 +21,12 @@ def table_glob(data_dir: str, name: str) -> str:
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream a stored table with its declared schema."""
+                max_files_per_trigger: int = FILES_PER_BATCH) -> DataFrame:
+    """Stream a stored table with its declared schema, some files at a time."""
     apply_session_conf(spark)
-    reader = spark.readStream.schema(schemas.TABLES[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_glob(data_dir, name))
+    return (spark.readStream.schema(schemas.TABLES[name])
+            .option("maxFilesPerTrigger", max_files_per_trigger)
+            .parquet(table_glob(data_dir, name)))
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str, continuous: bool = False,

@@ -33,10 +33,10 @@ def refresh_loads(batch: DataFrame, batch_id: int, raw: DataFrame, store: TableS
     replayed batch overwrites its own output.
     """
     touched = store.stage(batch.select("load_id").distinct(), "touched_loads")
-    lowest = touched.agg(F.min("load_id")).first()[0]
+    lowest, highest = touched.agg(F.min("load_id"), F.max("load_id")).first()
     if lowest is None:
         return
-    rows = (raw.filter(F.col("load_id") >= F.lit(lowest))
+    rows = (raw.filter(F.col("load_id").between(lowest, highest))
             .join(broadcast_if_small(touched), "load_id", "left_semi"))
     quality = per_load_quality(rows).withColumn("batch_id", F.lit(batch_id))
     store.overwrite_partitions(quality, "load_quality_updates", ["batch_id"])
@@ -59,10 +59,10 @@ def stream_load_quality(spark: SparkSession, data_dir: str,
     every load seen.
     """
     store = store or TableStore.for_job(spark, "stream_load_quality")
-    raw = read_table(spark, data_dir, "raw_hourly")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        refresh_loads(batch, batch_id, raw, store)
+        # Read here, so that the raw log's newest files are listed.
+        refresh_loads(batch, batch_id, read_table(spark, data_dir, "raw_hourly"), store)
 
     loads = read_stream(spark, data_dir, "raw_hourly").select("load_id")
     run_available(loads.writeStream.foreachBatch(write), store.path("_checkpoints/load_quality"))

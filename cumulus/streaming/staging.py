@@ -1,21 +1,23 @@
 """Applying raw loads to staging as they arrive, keeping the daily table current.
 
-Loads are applied in ascending load id.  Before each load a station's
-cutoff is its latest staged hour minus the lookback (the epoch if never
-staged); the load's rows at or after the cutoff replace or insert staged
-rows.  Because a skipped row is always older than the latest staged hour,
-the latest staged hour after any sequence of loads is simply the running
-maximum of the loads' latest hours.  So a whole micro-batch of loads is
-applied at once: a window over (station, load) summaries gives every
-load's cutoff, and the newest applied version of each station-hour wins.
-
-Staging and the daily table are partitioned by date; each micro-batch
-rewrites only the dates it touched.
+Loads count in ascending load id, however they arrive.  A load's cutoff for a
+station is the latest hour staged before it minus the lookback (the epoch if
+never staged); its rows at or after the cutoff replace or insert staged rows.
+Because a skipped row is always older than the latest staged hour, that latest
+hour is simply the maximum of the starting table's and of all smaller loads'.
+
+Staged rows keep their load and row id, so rows of any load merge by comparing
+ids, in any order and any number of times.  Only one thing can undo a merge: rows
+that raise the cutoff of a greater load already applied.  The few hours between
+the old and the new cutoff are then chosen again from the raw log.
+
+Staging and the daily table are partitioned by date; each micro-batch rewrites
+only the dates it touched, from a finished copy that a replay uses again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cumulus.operators import staging
@@ -30,9 +32,11 @@ DAILY_COLUMNS = [f.name for f in DAILY.fields]
 
 # Stored shapes, partition columns included: a partitioned table written from
 # an empty frame has no data files to take a schema from.
-STAGED_STORE = with_fields(STAGED_HOURLY, "ts_date DATE")
+STAGED_STORE = with_fields(STAGED_HOURLY, "load_id BIGINT, row_id STRING, ts_date DATE")
 DAILY_STORE = with_fields(DAILY, "day_date DATE")
-APPLIED_STORE = "station_id BIGINT, load_id BIGINT, batch_id BIGINT"
+LOADS_STORE = ("station_id BIGINT, load_id BIGINT, latest TIMESTAMP_NTZ, earliest TIMESTAMP_NTZ, "
+               "batch_id BIGINT")
+STAGED_COLUMNS = [f.name for f in STAGED_STORE.fields]
 
 # The same result stated as one batch query: loads applied in load-id order.
 STREAM_STAGE_AND_ROLLUP_SQL = """
@@ -91,148 +95,153 @@ def _with_placeholders(df: DataFrame, dates: list, column: str) -> DataFrame:
     return df.unionByName(fill.select(*nulls, column))
 
 
-def load_cutoffs(rows: DataFrame, latest: DataFrame, lookback_days: int = 3) -> DataFrame:
-    """Cutoff per (station, load) when loads apply in ascending load id.
+def load_cutoffs(loads: DataFrame, seed_latest: DataFrame, lookback_days: int = 3) -> DataFrame:
+    """``loads`` with the ``cutoff`` of each, and its ``old_cutoff`` before this batch.
 
-    ``latest`` holds each station's latest staged hour before the batch.
+    ``loads`` holds one row per station and load: its ``latest`` hour, and the
+    ``known_latest`` hour of the rows that earlier batches brought.
     """
-    per_load = rows.groupBy("station_id", "load_id").agg(F.max("ts_utc").alias("_mx"))
-    w = (Window.partitionBy("station_id").orderBy("load_id")
-         .rowsBetween(Window.unboundedPreceding, -1))
-    with_prev = per_load.withColumn("_prev", F.max("_mx").over(w))
-    joined = with_prev.join(latest, "station_id", "left")
-    base = F.greatest(F.col("latest"), F.col("_prev"))
-    cutoff = F.when(base.isNull(), F.lit(EPOCH).cast("timestamp_ntz")) \
-        .otherwise(base - F.make_dt_interval(F.lit(lookback_days)))
-    return joined.select("station_id", "load_id", cutoff.alias("_cutoff"))
+    smaller = (Window.partitionBy("station_id").orderBy("load_id")
+               .rowsBetween(Window.unboundedPreceding, -1))
 
+    def cutoff(latest: str) -> Column:
+        staged = F.greatest("seed_latest", F.max(latest).over(smaller))
+        return F.coalesce(staged - F.make_dt_interval(F.lit(lookback_days)),
+                          F.lit(EPOCH).cast("timestamp_ntz"))
 
-def _init(spark: SparkSession, data_dir: str, store: TableStore) -> None:
-    """Seed staging, the daily table and the per-station latest hour once."""
-    if not store.exists("staged_hourly"):
-        staged = read_table(spark, data_dir, "staged_hourly")
-        store.replace(staged.withColumn("ts_date", F.to_date("ts_utc")), "staged_hourly",
-                      partition_by=["ts_date"])
-    if not store.exists("daily"):
-        staged = _staged(store)
-        daily = daily_rollup(staged).withColumn("day_date", F.to_date("day_utc"))
-        store.replace(daily, "daily", partition_by=["day_date"])
-    if not store.exists("station_latest"):
-        staged = _staged(store)
-        store.replace(staged.groupBy("station_id").agg(F.max("ts_utc").alias("latest")),
-                      "station_latest")
+    return (loads.join(seed_latest, "station_id", "left")
+            .withColumn("cutoff", cutoff("latest"))
+            .withColumn("old_cutoff", cutoff("known_latest")).drop("seed_latest"))
 
 
-def _newest_versions(rows: DataFrame, latest: DataFrame, store: TableStore, name: str,
-                     lookback_days: int) -> DataFrame:
-    """Staged rows that applying ``rows`` (loads in id order) writes, stored.
+def reopened_hours(loads: DataFrame) -> DataFrame:
+    """Per station, the hours ``low <= ts_utc < high`` whose choice may have changed.
 
-    ``latest`` holds each station's latest staged hour before these loads.
+    These lie between the old and the new cutoff of a load already applied.
     """
-    cutoffs = store.stage(load_cutoffs(rows, latest, lookback_days), f"{name}_cutoffs")
-    applied = (rows.join(broadcast_if_small(cutoffs), ["station_id", "load_id"])
-               .filter(F.col("ts_utc") >= F.col("_cutoff")).drop("_cutoff"))
-    delta = staging.cast_hourly(staging.latest_per_key(applied))
-    return store.stage(delta.withColumn("ts_date", F.to_date("ts_utc")), name)
+    return (loads.filter((F.col("cutoff") > F.col("old_cutoff"))
+                         & (F.col("known_earliest") < F.col("cutoff")))
+            .groupBy("station_id")
+            .agg(F.min(F.greatest("old_cutoff", "known_earliest")).alias("low"),
+                 F.max("cutoff").alias("high")))
 
 
-def apply_loads(batch: DataFrame, batch_id: int, store: TableStore,
-                lookback_days: int = 3, raw_source: DataFrame | None = None,
-                seed: DataFrame | None = None) -> None:
+def _init(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+    """Seed staging, the daily table and the starting latest hours once."""
+    if not store.exists("staged_hourly/_SUCCESS"):
+        staged = read_table(spark, data_dir, "staged_hourly")
+        store.replace(_as_staged(staged), "staged_hourly", partition_by=["ts_date"])
+    if not store.exists("daily/_SUCCESS"):
+        daily = daily_rollup(_staged(store)).withColumn("day_date", F.to_date("day_utc"))
+        store.replace(daily, "daily", partition_by=["day_date"])
+    if not store.exists("seed_latest/_SUCCESS"):
+        store.replace(_staged(store).groupBy("station_id")
+                      .agg(F.max("ts_utc").alias("seed_latest")), "seed_latest")
+
+
+def _as_staged(rows: DataFrame) -> DataFrame:
+    """Rows of the starting table (no load) or of the raw log as the stream stores them."""
+    if "load_id" not in rows.columns:
+        rows = rows.withColumn("load_id", F.lit(None).cast("bigint")).withColumn(
+            "row_id", F.lit(None).cast("string"))
+    return (staging.cast_hourly(rows, carry=("load_id", "row_id"))
+            .withColumn("ts_date", F.to_date("ts_utc")).select(*STAGED_COLUMNS))
+
+
+def _summary(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("station_id", "load_id").agg(
+        F.max("ts_utc").alias("latest"), F.min("ts_utc").alias("earliest"))
+
+
+def _after_cutoff(rows: DataFrame, loads: DataFrame) -> DataFrame:
+    cutoffs = broadcast_if_small(loads.select("station_id", "load_id", "cutoff"))
+    return (rows.join(cutoffs, ["station_id", "load_id"])
+            .filter(F.col("ts_utc") >= F.col("cutoff")).drop("cutoff"))
+
+
+def _inside(rows: DataFrame, hours: DataFrame, how: str) -> DataFrame:
+    """Rows inside (``left_semi``) or outside (``left_anti``) their station's ``hours``."""
+    return rows.alias("r").join(broadcast_if_small(hours).alias("h"), (
+        (F.col("r.station_id") == F.col("h.station_id"))
+        & (F.col("r.ts_utc") >= F.col("h.low")) & (F.col("r.ts_utc") < F.col("h.high"))), how)
+
+
+def _merge(batch: DataFrame, batch_id: int, store: TableStore, raw: DataFrame, seed: DataFrame,
+           lookback_days: int) -> tuple[DataFrame, DataFrame]:
+    """The touched dates of staging with ``batch`` applied, and the batch's loads."""
+    brought = store.stage(_summary(batch), "brought_loads")
+    known = (store.read("loads", LOADS_STORE).filter(F.col("batch_id") < batch_id)
+             .join(brought.select("station_id").distinct(), "station_id", "left_semi")
+             if store.exists("loads") else brought.limit(0))
+    loads = (known.select("station_id", "load_id", "latest", "earliest",
+                          F.col("latest").alias("known_latest"),
+                          F.col("earliest").alias("known_earliest"))
+             .unionByName(brought, allowMissingColumns=True)
+             .groupBy("station_id", "load_id")
+             .agg(*[F.max(c).alias(c) for c in ("latest", "known_latest")],
+                  *[F.min(c).alias(c) for c in ("earliest", "known_earliest")]))
+    loads = store.stage(load_cutoffs(loads, store.read("seed_latest"), lookback_days), "cutoffs")
+    hours = store.stage(reopened_hours(loads), "reopened_hours")
+    delta = store.stage(_as_staged(_after_cutoff(batch, loads)), "delta")
+
+    # The touched dates are few (bounded by the calendar); as literals they
+    # prune the date partitions of staging and the daily table.
+    low, high = hours.agg(F.min("low"), F.max("high")).first()
+    dates = delta.select("ts_date").unionByName(hours.select(
+        F.explode(F.sequence(F.to_date("low"), F.to_date("high"))).alias("ts_date")))
+    touched = [r[0] for r in dates.distinct().collect()]
+    rows = _staged(store).filter(F.col("ts_date").isin(touched))
+    if low is not None:
+        # Literal bounds let file statistics skip the other hours of the raw log.
+        low, high = (F.lit(str(hour)).cast("timestamp_ntz") for hour in (low, high))
+        span = (F.col("ts_utc") >= low) & (F.col("ts_utc") < high)
+        again = store.stage(_inside(raw.filter(span), hours, "left_semi")
+                            .join(loads, ["station_id", "load_id"], "left_semi"), "reopened_rows")
+        # The log may already hold rows that no batch has brought yet.  Their
+        # latest hours count once they arrive.
+        brought = brought.unionByName(
+            _summary(again).withColumn("latest", F.lit(None).cast("timestamp_ntz")))
+        rows = (_inside(rows, hours, "left_anti")
+                .unionByName(_as_staged(_inside(seed.filter(span), hours, "left_semi")))
+                .unionByName(_as_staged(_after_cutoff(again, loads))))
+    merged = staging.latest_per_key(rows.unionByName(delta), order=[
+        F.col("load_id").desc_nulls_last(), F.col("row_id").desc_nulls_last()])
+    merged = store.stage(merged, "chosen_rows")
+    return _with_placeholders(merged, touched, "ts_date"), brought
+
+
+def apply_loads(batch: DataFrame, batch_id: int, store: TableStore, raw: DataFrame,
+                seed: DataFrame, lookback_days: int = 3) -> None:
     """Apply one micro-batch of raw rows to staging and refresh touched days.
 
-    Loads recorded as applied by an earlier batch are skipped, and identical
-    repeated rows count once.  A station that receives a load older than one
-    already applied to it is recomputed from ``seed`` (the starting staging
-    table) and all of its loads read from ``raw_source``, so the result is
-    the same as applying every load in id order; without those two frames
-    such a load is applied after the newer ones.  Writes go staging first,
-    then the daily days, then the per-station latest hour, then the
-    applied-load record, so a batch replayed after a failure converges to
-    the same tables.
+    The result is the same as applying every load in id order, also when a load
+    arrives in parts, late or twice.  ``raw`` is the raw log as it stands now
+    and ``seed`` the starting staging table.
+
+    The new content of all touched dates is stored before any table changes.  A
+    batch replayed after a failure finds that copy and writes it again, so an
+    interrupted overwrite loses nothing.
     """
-    distinct_rows = batch.dropDuplicates(["load_id", "row_id"]).persist()
-    rows = distinct_rows
-    late = None
-    try:
-        if store.exists("applied_loads"):
-            done = store.read("applied_loads", APPLIED_STORE).filter(F.col("batch_id") < batch_id)
-            low, high = rows.agg(F.min("load_id"), F.max("load_id")).first()
-            if low is not None:
-                # Literal bounds let file statistics skip records of other loads.
-                seen = done.filter(F.col("load_id").between(F.lit(low), F.lit(high)))
-                rows = rows.join(seen.select("load_id").distinct(), "load_id",
-                                 "left_anti").persist()
-            if raw_source is not None and seed is not None:
-                first = rows.groupBy("station_id").agg(F.min("load_id").alias("_first"))
-                last = done.groupBy("station_id").agg(F.max("load_id").alias("_last"))
-                late = store.stage(first.join(last, "station_id")
-                                   .filter(F.col("_last") > F.col("_first"))
-                                   .select("station_id"), "late_stations")
-                if late.limit(1).count() == 0:
-                    late = None
-
-        in_order = rows if late is None else rows.join(late, "station_id", "left_anti")
-        latest = store.read("station_latest")
-        delta = _newest_versions(in_order, latest, store, "delta", lookback_days)
-        dates = delta.select("ts_date")
-        redone = None
-        if late is not None:
-            loads = (done.join(late, "station_id", "left_semi").select("station_id", "load_id")
-                     .unionByName(rows.join(late, "station_id", "left_semi")
-                                  .select("station_id", "load_id")).distinct())
-            history = (raw_source.join(broadcast_if_small(loads), ["station_id", "load_id"],
-                                       "left_semi")
-                       .unionByName(rows.join(late, "station_id", "left_semi")
-                                    .select(*raw_source.columns))
-                       .dropDuplicates(["load_id", "row_id"]))
-            start = seed.join(late, "station_id", "left_semi").withColumn(
-                "ts_date", F.to_date("ts_utc"))
-            start_latest = start.groupBy("station_id").agg(F.max("ts_utc").alias("latest"))
-            replayed = _newest_versions(history, start_latest, store, "replayed",
-                                        lookback_days)
-            redone = store.stage(
-                start.select(*replayed.columns)
-                .join(replayed.select("station_id", "ts_utc"), ["station_id", "ts_utc"],
-                      "left_anti")
-                .unionByName(replayed), "redone")
-            old = _staged(store).join(late, "station_id", "left_semi")
-            dates = dates.unionByName(redone.select("ts_date")).unionByName(old.select("ts_date"))
-
-        # The touched dates are few (bounded by the calendar); as literals
-        # they prune the date partitions of staging and the daily table.
-        touched = [r[0] for r in dates.distinct().collect()]
-        current = _staged(store).filter(F.col("ts_date").isin(touched))
-        if late is not None:
-            current = current.join(late, "station_id", "left_anti")
-        merged = (current.join(delta.select("station_id", "ts_utc"),
-                               ["station_id", "ts_utc"], "left_anti")
-                  .unionByName(delta))
-        if redone is not None:
-            merged = merged.unionByName(redone)
-        merged = store.stage(merged, "staged_merge")
-        store.overwrite_partitions(_with_placeholders(merged, touched, "ts_date"),
-                                   "staged_hourly", ["ts_date"])
-
-        days = _staged(store).filter(F.col("ts_date").isin(touched))
-        daily = daily_rollup(days).withColumn("day_date", F.to_date("day_utc"))
-        daily = store.stage(daily, "daily_days")
-        store.overwrite_partitions(_with_placeholders(daily, touched, "day_date"), "daily",
-                                   ["day_date"])
-
-        kept = latest if late is None else latest.join(late, "station_id", "left_anti")
-        fresh = delta if redone is None else delta.unionByName(redone)
-        newest = (kept.unionByName(fresh.groupBy("station_id")
-                                   .agg(F.max("ts_utc").alias("latest")))
-                  .groupBy("station_id").agg(F.max("latest").alias("latest")))
-        store.replace(store.stage(newest, "station_latest_next"), "station_latest")
-
-        record = (rows.select("station_id", "load_id").distinct()
-                  .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        store.overwrite_partitions(record, "applied_loads", ["batch_id"])
-    finally:
-        rows.unpersist()
-        distinct_rows.unpersist()
+    hours_name, loads_name = f"batch-{batch_id}-hours", f"batch-{batch_id}-loads"
+    if not store.is_staged(hours_name):
+        batch = batch.persist()
+        try:
+            merged, brought = _merge(batch, batch_id, store, raw, seed, lookback_days)
+            store.stage(brought.withColumn("batch_id", F.lit(batch_id).cast("bigint")), loads_name)
+            store.stage(merged, hours_name)
+        finally:
+            batch.unpersist()
+    merged = store.staged(hours_name, STAGED_STORE)
+    store.overwrite_partitions(merged, "staged_hourly", ["ts_date"])
+
+    daily = store.stage(daily_rollup(merged.filter(F.col("station_id").isNotNull()))
+                        .withColumn("day_date", F.to_date("day_utc")), "daily_days")
+    touched = [r[0] for r in merged.select("ts_date").distinct().collect()]
+    store.overwrite_partitions(_with_placeholders(daily, touched, "day_date"), "daily",
+                               ["day_date"])
+    store.overwrite_partitions(store.staged(loads_name, LOADS_STORE), "loads", ["batch_id"])
+    store.drop_staged(hours_name)
+    store.drop_staged(loads_name)
 
 
 def stream_stage_and_rollup(spark: SparkSession, data_dir: str,
@@ -245,11 +254,11 @@ def stream_stage_and_rollup(spark: SparkSession, data_dir: str,
     """
     store = store or TableStore.for_job(spark, "stream_stage_and_rollup")
     _init(spark, data_dir, store)
-    raw = read_table(spark, data_dir, "raw_hourly")
-    seed = read_table(spark, data_dir, "staged_hourly")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        apply_loads(batch, batch_id, store, lookback_days, raw_source=raw, seed=seed)
+        # Read here, so that the raw log's newest files are listed.
+        apply_loads(batch, batch_id, store, read_table(spark, data_dir, "raw_hourly"),
+                    read_table(spark, data_dir, "staged_hourly"), lookback_days)
 
     stream = read_stream(spark, data_dir, "raw_hourly")
     run_available(stream.writeStream.foreachBatch(write), store.path("_checkpoints/staging"))

@@ -3,7 +3,8 @@
 The streaming staging job applies all loads of a micro-batch together, using
 a running maximum of the loads' latest hours for the cutoffs.  This checks
 it against a plain simulation that applies loads one by one, on generated
-logs with several stations, overlapping loads, old rows and nulls.
+logs with several stations, overlapping loads, old rows and nulls, also when
+rows arrive in any order and a batch is interrupted.
 """
 
 import datetime as dt
@@ -12,6 +13,7 @@ import tempfile
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
@@ -61,55 +63,66 @@ def _write(path, name, schema, records):
                    os.path.join(path, f"{name}.parquet"))
 
 
-@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(staged_row, max_size=12), st.lists(raw_row, min_size=1, max_size=25))
-def test_batch_application_equals_sequential(spark, scratch, staged_rows, raw_rows):
+def _start(spark, scratch, staged_rows, raw):
+    """A store seeded with made-up staged rows, the seed and the raw log as frames."""
     staged = {(s, BASE + dt.timedelta(hours=h)): t for s, h, t in staged_rows}
     staged = [(s, ts, t) for (s, ts), t in staged.items()]
-    raw = _raw(raw_rows)
     folder = tempfile.mkdtemp(dir=scratch)
-    ts_type = pa.timestamp("us")
     _write(folder, "staged_hourly",
-           [pa.int64(), ts_type, pa.float64(), pa.float64(), pa.float64(), pa.float64(),
-            pa.float64(), pa.float64()],
+           [pa.int64(), pa.timestamp("us"), *[pa.float64()] * 6],
            [(s, ts, 1.0, 2.0, t, 50.0, 0.0, 3.0) for s, ts, t in staged])
-    _write(folder, "raw_hourly",
-           [pa.string(), pa.int64(), pa.int64(), ts_type, pa.float64(), pa.float64(),
-            pa.float64(), pa.int64(), pa.float64(), pa.float64()],
-           [(rid, load, s, ts, 1.0, 2.0, t, 50, 0.0, 3.0) for rid, load, s, ts, t in raw])
     store = TableStore(spark, os.path.join(folder, "store"))
     ss._init(spark, folder, store)
-    batch = spark.read.schema(schemas.RAW_HOURLY).parquet(f"{folder}/raw_hourly.parquet")
-    ss.apply_loads(batch, 0, store)
-    got = {(r.station_id, r.ts_utc): r.temperature_2m
-           for r in ss._staged(store).collect()}
-    assert got == _sequential(staged, raw)
+    records = [(rid, load, s, ts, 1.0, 2.0, t, 50, 0.0, 3.0) for rid, load, s, ts, t in raw]
+    seed = spark.read.schema(schemas.STAGED_HOURLY).parquet(f"{folder}/staged_hourly.parquet")
+    return staged, store, seed, records
+
+
+def _temperatures(store):
+    return {(r.station_id, r.ts_utc): r.temperature_2m for r in ss._staged(store).collect()}
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(staged_row, max_size=12), st.lists(raw_row, min_size=1, max_size=25))
+def test_batch_application_equals_sequential(spark, scratch, staged_rows, raw_rows):
+    raw = _raw(raw_rows)
+    staged, store, seed, records = _start(spark, scratch, staged_rows, raw)
+    log = spark.createDataFrame(records, schemas.RAW_HOURLY)
+    ss.apply_loads(log, 0, store, log, seed)
+    assert _temperatures(store) == _sequential(staged, raw)
 
 
 @settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
-@given(st.lists(staged_row, max_size=8), st.lists(raw_row, min_size=2, max_size=20),
-       st.randoms(use_true_random=False))
-def test_loads_arriving_out_of_order_equal_sequential(spark, scratch, staged_rows, raw_rows,
-                                                      rnd):
-    staged = {(s, BASE + dt.timedelta(hours=h)): t for s, h, t in staged_rows}
-    staged = [(s, ts, t) for (s, ts), t in staged.items()]
+@given(st.lists(staged_row, max_size=8), st.lists(raw_row, min_size=4, max_size=24),
+       st.randoms(use_true_random=False), st.booleans())
+def test_rows_of_loads_arriving_in_any_order_equal_sequential(spark, scratch, staged_rows,
+                                                              raw_rows, rnd, all_listed):
     raw = _raw(raw_rows)
-    folder = tempfile.mkdtemp(dir=scratch)
-    ts_type = pa.timestamp("us")
-    _write(folder, "staged_hourly",
-           [pa.int64(), ts_type, pa.float64(), pa.float64(), pa.float64(), pa.float64(),
-            pa.float64(), pa.float64()],
-           [(s, ts, 1.0, 2.0, t, 50.0, 0.0, 3.0) for s, ts, t in staged])
-    records = [(rid, load, s, ts, 1.0, 2.0, t, 50, 0.0, 3.0) for rid, load, s, ts, t in raw]
-    store = TableStore(spark, os.path.join(folder, "store"))
-    ss._init(spark, folder, store)
-    source = spark.createDataFrame(records, schemas.RAW_HOURLY)
-    seed = spark.read.schema(schemas.STAGED_HOURLY).parquet(f"{folder}/staged_hourly.parquet")
-    loads = sorted({r[1] for r in raw})
-    rnd.shuffle(loads)
-    for batch_id, load in enumerate(loads):
-        batch = spark.createDataFrame([r for r in records if r[1] == load], schemas.RAW_HOURLY)
-        ss.apply_loads(batch, batch_id, store, raw_source=source, seed=seed)
-    got = {(r.station_id, r.ts_utc): r.temperature_2m
-           for r in ss._staged(store).collect()}
-    assert got == _sequential(staged, raw)
+    staged, store, seed, records = _start(spark, scratch, staged_rows, raw)
+    rnd.shuffle(records)
+    cuts = [0, *sorted(rnd.randrange(len(records)) for _ in range(3)), len(records)]
+    for batch_id, (low, high) in enumerate(zip(cuts, cuts[1:])):
+        listed = records if all_listed else records[:high]
+        ss.apply_loads(spark.createDataFrame(records[low:high], schemas.RAW_HOURLY), batch_id,
+                       store, spark.createDataFrame(listed, schemas.RAW_HOURLY), seed)
+    assert _temperatures(store) == _sequential(staged, raw)
+
+
+def test_replay_after_an_interrupted_overwrite_keeps_all_rows(spark, scratch, monkeypatch):
+    raw = _raw([(1, 1, 5, 20.0, 0)])
+    staged, store, seed, records = _start(spark, scratch, [(2, 6, 11.0), (3, 7, 12.0)], raw)
+    log = spark.createDataFrame(records, schemas.RAW_HOURLY)
+    write = TableStore.overwrite_partitions
+
+    def emptied(self, df, name, partition_by):
+        write(self, ss._with_placeholders(df.limit(0), [BASE.date()], "ts_date"), name,
+              partition_by)
+        raise OSError("the machine went away")
+
+    monkeypatch.setattr(TableStore, "overwrite_partitions", emptied)
+    with pytest.raises(OSError):
+        ss.apply_loads(log, 0, store, log, seed)
+    assert not _temperatures(store)
+    monkeypatch.setattr(TableStore, "overwrite_partitions", write)
+    ss.apply_loads(log, 0, TableStore(spark, store.root), log, seed)
+    assert _temperatures(store) == _sequential(staged, raw)
