@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cumulus.functions.labels import summary_text as summary_expr
 from cumulus.operators import quality, reports
 from cumulus.operators.rollup import daily_rollup
-from cumulus.plans.common import record_checks, utc_now
+from cumulus.plans.common import read_checked, record_checks, utc_now
 from cumulus.schemas import DAILY
 from cumulus.sources.tables import TableStore, read_table
 
@@ -148,7 +148,8 @@ def build_daily_rollup(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     Enforces the daily schema, replaces the table, then runs the seventeen
     daily tests on what was written (results stored beside the table).
     """
-    daily = quality.enforce_contract(staged_daily(spark, data_dir), DAILY)
+    staged = read_checked(spark, data_dir, "staged_hourly")
+    daily = quality.enforce_contract(daily_rollup(staged).select(*DAILY_ORDER), DAILY)
     store = TableStore.for_job(spark, "build_daily_rollup")
     out = store.replace(daily, "daily")
     suite = quality.daily_suite(as_of or utc_now())

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cumulus.operators import quality, staging
-from cumulus.plans.common import record_checks
+from cumulus.plans.common import read_checked, record_checks
 from cumulus.schemas import RAW_HOURLY, STAGED_HOURLY
 from cumulus.sources.tables import TableStore, read_table
 
@@ -142,11 +142,11 @@ def stage_hourly_incremental(spark: SparkSession, data_dir: str,
                              lookback_days: int = 3) -> DataFrame:
     """Incremental staging refresh with a lookback and latest-version-wins merge.
 
-    The staged schema is enforced before the write and the fifteen staging
+    The schema is enforced on the stored inputs and before the write, and the fifteen staging
     tests run on the written table; their results are stored beside it.
     """
-    raw = read_table(spark, data_dir, "raw_hourly")
-    target = read_table(spark, data_dir, "staged_hourly")
+    raw = read_checked(spark, data_dir, "raw_hourly")
+    target = read_checked(spark, data_dir, "staged_hourly")
     store = TableStore.for_job(spark, "stage_hourly_incremental")
     staged = staging.stage_hourly(raw, target, lookback_days=lookback_days,
                                   materialize=lambda df: store.stage(df, "delta"))
@@ -158,7 +158,7 @@ def stage_hourly_incremental(spark: SparkSession, data_dir: str,
 
 def stage_hourly_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging rebuilt from the whole raw log; replaces the staging table."""
-    raw = read_table(spark, data_dir, "raw_hourly")
+    raw = read_checked(spark, data_dir, "raw_hourly")
     staged = quality.enforce_contract(staging.full_refresh(raw).select(*STAGED_ORDER),
                                       STAGED_HOURLY)
     store = TableStore.for_job(spark, "stage_hourly_full_refresh")

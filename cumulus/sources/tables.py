@@ -1,7 +1,6 @@
 """Reading stored tables and writing job tables.
 
-Every input table is read with its declared schema, so a drifted file fails
-at the scan instead of deep inside a job.  Job outputs go to a
+Every input table is read with its declared schema.  Job outputs go to a
 :class:`TableStore`, a folder of Parquet tables in the shared folder.
 """
 

@@ -1,6 +1,11 @@
+import os
+
 import pytest
+from pyspark.sql import functions as F
 
+from cumulus.operators.quality import ContractError
 from cumulus.plans import daily, staging
+from cumulus.sources.tables import read_table
 from tests.oracle import assert_matches, scale_dir
 
 CASES = [
@@ -30,3 +35,21 @@ def test_job_matches_sql(spark, data_root, job, sql, scale):
     data_dir = scale_dir(data_root, scale)
     ordered = "ORDER BY" in sql.split(")")[-1]
     assert_matches(job(spark, data_dir), sql, data_dir, ordered=ordered)
+
+
+DRIFTS = {
+    "renamed": lambda df: df.withColumnRenamed("temperature_2m", "temperature"),
+    "missing": lambda df: df.drop("wind_speed_10m"),
+    "retyped": lambda df: df.withColumn("latitude", F.col("latitude").cast("string")),
+}
+
+
+@pytest.mark.parametrize("drift", DRIFTS)
+def test_drifted_inputs_stop_the_write(spark, sf001, tmp_path, drift):
+    for name in ("raw_hourly", "staged_hourly"):
+        table = DRIFTS[drift](read_table(spark, sf001, name))
+        table.write.parquet(os.path.join(tmp_path, f"{name}.parquet"))
+    for job in (staging.stage_hourly_incremental, staging.stage_hourly_full_refresh,
+                daily.build_daily_rollup):
+        with pytest.raises(ContractError):
+            job(spark, str(tmp_path))
