@@ -191,16 +191,68 @@ def review_replies(replies: DataFrame) -> DataFrame:
             .drop("_obj", "_err", "_kind", "_text", "_arr"))
 
 
-def reply_elements(reviewed: DataFrame) -> DataFrame:
-    """One row per element of each accepted reply's array."""
+def reply_elements(reviewed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
+    """One row per element of each accepted reply's array, with the reply's ``carry`` columns."""
     accepted = reviewed.filter(F.col("reason").isNull())
-    exploded = accepted.select("request_id", "station_id",
+    exploded = accepted.select("request_id", "station_id", *carry,
                                F.posexplode(rf.array_elements("array_json")).alias("pos", "_el"))
     el = F.col("_el")
     return exploded.select("request_id", "station_id", F.col("pos").cast("int").alias("pos"),
                            rf.member_text(el, "day_utc").alias("day_utc"),
                            rf.member_text(el, "label").alias("label"),
-                           rf.member_text(el, "summary").alias("summary"))
+                           rf.member_text(el, "summary").alias("summary"), *carry)
+
+
+def labelled_days(reviewed: DataFrame, allowed: Sequence[str] = tuple(MODEL_LABELS)) -> DataFrame:
+    """The requested days that each accepted reply gave an allowed label, one row each.
+
+    ``label`` and ``summary`` come from the first element for the day; ``labels``
+    lists the different labels that the reply gave it.
+    """
+    elements = reply_elements(reviewed, carry=("requested_at", "input_days"))
+    valid = elements.filter(F.col("label").isin(*allowed)
+                            & F.array_contains("input_days", F.col("day_utc")))
+    return valid.groupBy("station_id", "day_utc", "request_id", "requested_at").agg(
+        F.min_by(F.struct("label", "summary"), "pos").alias("first"),
+        F.sort_array(F.collect_set("label")).alias("labels")).select(
+        "station_id", "day_utc", "request_id", "requested_at", "first.*", "labels")
+
+
+def label_history(days: DataFrame) -> DataFrame:
+    """The newest label of every station-day, from rows of :func:`labelled_days`."""
+    newest = F.max_by(F.struct("request_id", "label", "summary"),
+                      F.struct("requested_at", "request_id"))
+    given = F.size(F.array_distinct(F.flatten(F.collect_set("labels"))))
+    return days.groupBy("station_id", "day_utc").agg(
+        newest.alias("newest"), F.count_distinct("request_id").alias("requests"),
+        given.cast("bigint").alias("distinct_labels")).select(
+        "station_id", "day_utc", "newest.*", "requests", "distinct_labels")
+
+
+def token_use(reviewed: DataFrame) -> DataFrame:
+    """Tokens that requests used per model and UTC date, and those of rejected replies.
+
+    A count that is absent or no whole number of at least zero is unknown and adds
+    nothing.
+    """
+    body = rf.json_document("response")
+
+    def tokens(name: str) -> Column:
+        count = F.try_variant_get(body, f"$.usage.{name}", "variant")
+        number = F.when(F.schema_of_variant(count) == "BIGINT",
+                        F.try_variant_get(count, "$", "bigint"))
+        return F.when(number >= 0, number).alias(name)
+
+    counts = reviewed.select("model", F.to_date("requested_at").alias("day"),
+                             F.col("reason").isNull().alias("ok"), tokens("prompt_tokens"),
+                             tokens("completion_tokens"))
+    both = [F.coalesce(c, F.lit(0)) for c in ("prompt_tokens", "completion_tokens")]
+    unknown = F.col("prompt_tokens").isNull() | F.col("completion_tokens").isNull()
+    return counts.groupBy("model", "day").agg(
+        F.count("*").alias("requests"), F.count_if("ok").alias("accepted"),
+        F.sum(both[0]).alias("prompt_tokens"), F.sum(both[1]).alias("completion_tokens"),
+        F.sum(F.when(F.col("ok"), 0).otherwise(both[0] + both[1])).alias("rejected_tokens"),
+        F.count_if(unknown).alias("unknown_usage"))
 
 
 def element_day_keys(elements: DataFrame) -> DataFrame:

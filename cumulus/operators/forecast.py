@@ -266,3 +266,23 @@ def error_by_lead(frame: DataFrame, keys: Sequence[str] = KEYS, steps: int = 7,
     return errors.groupBy(*keys, "lead").agg(
         F.count("*").cast("bigint").alias("origins"), F.avg("err").alias("mae"),
         F.max("err").alias("max_error"))
+
+
+def benchmark(frame: DataFrame, service: DataFrame, keys: Sequence[str] = KEYS,
+              first_origin: int = 5, alpha: float = 1.0, test_size: float = 0.2) -> DataFrame:
+    """Mean absolute next-day errors of three forecasts over the same days.
+
+    ``service`` holds the days to score, with another forecast of their mean in
+    the column ``service``; days without one are left out.  The trend is that of
+    :func:`rolling_origin_backtest`, the recent average that of three days.
+    """
+    before = Window.partitionBy(*keys).orderBy("pos").rowsBetween(-3, -1)
+    days = frame.filter("usable").select(
+        *keys, "day_utc", F.col("pos").alias("k"), F.col("avg_temp_2m").alias("actual"),
+        F.avg("avg_temp_2m").over(before).alias("recent"))
+    scored = (days.join(_origin_fits(frame, keys, first_origin, alpha, test_size), [*keys, "k"])
+              .join(service.filter(F.col("service").isNotNull()), [*keys, "day_utc"])
+              .withColumn("trend", F.col("coef") * F.col("k") + F.col("intercept")))
+    return scored.groupBy(*keys).agg(F.count("*").alias("days"), *(
+        F.avg(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_mae")
+        for name in ("trend", "recent", "service")))

@@ -6,6 +6,8 @@ rollup; the daily tests take ``as_of`` instead of reading the clock.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from cumulus.functions.labels import summary_text as summary_expr
 from cumulus.operators import quality, reports
 from cumulus.operators.rollup import daily_rollup
 from cumulus.plans.common import read_checked, record_checks, utc_now
-from cumulus.schemas import DAILY
+from cumulus.schemas import DAILY, READABLE_BEFORE_FIRST_LOAD
 from cumulus.sources.tables import TableStore, read_table
 
 # The time the daily recency tests in these jobs measure from.
@@ -157,6 +159,27 @@ def build_daily_rollup(spark: SparkSession, data_dir: str, as_of=None) -> DataFr
     return out
 
 
+def ensure_tables(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Create the tables that reports read where they are missing, and describe them.
+
+    A new store starts with the daily table alone.  One row per table and column.
+    """
+    if store is None:
+        store = TableStore.for_job(spark, "ensure_tables")
+        store.replace(staged_daily(spark, data_dir), "daily")
+    created = store.ensure_tables(READABLE_BEFORE_FIRST_LOAD)
+    parts = []
+    for name in READABLE_BEFORE_FIRST_LOAD:
+        table = store.read(name)
+        columns = F.array(*(F.struct(F.lit(f.name).alias("column_name"),
+                                     F.lit(quality.type_name(f.dataType)).alias("column_type"))
+                            for f in table.schema.fields))
+        parts.append(table.agg(F.count("*").alias("row_count")).select(
+            F.lit(name).alias("table_name"), F.inline(columns), "row_count",
+            F.lit(name in created).alias("created")))
+    return reduce(DataFrame.unionByName, parts)
+
+
 def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station-day with its rule label."""
     daily = staged_daily(spark, data_dir)

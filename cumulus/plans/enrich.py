@@ -132,6 +132,39 @@ FROM e"""
 
 PARSE_COMPLETIONS_SQL = _ELEMENTS_SQL
 
+LABEL_HISTORY_SQL = f"""
+WITH valid AS (
+    SELECT e.*, r.requested_at FROM ({_ELEMENTS_SQL}) e JOIN replies r USING (request_id)
+    WHERE list_contains(r.input_days, e.day_utc)
+      AND e.label IN ('clear', 'cloudy', 'rainy', 'windy')),
+counts AS (
+    SELECT station_id, day_utc, count(DISTINCT request_id) AS requests,
+           count(DISTINCT label) AS distinct_labels
+    FROM valid GROUP BY ALL)
+SELECT station_id, day_utc, request_id, label, summary, requests, distinct_labels
+FROM valid JOIN counts USING (station_id, day_utc)
+QUALIFY row_number() OVER (PARTITION BY station_id, day_utc
+                           ORDER BY requested_at DESC, request_id DESC, pos) = 1"""
+
+
+def _tokens(name: str) -> str:
+    return (f"CASE WHEN json_valid(response) AND json_type(response, '$.usage.{name}') = 'UBIGINT' "
+            f"THEN CAST(json_extract(response, '$.usage.{name}') AS BIGINT) END")
+
+
+LABELLING_TOKEN_USE_SQL = f"""
+WITH t AS (
+    SELECT model, CAST(requested_at AS DATE) AS day, reason,
+           {_tokens("prompt_tokens")} AS prompt, {_tokens("completion_tokens")} AS completion
+    FROM ({_REVIEW_SQL}))
+SELECT model, day, count(*) AS requests, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+       sum(coalesce(prompt, 0))::BIGINT AS prompt_tokens,
+       sum(coalesce(completion, 0))::BIGINT AS completion_tokens,
+       coalesce(sum(coalesce(prompt, 0) + coalesce(completion, 0))
+                FILTER (WHERE reason IS NOT NULL), 0)::BIGINT AS rejected_tokens,
+       count(*) FILTER (WHERE prompt IS NULL OR completion IS NULL) AS unknown_usage
+FROM t GROUP BY model, day"""
+
 DAY_KEY_SQL = rf"""
 WITH e AS (SELECT request_id, pos, day_utc AS day_text FROM ({_ELEMENTS_SQL})),
 m AS (
@@ -311,6 +344,26 @@ def label_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.label_gate(enriched, reviewed)
 
 
+def label_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The newest valid model label of every station-day over all stored replies.
+
+    Given the ``store`` of an earlier run, only replies that its history lacks are
+    read and added.
+    """
+    store = store or TableStore.for_job(spark, "label_history")
+    replies = read_table(spark, data_dir, "replies")
+    if store.exists("labelled_days"):
+        known = store.read("labelled_days").select("request_id").distinct()
+        replies = replies.join(known, "request_id", "left_anti")
+    store.append(en.labelled_days(en.review_replies(replies)), "labelled_days")
+    return en.label_history(store.read("labelled_days"))
+
+
+def labelling_token_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokens used by labelling requests per model and day, and how many were wasted."""
+    return en.token_use(en.review_replies(read_table(spark, data_dir, "replies")))
+
+
 def label_rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often model labels agree with the rule labels, per station."""
     store = TableStore.for_job(spark, "label_rule_vs_model")

@@ -1,5 +1,7 @@
 """The daily training job and its parts, per station.
 
+Jobs that write take a ``store``; runs that share one add to its run history.
+
 Everything starts from the daily rollup of the staged table and one
 windowed pass over it (:func:`cumulus.operators.forecast.series_frame`).
 """
@@ -20,7 +22,8 @@ from cumulus.sources.tables import TableStore
 MODEL_ORDER = [f.name for f in MODEL.fields]
 FORECAST_ORDER = [f.name for f in FORECAST.fields]
 
-_BASE_SQL = f"""
+# Every step from staged hours to gated models, for queries to build on.
+MODELS_SQL = f"""
 daily AS ({DAILY_ROLLUP_SQL}),
 s AS (
     SELECT station_id, day_utc, avg_temp_2m,
@@ -85,26 +88,26 @@ FROM models m JOIN ext e USING (station_id), range(1, 8) r(i)
 WHERE e.available_days >= 1"""
 
 
-DAILY_SERIES_SQL = f"WITH {_BASE_SQL} SELECT station_id, day_utc, pos, avg_temp_2m FROM s"
-SERIES_EXTENT_SQL = f"WITH {_BASE_SQL} SELECT station_id, available_days, last_day FROM ext"
-MAKE_SUPERVISED_SQL = f"WITH {_BASE_SQL} SELECT station_id, x, y FROM p"
-CHRONOLOGICAL_SPLIT_SQL = f"WITH {_BASE_SQL} SELECT station_id, x, y, is_test FROM p"
-RECENT_BASELINE_SQL = f"""WITH {_BASE_SQL}
+DAILY_SERIES_SQL = f"WITH {MODELS_SQL} SELECT station_id, day_utc, pos, avg_temp_2m FROM s"
+SERIES_EXTENT_SQL = f"WITH {MODELS_SQL} SELECT station_id, available_days, last_day FROM ext"
+MAKE_SUPERVISED_SQL = f"WITH {MODELS_SQL} SELECT station_id, x, y FROM p"
+CHRONOLOGICAL_SPLIT_SQL = f"WITH {MODELS_SQL} SELECT station_id, x, y, is_test FROM p"
+RECENT_BASELINE_SQL = f"""WITH {MODELS_SQL}
 SELECT station_id, available_days, baseline_temp FROM base"""
-FIT_RIDGE_SQL = f"WITH {_BASE_SQL} SELECT station_id, coef, intercept, trained_points FROM fit"
-HOLDOUT_MAE_SQL = f"WITH {_BASE_SQL} SELECT station_id, mae, test_points FROM mae"
-TRAIN_FORECAST_MODELS_SQL = f"WITH {_BASE_SQL} SELECT * FROM models"
-MAE_GATE_SQL = f"WITH {_BASE_SQL} SELECT * FROM gate"
-FORECAST_NEXT_7D_SQL = f"WITH {_BASE_SQL} {_forecast_sql(1)}"
-FORECAST_ALIGNED_SQL = f"WITH {_BASE_SQL} {_forecast_sql(2)}"
-FORECAST_REPORT_SQL = f"""WITH {_BASE_SQL}, f AS ({_forecast_sql(1)})
+FIT_RIDGE_SQL = f"WITH {MODELS_SQL} SELECT station_id, coef, intercept, trained_points FROM fit"
+HOLDOUT_MAE_SQL = f"WITH {MODELS_SQL} SELECT station_id, mae, test_points FROM mae"
+TRAIN_FORECAST_MODELS_SQL = f"WITH {MODELS_SQL} SELECT * FROM models"
+MAE_GATE_SQL = f"WITH {MODELS_SQL} SELECT * FROM gate"
+FORECAST_NEXT_7D_SQL = f"WITH {MODELS_SQL} {_forecast_sql(1)}"
+FORECAST_ALIGNED_SQL = f"WITH {MODELS_SQL} {_forecast_sql(2)}"
+FORECAST_REPORT_SQL = f"""WITH {MODELS_SQL}, f AS ({_forecast_sql(1)})
 SELECT station_id, forecast_day_utc, pred_avg_temp_2m FROM f
 ORDER BY station_id, forecast_day_utc"""
-TRAIN_AND_FORECAST_GATED_SQL = f"""WITH {_BASE_SQL}, f AS ({_forecast_sql(1)})
+TRAIN_AND_FORECAST_GATED_SQL = f"""WITH {MODELS_SQL}, f AS ({_forecast_sql(1)})
 SELECT f.*, g.status AS gate_status FROM f JOIN gate g USING (station_id) WHERE g.passed"""
 
 # Brute force: refit at every origin on the first k usable values.
-ROLLING_ORIGIN_BACKTEST_SQL = f"""WITH {_BASE_SQL},
+ROLLING_ORIGIN_BACKTEST_SQL = f"""WITH {MODELS_SQL},
 o AS (
     SELECT station_id, pos AS k, avg_temp_2m AS actual,
            (pos - 1) - ceil(0.2::DOUBLE * (pos - 1)) AS t
@@ -120,7 +123,7 @@ SELECT station_id, count(*) AS origins, avg(e) AS mae, arg_max(e, k) AS last_err
 FROM err GROUP BY station_id"""
 
 # Brute force: refit at every origin, forecast seven positions, score by lead.
-FORECAST_ERROR_BY_LEAD_SQL = f"""WITH {_BASE_SQL},
+FORECAST_ERROR_BY_LEAD_SQL = f"""WITH {MODELS_SQL},
 o AS (
     SELECT station_id, pos AS k, (pos - 1) - ceil(0.2::DOUBLE * (pos - 1)) AS t
     FROM s WHERE pos >= 5),
@@ -203,13 +206,14 @@ def _models(spark: SparkSession, data_dir: str, store: TableStore | None = None)
     return fc.train_models(_frame(spark, data_dir, store))
 
 
-def train_forecast_models(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_forecast_models(spark: SparkSession, data_dir: str,
+                          store: TableStore | None = None) -> DataFrame:
     """One next-day trend model per station, with the recent-average fallback.
 
     Writes the model table, appends one run-history entry per station and
     runs the MAE gate on the stored models (results stored beside them).
     """
-    store = TableStore.for_job(spark, "train_forecast_models")
+    store = store or TableStore.for_job(spark, "train_forecast_models")
     models = store.replace(_models(spark, data_dir, store), "models")
     run_log.log_runs(store, run_log.model_run_rows(models, run_log.new_run_id()))
     gate = fc.mae_gate(models).withColumn("check_name", F.lit("mae_gate"))
@@ -228,14 +232,15 @@ def _forecast(spark: SparkSession, data_dir: str, aligned: bool) -> DataFrame:
     return fc.forecast(models, fc.series_extent(frame), aligned=aligned)
 
 
-def forecast_next_7d(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_next_7d(spark: SparkSession, data_dir: str,
+                     store: TableStore | None = None) -> DataFrame:
     """Seven daily means after each station's last usable day.
 
     Replaces the forecast table and records its row count per station in
     the run history.
     """
     out = _forecast(spark, data_dir, aligned=False)
-    store = TableStore.for_job(spark, "forecast_next_7d")
+    store = store or TableStore.for_job(spark, "forecast_next_7d")
     stored = store.replace(out, "forecast")
     run_log.log_runs(store, run_log.forecast_run_rows(stored, run_log.new_run_id()))
     return stored.select(*FORECAST_ORDER)
@@ -251,24 +256,26 @@ def forecast_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.forecast_report(_forecast(spark, data_dir, aligned=False))
 
 
-def log_model_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_model_runs(spark: SparkSession, data_dir: str,
+                   store: TableStore | None = None) -> DataFrame:
     """Each station's training parameters and metrics as run-history rows,
     appended to the run-history table and returned from it."""
-    store = TableStore.for_job(spark, "log_model_runs")
+    store = store or TableStore.for_job(spark, "log_model_runs")
     rows = run_log.model_run_rows(_models(spark, data_dir, store), run_log.new_run_id())
     if not run_log.log_runs(store, rows):
         return rows
     return store.read("run_history").select(*run_log.RUN_LOG_COLUMNS)
 
 
-def train_and_forecast_gated(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_forecast_gated(spark: SparkSession, data_dir: str,
+                             store: TableStore | None = None) -> DataFrame:
     """The daily training job: train, gate on MAE, forecast passing stations.
 
     Writes the model table and run history, then replaces the forecast
     table with the rows of stations whose gate passed; a failing station
     gets no forecast from this run.
     """
-    store = TableStore.for_job(spark, "train_and_forecast_gated")
+    store = store or TableStore.for_job(spark, "train_and_forecast_gated")
     frame = _frame(spark, data_dir, store)
     models = store.replace(fc.train_models(frame), "models")
     run_id = run_log.new_run_id()

@@ -2,17 +2,25 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.operators import quality, staging
+from cumulus.operators import quality
 from cumulus.operators.rollup import daily_rollup
-from cumulus.plans.staging import incremental_refresh_sql
-from cumulus.plans.common import record_checks, utc_now
-from cumulus.schemas import DAILY, STAGED_HOURLY
+from cumulus.plans.common import read_checked, record_checks, utc_now
+from cumulus.plans.staging import incremental_refresh_sql, refresh_staging
+from cumulus.schemas import DAILY, ddl
 from cumulus.sources import payloads as pl
+from cumulus.sources.dated import daily_table, staged_table
 from cumulus.sources.raw_log import RAW_COLUMNS, RawLog
 from cumulus.sources.tables import TableStore, read_table
+from cumulus.streaming.common import read_stream, run_available
+
+REFRESH_RUNS = ddl("run_day DATE, finished_at TIMESTAMP_NTZ, new_fetches BIGINT, "
+                   "appended_rows BIGINT, changed_hours BIGINT, staged_rows BIGINT, "
+                   "daily_rows BIGINT")
 
 PARSE_COLUMNS = ["fetch_id", "station_id", "usable", "reason", "n_times", "n_temperature",
                  "n_humidity", "n_precipitation", "n_wind"]
@@ -184,7 +192,11 @@ def ingest_payloads(payloads: DataFrame, log: RawLog, store: TableStore,
 
 def _ingest_parsed(parsed: DataFrame, log: RawLog, store: TableStore,
                    blocking_gate: bool) -> DataFrame:
-    store.replace(pl.quarantine_reasons(parsed), "quarantined_fetches")
+    unusable = pl.quarantine_reasons(parsed)
+    if store.exists("quarantined_fetches"):
+        unusable = unusable.join(store.read("quarantined_fetches").select("fetch_id"), "fetch_id",
+                                 "left_anti")
+    store.append(unusable, "quarantined_fetches")
     fresh = parsed.filter("usable")
     seen = log.ingested_fetches()
     if seen is not None:
@@ -205,9 +217,13 @@ def _ingest_parsed(parsed: DataFrame, log: RawLog, store: TableStore,
     return appended.select(*INGEST_COLUMNS)
 
 
-def hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fetched payloads appended to the raw log as new loads."""
-    store = TableStore.for_job(spark, "hourly_ingest")
+def hourly_ingest(spark: SparkSession, data_dir: str,
+                  store: TableStore | None = None) -> DataFrame:
+    """Fetched payloads appended to the raw log as new loads.
+
+    Given the ``store`` of an earlier run, fetches that it appended are skipped.
+    """
+    store = store or TableStore.for_job(spark, "hourly_ingest")
     log = RawLog(read_table(spark, data_dir, "raw_hourly"), store)
     return ingest_payloads(read_table(spark, data_dir, "payloads"), log, store)
 
@@ -235,40 +251,118 @@ def append_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return old.unionByName(new).select(*RAW_COLUMNS, "new_row")
 
 
-def refresh_staging(raw: DataFrame, target: DataFrame, store: TableStore,
-                    lookback_days: int = 3) -> DataFrame:
-    """Incremental staging refresh, written and tested."""
-    staged = staging.stage_hourly(raw, target, lookback_days=lookback_days,
-                                  materialize=lambda df: store.stage(df, "delta"))
-    staged = quality.enforce_contract(staged.select(*[f.name for f in STAGED_HOURLY.fields]),
-                                      STAGED_HOURLY)
-    out = store.replace(staged, "staged_hourly")
-    record_checks(store, "staging_checks", quality.run_checks(out, quality.staging_suite()))
-    return out
+def fill_tables(spark: SparkSession, data_dir: str, store: TableStore) -> None:
+    """Start a new store's staging and daily tables from the given staging table."""
+    staged, daily = staged_table(store), daily_table(store)
+    if not staged.is_filled():
+        staged.fill(read_checked(spark, data_dir, "staged_hourly"))
+    if not daily.is_filled():
+        daily.fill(daily_rollup(staged.read()))
+
 
+def refresh_days(changed: DataFrame, store: TableStore, run: str, as_of=None) -> DataFrame:
+    """Roll up the station-days of ``changed`` hours again, and test the daily table.
 
-def rebuild_daily(staged: DataFrame, store: TableStore, as_of=None) -> DataFrame:
-    """Daily rollup of the staging table, written and tested."""
-    daily = quality.enforce_contract(daily_rollup(staged).select(*[f.name for f in DAILY.fields]),
-                                     DAILY)
-    out = store.replace(daily, "daily")
+    Returns the new rows of those days.
+    """
+    staged, table = staged_table(store), daily_table(store)
+    days = changed.select("station_id", F.to_date("ts_utc").alias("_day")).distinct()
+    hours = staged.read(staged.dates_of(changed)).withColumn("_day", F.to_date("ts_utc"))
+    rolled = daily_rollup(hours.join(days, ["station_id", "_day"], "left_semi"))
+    rolled = store.stage(quality.enforce_contract(rolled.select(*DAILY.names), DAILY),
+                         "refreshed_days")
+    table.upsert(rolled, run)
     record_checks(store, "daily_checks",
-                  quality.run_checks(out, quality.daily_suite(as_of or utc_now())))
-    return out
+                  quality.run_checks(table.read(), quality.daily_suite(as_of or utc_now())))
+    return rolled
+
+
+def refresh(payloads: DataFrame, log: RawLog, store: TableStore, blocking_gate: bool = False,
+            lookback_days: int = 3) -> dict[str, int]:
+    """One run over stored tables: ingest, gate raw, merge staging, refresh days.
+
+    Continues from what the run before left, and rewrites only the dates that
+    change.  Returns what changed: ``new_fetches``, ``appended_rows`` and
+    ``changed_hours``.
+    """
+    appended = ingest_payloads(payloads, log, store, blocking_gate)
+    counts = {"new_fetches": store.read("_scratch/load_ids").count(),
+              "appended_rows": appended.count()}
+    run = str(log.max_load_id())
+    changed = refresh_staging(log.read(), store, run, lookback_days)
+    counts["changed_hours"] = changed.count()
+    refresh_days(changed, store, run)
+    store.drop_staged(f"changes-{run}")
+    return counts
 
 
-def hourly_refresh_end_to_end(spark: SparkSession, data_dir: str,
-                              blocking_gate: bool = False) -> DataFrame:
-    """The hourly job: ingest, gate raw, refresh staging, rebuild the daily table.
+def hourly_refresh_end_to_end(spark: SparkSession, data_dir: str, blocking_gate: bool = False,
+                              store: TableStore | None = None) -> DataFrame:
+    """The hourly job: ingest, gate raw, refresh staging, refresh the daily table.
 
     The raw basic suite runs on the newly appended loads and its results are
     stored.  With ``blocking_gate`` a failed suite stops the job before
     staging; by default failures are reported and the run continues, since
-    null measures from short arrays are expected in fresh loads.
+    null measures from short arrays are expected in fresh loads.  Given the
+    ``store`` of an earlier run, the job continues from that run's tables.
     """
-    store = TableStore.for_job(spark, "hourly_refresh")
-    log = RawLog(read_table(spark, data_dir, "raw_hourly"), store)
-    ingest_payloads(read_table(spark, data_dir, "payloads"), log, store, blocking_gate)
-    target = read_table(spark, data_dir, "staged_hourly")
-    staged = refresh_staging(log.read(), target, store)
-    return rebuild_daily(staged, store)
+    store = store or TableStore.for_job(spark, "hourly_refresh")
+    log = RawLog(read_checked(spark, data_dir, "raw_hourly"), store)
+    fill_tables(spark, data_dir, store)
+    refresh(read_checked(spark, data_dir, "payloads"), log, store, blocking_gate)
+    return daily_table(store).read()
+
+
+def refresh_and_log(payloads: DataFrame, day: dt.date, log: RawLog, store: TableStore) -> None:
+    """One refresh, with what it changed appended to the stored run log.
+
+    A run that brings nothing new leaves no entry.
+    """
+    counts = refresh(payloads, log, store)
+    if store.exists("refresh_runs") and not counts["appended_rows"] + counts["changed_hours"]:
+        known = store.read("refresh_runs", REFRESH_RUNS).filter(F.col("run_day") == day)
+        if not known.isEmpty():
+            return
+    row = {"run_day": day, "finished_at": utc_now(), **counts,
+           "staged_rows": staged_table(store).read().count(),
+           "daily_rows": daily_table(store).read().count()}
+    store.append(payloads.sparkSession.createDataFrame(
+        [tuple(row[name] for name in REFRESH_RUNS.names)], REFRESH_RUNS), "refresh_runs")
+
+
+def scheduled_refresh_runs(spark: SparkSession, data_dir: str,
+                           store: TableStore | None = None) -> DataFrame:
+    """The refresh job run once for each date that payloads arrived on, in order.
+
+    Every run continues from the tables of the one before.  One row per date
+    sums up what its runs changed and gives the tables' sizes after the last.
+    """
+    store = store or TableStore.for_job(spark, "scheduled_refresh")
+    log = RawLog(read_checked(spark, data_dir, "raw_hourly"), store)
+    fill_tables(spark, data_dir, store)
+    payloads = read_checked(spark, data_dir, "payloads").withColumn("_day", F.to_date("received_at"))
+    for (day,) in payloads.select("_day").distinct().orderBy("_day").collect():
+        refresh_and_log(payloads.filter(F.col("_day") == day), day, log, store)
+    if not store.exists("refresh_runs"):
+        store.append(spark.createDataFrame([], REFRESH_RUNS), "refresh_runs")
+    sizes = F.max_by(F.struct("staged_rows", "daily_rows"), "finished_at")
+    return store.read("refresh_runs", REFRESH_RUNS).groupBy("run_day").agg(
+        *(F.sum(c).alias(c) for c in ("new_fetches", "appended_rows", "changed_hours")),
+        sizes.alias("sizes")).select("run_day", "new_fetches", "appended_rows", "changed_hours",
+                                     "sizes.*")
+
+
+def keep_refreshing(spark: SparkSession, data_dir: str, store: TableStore,
+                    continuous: bool = True, interval: str = "1 hour"):
+    """Refresh the stored tables with newly arrived payload files every ``interval``.
+
+    Returns the running query; stop it or wait for it as the caller likes.
+    """
+    fill_tables(spark, data_dir, store)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        log = RawLog(read_table(spark, data_dir, "raw_hourly"), store)
+        refresh_and_log(batch, utc_now().date(), log, store)
+
+    return run_available(read_stream(spark, data_dir, "payloads").writeStream.foreachBatch(run),
+                         store.path("_checkpoints/refresh"), continuous, interval)

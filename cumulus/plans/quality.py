@@ -111,6 +111,11 @@ STAGING_TEST_SUITE_SQL = "\nUNION ALL\n".join(
        f"count(*) FILTER (WHERE {c} NOT BETWEEN {lo} AND {hi}) = 0, 'ERROR' FROM staged_hourly"
        for c, lo, hi in _STAGING_RANGES])
 
+SOURCE_TEST_SUITE_SQL = "\nUNION ALL\n".join(
+    f"SELECT 'not_null:{c}' AS check_name, count(*) FILTER (WHERE {c} IS NULL) AS failed_count, "
+    f"count(*) FILTER (WHERE {c} IS NULL) = 0 AS passed, 'ERROR' AS severity FROM raw_hourly"
+    for c in ("ts_utc", "temperature_2m", "precipitation"))
+
 PER_LOAD_QUALITY_SQL = """
 SELECT load_id, count(*) AS rows, count(DISTINCT station_id) AS stations,
        min(ts_utc) AS first_hour, max(ts_utc) AS last_hour,
@@ -231,6 +236,12 @@ def raw_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw_suites(read_table(spark, data_dir, "raw_hourly"))
 
 
+def source_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hour, temperature and precipitation are never null in the raw log."""
+    res = quality.run_checks(read_table(spark, data_dir, "raw_hourly"), quality.source_suite())
+    return res.select("check_name", "failed_count", "passed", "severity")
+
+
 def staging_test_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen staging tests."""
     staged = read_table(spark, data_dir, "staged_hourly")

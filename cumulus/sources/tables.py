@@ -6,6 +6,8 @@ Every input table is read with its declared schema.  Job outputs go to a
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -46,7 +48,7 @@ def _rebalanced(df: DataFrame, partition_by: list[str]) -> DataFrame:
 
 
 class TableStore:
-    """A folder of Parquet tables owned by one job run.
+    """A folder of Parquet tables that one job, or every run of it, works on.
 
     ``replace`` overwrites a whole table, ``append`` adds files, and
     ``overwrite_partitions`` rewrites only the partitions present in its
@@ -144,6 +146,12 @@ class TableStore:
         """The stored copy that :meth:`stage` wrote under ``name``."""
         return self.read(f"_scratch/{name}", schema)
 
+    def once(self, name: str, make: Callable[[], DataFrame]) -> DataFrame:
+        """The scratch table ``name``, made only if no earlier attempt finished it."""
+        if self.is_staged(name):
+            return self.read(f"_scratch/{name}")
+        return self.stage(make(), name)
+
     def is_staged(self, name: str) -> bool:
         """Whether a scratch table exists and was written to its end."""
         return self.exists(f"_scratch/{name}/_SUCCESS")
