@@ -7,7 +7,8 @@ identifiers.  Each pair of neighbouring characters adds its log-likelihood
 ratio; runs with a high sum and a high mean are reported as ``random``.
 
 The models are trained on the texts themselves: the values of matched patterns
-are labelled random, the words of a bounded sample of texts ordinary.  Both
+are labelled random, the words of a bounded sample of texts ordinary.  Equal
+values and equal texts count once, so copies do not shape the models.  Both
 start from equal counts, so a corpus without any secret yields a model in which
 random strings are uniform.
 
@@ -82,9 +83,10 @@ def _by_hash(df: DataFrame, column: str, rows: int) -> DataFrame:
 
 
 def _about(df: DataFrame, column: str, rows: int) -> DataFrame:
-    """About ``rows`` rows chosen by hash, so that one task can sort them."""
-    share = min(1.0, 2 * rows / max(1, df.count()))
-    return df.filter(F.shiftrightunsigned(F.xxhash64(column), 33) <= int(share * (1 << 31)))
+    """About twice ``rows`` different values chosen by hash, so that one task can sort them."""
+    share = min(1.0, 2 * rows / max(1, df.agg(F.approx_count_distinct(column)).first()[0]))
+    chosen = F.shiftrightunsigned(F.xxhash64(column), 33) <= int(share * (1 << 31))
+    return df.filter(chosen).select(column).distinct()
 
 
 def log_ratios(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
@@ -93,7 +95,7 @@ def log_ratios(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     ``found`` has the matched spans of the patterns in ``base``.
     """
     secrets = _by_hash(found.filter(F.size("base") > 0).select(F.explode("base.value").alias(
-        "value")).filter(F.length("value") < 200), "value", TRAINING_SECRETS)
+        "value")).filter(F.length("value") < 200).distinct(), "value", TRAINING_SECRETS)
     words = F.regexp_extract_all(F.substring(text_of(text_col), 1, 20 * TRAINING_WORDS),
                                  F.lit(ORDINARY), F.lit(0))
     sample = _by_hash(_about(docs, text_col, TRAINING_TEXTS).select(F.slice(words, 1, TRAINING_WORDS).alias("words"))

@@ -57,6 +57,27 @@ def test_random_strings_are_told_from_identifiers(spark):
     assert not any(found[i] for i in range(500))
 
 
+def test_copies_of_one_secret_do_not_shape_the_model(spark):
+    rng = random.Random(6)
+
+    def key(size):
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=size))
+
+    words = ["account", "manager", "service", "internal", "transaction", "report", "customer"]
+    texts = [f"use {key(40)} now" for _ in range(100)]
+    texts += [f"token = {key(32)}" for _ in range(200)]
+    texts += [" ".join(rng.choices(words, k=60)) for _ in range(300)]
+    copied = f"{' '.join(words)} token = {key(40)}"
+
+    def caught(copies):
+        docs = spark.createDataFrame(list(enumerate(texts + [copied] * copies)),
+                                     "doc_id long, text string")
+        return {r.doc_id for r in secrets.find_secrets(docs).collect() if r.added}
+
+    once = caught(1)
+    assert len(once) > 80 and caught(5_000) == once
+
+
 def test_document_report(spark, tmp_path):
     rows = [(1, "token = abcdefghijklmnop", "x"), (1, None, "y"), (None, "", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, base string")
