@@ -2,10 +2,10 @@
 
 Small transducers each rewrite the words of a clause to symbols: insults and
 threats, the people they may aim at, negations, and verbs of reported speech.
-Composed, they run as one automaton from left to right.  It remembers whether
-the clause aims at somebody, is negated or reports another's words, and reads
-out each insult or threat together with that state, so "he said you are no
-idiot" does not count like "you idiot".  A text's score is a logistic function
+Composed, they run as one automaton over the whole clause, from both ends.  It
+remembers whether the clause aims at somebody, is negated or reports another's
+words, and reads out each insult or threat together with that state, so neither
+"he said you are no idiot" nor "'you idiot', he said" counts like "you idiot".  A text's score is a logistic function
 of the weighted readings of its clauses.
 
 Insulting words and word beginnings are learned from labelled texts: they occur
@@ -20,8 +20,10 @@ labels of both kinds, only the built-in threats count.
 from __future__ import annotations
 
 import math
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -42,8 +44,11 @@ REPORTS = {"said", "says", "called", "wrote", "claimed", "quoted", "sagte", "nan
            "disait", "appelé", "écrit", "dijo", "llamó", "escribió"}
 PLAIN, AIMED, NEGATED, REPORTED = range(4)
 INSULT, THREAT = 0, 4                 # a reading is one of these plus the state
+STATES = (dict.fromkeys(TARGETS, AIMED) | dict.fromkeys(NEGATIONS, NEGATED)
+          | dict.fromkeys(REPORTS, REPORTED))
 CLAUSE_ENDS = ".!?;:\n"
-CLAUSE_REACH = 200                    # characters of a clause read before a match
+NEXT_END = re.compile(f"[{CLAUSE_ENDS}]").search
+QUOTES = "\"'()[]“”„‘’«»"
 
 TRAINING_TEXTS = 12_000               # most labelled texts that are learned from
 STEM_LENGTHS = (4, 5, 6)
@@ -104,29 +109,38 @@ class Reader:
     def readings(self, text: str | None) -> np.ndarray:
         """How often each reading occurs in the text."""
         counts = np.zeros(8)
-        lower, last = (text or "").lower(), -1
+        lower, last, high = (text or "").lower(), -1, 0
+        clauses = []                  # start, end and matches of clauses with a match
         for end, (kind, length, whole) in self.words.iter(lower):
             start = end - length + 1
             if start <= last or start and lower[start - 1].isalpha() or \
                     whole and lower[end + 1:end + 2].isalpha():
                 continue
+            while lower[end + 1:end + 2].isalpha():
+                end += 1
             last = end
-            counts[kind + self._state(lower, start)] += 1
+            if not clauses or start >= high:
+                low = max(high, 1 + max(lower.rfind(mark, high, start) for mark in CLAUSE_ENDS))
+                close = NEXT_END(lower, end + 1)
+                high = close.start() if close else len(lower)
+                clauses.append((low, high, []))
+            clauses[-1][2].append((start, end + 1, kind))
+        for low, high, matches in clauses:
+            for (*_, kind), state in zip(matches, self._states(lower, low, high, matches)):
+                counts[kind + state] += 1
         return counts
 
     @staticmethod
-    def _state(text: str, start: int) -> int:
-        low = max(0, start - CLAUSE_REACH)
-        low = max(low, 1 + max(text.rfind(mark, low, start) for mark in CLAUSE_ENDS))
-        state = PLAIN
-        for word in text[low:start].replace(",", " ").split():
-            if word in REPORTS:
-                return REPORTED
-            if word in NEGATIONS:
-                state = NEGATED
-            elif word in TARGETS and state == PLAIN:
-                state = AIMED
-        return state
+    def _states(text: str, low: int, high: int, matches: list[tuple[int, int, int]]) -> list[int]:
+        """For each match of a clause, the strongest state in the rest of the clause."""
+        cuts = [low, *(at for match in matches for at in match[:2]), high]
+        parts = [max((STATES.get(word.strip(QUOTES), PLAIN)
+                      for word in text[a:b].replace(",", " ").split()), default=PLAIN)
+                 for a, b in zip(cuts, cuts[1:])]
+        before = list(accumulate(parts, max))
+        after = list(accumulate(reversed(parts), max))[::-1]
+        # Matches are every other part, from the second on.
+        return list(map(max, before[:-1:2], after[2::2]))
 
 
 def fit_weights(readings: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:

@@ -36,6 +36,12 @@ def test_readings_depend_on_the_clause():
              "he said hello. you blorbo": 1, "i will hurt you": 4}
     for text, reading in state.items():
         assert np.flatnonzero(reader.readings(text)).tolist() == [reading], text
+    far = "and so on " * 50
+    rest = {"'you blorbo', he said": 3, "a blorbo you are": 1, "a blorbo you are not": 2,
+            f"he said {far} you blorbo": 3, "a blorbo. he said so": 0, "he left; blorbo": 0}
+    for text, reading in rest.items():
+        assert np.flatnonzero(reader.readings(text)).tolist() == [reading], text
+    assert np.flatnonzero(reader.readings("i will hurt you blorbo")).tolist() == [1, 4]
     for text in (None, "", "loafs", "oafs", "xblorbo"):
         assert not reader.readings(text).any()
     assert reader.readings("oaf " * 50_000)[0] == 50_000
