@@ -7,7 +7,8 @@ each line's features and the labels of neighbouring lines, and Viterbi decoding
 finds the best sequence.  The share of characters in content lines decides.
 
 The field is trained on a bounded sample of labelled texts whose lines take the
-label of their text; the share that parts good from bad texts is learned too.
+label of their text, with one stretch of lines from anywhere in each text.  The
+share that parts good from bad texts is learned from the same texts as wholes.
 Without labels of both kinds only the hard limits apply.  Null and empty texts
 have no words and fail.
 """
@@ -15,6 +16,7 @@ have no words and fail.
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from operator import eq
@@ -155,6 +157,13 @@ def fit_field(texts: list[np.ndarray], good: np.ndarray) -> LineField:
     return LineField(features * 4, follows)
 
 
+def training_stretch(text: str) -> np.ndarray:
+    """Features of one stretch of a text's lines, any of them equally likely."""
+    features = line_features(text.split("\n"))
+    start = zlib.crc32(text.encode()) % -(-len(features) // TRAINING_LINES) * TRAINING_LINES
+    return features[start:start + TRAINING_LINES]
+
+
 def learn_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                 good_col: str = "quality") -> LineField | None:
     """Train on at most ``TRAINING_TEXTS`` labelled texts that pass the hard limits."""
@@ -166,20 +175,23 @@ def learn_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
 
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            lines = [(t or "").split("\n")[:TRAINING_LINES] for t in batch["text"]]
-            yield pd.DataFrame({"good": batch["good"], "lines": [
-                line_features(part).ravel() for part in lines],
-                "sizes": [np.array([len(x) for x in part], dtype=float) for part in lines]})
+            stretches = [training_stretch(t or "") for t in batch["text"]]
+            yield pd.DataFrame({"good": batch["good"], "n_lines": list(map(len, stretches)),
+                                "lines": [part.ravel() for part in stretches]})
 
-    rows = texts.mapInPandas(featured, "good int, lines array<double>, sizes array<double>").toPandas()
+    rows = texts.mapInPandas(featured, "good int, n_lines int, lines array<double>").toPandas()
     if rows["good"].nunique() < 2:
         return None
-    lines = [np.array(a).reshape(len(s), -1) for a, s in zip(rows["lines"], rows["sizes"])]
-    good = rows["good"].to_numpy()
-    field = fit_field(lines, good)
-    shares = np.array([np.dot(s, field.decode(x)) / max(1.0, sum(s))
-                       for x, s in zip(lines, rows["sizes"])])
-    field.least_share = best_cut(shares, good)
+    lines = [np.array(a).reshape(n, -1) for a, n in zip(rows["lines"], rows["n_lines"])]
+    field = fit_field(lines, rows["good"].to_numpy())
+
+    def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield pd.DataFrame({"good": batch["good"], "share": [
+                field.content_share(t or "") for t in batch["text"]]})
+
+    shares = texts.mapInPandas(shared, "good int, share double").toPandas()
+    field.least_share = best_cut(shares["share"].to_numpy(), shares["good"].to_numpy())
     return field
 
 

@@ -100,3 +100,17 @@ def test_rules_tell_good_texts_held_out(spark, labelled):
     passed = [r for r in rows if not r.base_failed]
     assert len(passed) > 200 and any(not good[r.doc_id] for r in passed)
     assert sum(r.kept == good[r.doc_id] for r in passed) >= 0.98 * len(passed)
+
+
+def test_rules_learn_boilerplate_from_anywhere_in_a_text(spark):
+    rng = random.Random(8)
+
+    def text(good):
+        lines = [" ".join(rng.choices(WORDS, k=8)) for _ in range(160)]
+        return "\n".join(lines if good else lines[:70] + [x.upper() + " ###!!" for x in lines[70:]])
+
+    docs = spark.createDataFrame([(i, text(i % 2), i % 2, "x") for i in range(180)], SCHEMA)
+    field = quality_rules.learn_field(docs, docs.select("doc_id", "quality").filter("doc_id % 3 = 0"))
+    rows = quality_rules.judge_documents(docs.filter("doc_id % 3 > 0"), field).collect()
+    assert not any(r.base_failed for r in rows)
+    assert sum(r.kept == bool(r.doc_id % 2) for r in rows) >= 0.98 * len(rows)
