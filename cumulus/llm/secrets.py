@@ -7,10 +7,10 @@ identifiers.  Each pair of neighbouring characters adds its log-likelihood
 ratio; runs with a high sum and a high mean are reported as ``random``.
 
 The models are trained on the texts themselves: the values of matched patterns
-are labelled random, the words of a bounded sample of texts ordinary.  Equal
-values and equal texts count once, so copies do not shape the models.  Both
-start from equal counts, so a corpus without any secret yields a model in which
-random strings are uniform.
+are labelled random, words from anywhere in a bounded sample of texts ordinary.
+Equal values and equal texts count once, so copies do not shape the models.
+Both start from equal counts, so a corpus without any secret yields a model in
+which random strings are uniform.
 
 Spans count code points from zero, end exclusive.  Null and empty texts have
 none.  Everything is built-in expressions.
@@ -96,9 +96,12 @@ def log_ratios(found: DataFrame, docs: DataFrame, text_col: str) -> DataFrame:
     """
     secrets = _by_hash(found.filter(F.size("base") > 0).select(F.explode("base.value").alias(
         "value")).filter(F.length("value") < 200).distinct(), "value", TRAINING_SECRETS)
-    words = F.regexp_extract_all(F.substring(text_of(text_col), 1, 20 * TRAINING_WORDS),
-                                 F.lit(ORDINARY), F.lit(0))
-    sample = _by_hash(_about(docs, text_col, TRAINING_TEXTS).select(F.slice(words, 1, TRAINING_WORDS).alias("words"))
+    words = F.regexp_extract_all(text_of(text_col), F.lit(ORDINARY), F.lit(0))
+    # Few words of each text, from anywhere in it, so that long texts do not outweigh others.
+    dealt = F.sort_array(F.transform(words, lambda word, at: F.struct(
+        F.xxhash64(word, at).alias("hash"), word.alias("word"))))
+    some = F.slice(dealt, 1, TRAINING_WORDS)["word"]
+    sample = _by_hash(_about(docs, text_col, TRAINING_TEXTS).select(some.alias("words"))
                       .filter(F.size("words") > 0), "words", TRAINING_TEXTS)
     ordinary = sample.select(F.explode("words").alias("value"))
     seen = (secrets.select(*_pairs("value", 1)).unionByName(ordinary.select(*_pairs("value", 0)))

@@ -78,6 +78,15 @@ def test_copies_of_one_secret_do_not_shape_the_model(spark):
     assert len(once) > 80 and caught(5_000) == once
 
 
+def test_identifiers_late_in_long_texts_are_learned(spark):
+    docs = spark.createDataFrame([("plain words " * 500 + "zqzqzq " * 500,)], "text string")
+    found = docs.select(secrets.spans_of("assign", secrets.F.col("text")).alias("base"))
+    ratios = secrets.log_ratios(found, docs, "text").first().ratios
+    seen, unseen = ((ord("z") - secrets.FIRST_CODE) * secrets.CODES + ord(c) - secrets.FIRST_CODE
+                    for c in "qx")
+    assert ratios[seen] < ratios[unseen] - 1
+
+
 def test_document_report(spark, tmp_path):
     rows = [(1, "token = abcdefghijklmnop", "x"), (1, None, "y"), (None, "", "z")]
     docs = spark.createDataFrame(rows, "doc_id long, text string, base string")
