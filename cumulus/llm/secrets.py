@@ -32,10 +32,10 @@ PATTERNS = {
                r"([A-Za-z0-9+/_.=-]+)", 12),
     "access": (r"AKIA[A-Z0-9]{14}", r"(AKIA[A-Z0-9]+)", 18),
     "hex": (r"[0-9a-f]{16}", r"([0-9a-f]{16,})", 16),
-    "random": (r"[A-Za-z0-9+/_-]{20}", r"([A-Za-z0-9+/_-]{20,})", 20),
+    "random": (r"[A-Za-z0-9+/_-]{16}", r"([A-Za-z0-9+/_-]{16,})", 16),
 }
 # Ordinary identifiers for training are shorter than any run that is judged.
-ORDINARY = r"(?<![A-Za-z0-9+/_-])[A-Za-z_][A-Za-z0-9_-]{3,18}(?![A-Za-z0-9+/_-])"
+ORDINARY = r"(?<![A-Za-z0-9+/_-])[A-Za-z_][A-Za-z0-9_-]{3,14}(?![A-Za-z0-9+/_-])"
 SPAN = "struct<start:int,end:int,kind:int,value:string>"
 FIRST_CODE, CODES = 43, 80            # key characters lie between "+" and "z"
 TRAINING_TEXTS, TRAINING_WORDS = 4_000, 200

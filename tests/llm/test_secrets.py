@@ -78,6 +78,22 @@ def test_copies_of_one_secret_do_not_shape_the_model(spark):
     assert len(once) > 80 and caught(5_000) == once
 
 
+def test_short_random_keys_are_judged(spark):
+    rng = random.Random(7)
+
+    def key(size):
+        return "".join(rng.choices(string.ascii_letters + string.digits, k=size))
+
+    words = ["account", "manager", "service", "internal", "transaction", "report", "customer"]
+    names = ["account_manager1", "internal_service", "customer-report", "transaction_report"]
+    texts = [f"use {key(16 + i % 4)} now" for i in range(100)] + [f"call {n} now" for n in names]
+    texts += [f"token = {key(32)}" for _ in range(1_000)]
+    texts += [" ".join(rng.choices(words, k=60)) for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id for r in secrets.find_secrets(docs).collect() if r.added}
+    assert len(found) >= 80 and max(found) < 100
+
+
 def test_identifiers_late_in_long_texts_are_learned(spark):
     docs = spark.createDataFrame([("plain words " * 500 + "zqzqzq " * 500,)], "text string")
     found = docs.select(secrets.spans_of("assign", secrets.F.col("text")).alias("base"))
