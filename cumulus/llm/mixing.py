@@ -41,7 +41,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
         "weight", F.element_at(F.array(*map(F.lit, weights)),
                                (F.col("source_no") - 1) % len(weights) + 1))
     # Sources reach their limits in order of limit per weight.  The first that
-    # the remaining words cannot fill sets the words per weight for the rest.
+    # the remaining words cannot fill sets the words per weight for the rest;
+    # sources behind it would give lower values.
     ranked = ranked.withColumn("limit", F.col("source_size") * F.lit(float(max_repeats)))
     fill = Window.orderBy(F.col("limit") / F.col("weight"), "source_no")
     before, rest = fill.rowsBetween(Window.unboundedPreceding, -1), fill.rowsBetween(
@@ -50,7 +51,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share
     level = ((F.sum("source_size").over(everything) * share
               - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(rest))
     levels = ranked.withColumn("level", level).withColumn(
-        "level", F.min(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level")))
+        "level", F.max(F.when(F.col("level") * F.col("weight") <= F.col("limit"), F.col("level")))
         .over(everything))
     return levels.select(
         "source", "source_no", "source_size",

@@ -60,6 +60,17 @@ def test_words_taken_meet_the_targets(spark, rows):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, got))
 
 
+@pytest.mark.parametrize("seed", range(4))
+def test_targets_share_all_words_among_many_sources(spark, seed):
+    rng = random.Random(seed)
+    sizes = {f"s{k:02}": rng.randrange(50, 5_000) for k in range(20)} | {None: 70}
+    rows = spark.createDataFrame([(s, n) for s, n in sizes.items()], "source string, size long")
+    got = {r.source: r.target for r in mixing.source_targets(rows).collect()}
+    assert got == pytest.approx(plain_targets(sizes))
+    assert sum(got.values()) == pytest.approx(1.5 * sum(sizes.values()))
+    assert sum(got[s] < 2 * sizes[s] for s in sizes) > 1
+
+
 def test_schedule_keeps_weights_in_every_stretch(spark):
     sources = spark.createDataFrame([(1, 5_000.0), (2, 2_500.0), (3, 100.0), (4, 0.0)],
                                     "source_no int, target double")
