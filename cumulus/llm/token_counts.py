@@ -97,9 +97,13 @@ def splitter() -> tuple[np.ndarray, np.ndarray]:
     return after, cuts
 
 
-def symbols_of(codes: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Symbols of code points; ``ends`` are the positions that close a text."""
-    symbols = character_symbols()[codes]
+def symbols_of(codes: np.ndarray, ends: np.ndarray,
+               classes: np.ndarray | None = None) -> np.ndarray:
+    """Symbols of code points; ``ends`` are the positions that close a text.
+
+    ``classes`` replaces :func:`character_symbols`.
+    """
+    symbols = (character_symbols() if classes is None else classes)[codes]
     symbols[ends] = END
     blank = symbols == BLANK
     before_text = blank[:-1] & ~blank[1:] & (symbols[1:] != END)

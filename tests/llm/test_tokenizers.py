@@ -1,5 +1,6 @@
 """Token counts and pieces against the tokenizers' own libraries."""
 
+import base64
 import hashlib
 import os
 import random
@@ -7,9 +8,10 @@ import random
 import numpy as np
 import pytest
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
-from cumulus.llm import pieces, token_counts
+from cumulus.llm import byte_pairs, pieces, token_counts
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 # Invented texts that hit endings, white-space runs, special tokens and many scripts.
@@ -63,6 +65,37 @@ def test_pieces_equal_the_library(texts, monkeypatch):
         assert [table.decode(np.array(ids)) for ids in encoded] == library.decode(encoded)
 
 
+@pytest.fixture(scope="module")
+def ranks():
+    return byte_pairs.read_ranks(os.path.join(FOLDER, byte_pairs.RANKS_FILE))
+
+
+def test_byte_pairs_equal_the_library(texts, ranks, monkeypatch):
+    pattern = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+    vocabulary = {base64.b64decode(a): int(b) for a, b in map(bytes.split, ranks.splitlines())}
+    library = Encoding("own", pat_str=pattern, mergeable_ranks=vocabulary, special_tokens={})
+    every = "".join(chr(c) + "a" for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+    texts = [*texts, every, None]
+    table = byte_pairs.PairTable(ranks)
+    for limit in (byte_pairs.MAX_TABLE_CHARS, 500):
+        monkeypatch.setattr(byte_pairs, "MAX_TABLE_CHARS", limit)
+        encoded = list(table.encode(texts))
+        assert [ids.tolist() for ids, _ in encoded] == [library.encode_ordinary(t or "") for t in texts]
+        assert [table.bytes.join(*row) for row in encoded] == [(t or "").encode() for t in texts]
+
+
+def test_tables_of_byte_pairs(spark, ranks):
+    rows = [(1, "Some wörds", 3), (2, None, 3), (2, "", None), (None, "Some wörds", 1)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, made int")
+    back = byte_pairs.decode_documents(byte_pairs.encode_documents(docs, ranks), ranks).collect()
+    assert [bytes(r.decoded).decode() for r in back] == ["Some wörds", "", "", "Some wörds"]
+    assert [r.tokens.ends[-1:] for r in back] == [[11], [], [], [11]]
+    digests = byte_pairs.round_trip_digests(docs, ranks).collect()
+    assert [r.n_tokens for r in digests] == [len(r.tokens.ids) for r in back]
+    assert digests[1].decoded_sha256 == hashlib.sha256(b"").hexdigest()
+    assert byte_pairs.round_trip_digests(docs.limit(0), ranks).count() == 0
+
+
 def test_tables_of_texts(spark):
     rows = [(1, "Some words", 3), (2, None, 3), (2, "", None), (None, "Some words", 1)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, made int")
