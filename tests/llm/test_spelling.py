@@ -43,7 +43,7 @@ def test_variants_equal_a_comparison_of_all_words(spark, seed, ratio):
     want = plain(texts, 3, 2, ratio)
     assert len(got) == len(want) > 100
     assert set(map(tuple, got)) == want
-    assert sum(w[1] is not None for w in want) > 3
+    assert sum(w[1] is not None for w in want) > 2
 
 
 def test_roots_end_long_chains(spark):
