@@ -13,7 +13,7 @@ use are null.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -192,24 +192,26 @@ def _result_struct(rule, i: int) -> Column:
     return F.struct(*fields)
 
 
-def _unique_results(df: DataFrame, rule: Unique, keys: Sequence[str]) -> DataFrame:
-    cols = list(rule.columns)
+def _unique_counts(df: DataFrame, rule: Unique, keys: Sequence[str]) -> DataFrame:
+    """Per series: rows, key values in more than one row, and rows that carry them."""
     no_null = F.lit(True)
-    for c in cols:
+    for c in rule.columns:
         no_null = no_null & F.col(c).isNotNull()
-    counts = (df.groupBy(*keys, *cols).agg(F.count("*").alias("_n"))
+    counts = (df.groupBy(*dict.fromkeys([*keys, *rule.columns])).agg(F.count("*").alias("_n"))
               .withColumn("_dup", no_null & (F.col("_n") > 1)))
-    agg = counts.groupBy(*keys).agg(
-        F.sum("_n").alias("_rows"),
-        F.count_if("_dup").alias("_dup_keys"),
+    return counts.groupBy(*keys).agg(
+        F.sum("_n").alias("_rows"), F.count_if("_dup").alias("_dup_keys"),
         F.coalesce(F.sum(F.when(F.col("_dup"), F.col("_n"))), F.lit(0)).alias("_dup_rows"))
+
+
+def _unique_results(counts: DataFrame, rule: Unique, keys: Sequence[str]) -> DataFrame:
     fields = {
         "check_name": F.lit(rule.check_name), "row_count": F.coalesce("_rows", F.lit(0)),
         "checked": F.col("_dup_rows"), "failed_count": F.col("_dup_keys"),
         "passed": F.col("_dup_keys") == 0, "severity": F.lit(rule.severity),
     }
-    return agg.select(*keys, *[fields.get(f, F.lit(None)).cast(t).alias(f)
-                               for f, t in RESULT_FIELDS.items()])
+    return counts.select(*keys, *[fields.get(f, F.lit(None)).cast(t).alias(f)
+                                  for f, t in RESULT_FIELDS.items()])
 
 
 def run_checks(df: DataFrame, rules: Sequence, keys: Sequence[str] = ()) -> DataFrame:
@@ -231,13 +233,56 @@ def run_checks(df: DataFrame, rules: Sequence, keys: Sequence[str] = ()) -> Data
         parts.append(grouped.select(*keys, F.inline(results)))
     for rule in rules:
         if isinstance(rule, Unique):
-            parts.append(_unique_results(df, rule, keys))
+            parts.append(_unique_results(_unique_counts(df, rule, keys), rule, keys))
     out = parts[0]
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
 
 
+def check_measures(df: DataFrame, rules: Sequence, by: str) -> DataFrame:
+    """What ``rules`` count for each value of ``by``, for :func:`measured_results` to add up.
+
+    Uniqueness is counted within a value of ``by``, which the key must determine.
+    """
+    aggs = [F.count("*").alias("_rows")]
+    for i, rule in enumerate(rules):
+        if isinstance(rule, Recency):
+            rule = replace(rule, ignore_future=False)
+        if not isinstance(rule, Unique):
+            aggs.extend(rule.aggregates(i))
+    out = df.groupBy(by).agg(*aggs)
+    for i, rule in enumerate(rules):
+        if isinstance(rule, Unique):
+            counts = _unique_counts(df, rule, [by])
+            out = out.join(counts.select(by, F.col("_dup_keys").alias(f"_c{i}_dup_keys"),
+                                         F.col("_dup_rows").alias(f"_c{i}_dup_rows")), by)
+    return out
+
+
+def measured_results(measures: DataFrame, rules: Sequence) -> DataFrame:
+    """The results :func:`run_checks` gives over all rows behind ``measures``.
+
+    A recency rule that ignores the future sees the latest time of each measured
+    value, so these should be as fine as the rule's column.
+    """
+    aggs = [F.coalesce(F.sum("_rows"), F.lit(0)).alias("_rows")]
+    for i, rule in enumerate(rules):
+        own = [c for c in measures.columns if c.startswith(f"_c{i}_")]
+        if isinstance(rule, Recency):
+            aggs.extend(replace(rule, column=own[0]).aggregates(i))
+        else:
+            aggs.extend(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in own)
+    total = measures.agg(*aggs)
+    plain = [_result_struct(rule, i) for i, rule in enumerate(rules) if not isinstance(rule, Unique)]
+    out = total.select(F.inline(F.array(*plain)))
+    for i, rule in enumerate(rules):
+        if isinstance(rule, Unique):
+            out = out.unionByName(_unique_results(total.select("_rows", *(
+                F.col(f"_c{i}{c}").alias(c) for c in ("_dup_keys", "_dup_rows"))), rule, ()))
+    return out
+
+
 def gate(results: DataFrame, what: str = "checks") -> list:
     """Raise :class:`CheckFailed` unless every result passed.
 

@@ -99,7 +99,7 @@ def retrain(stations: DataFrame, store: TableStore) -> None:
     models = fc.train_models(store.stage(fc.series_frame(daily), "series"))
     if store.exists("models"):
         models = models.unionByName(store.read("models").join(stations, "station_id", "left_anti"))
-    store.replace(store.stage(models, "models"), "models")
+    store.replace(models, "models")
 
 
 def apply_late_backfills(spark: SparkSession, data_dir: str,
@@ -116,19 +116,15 @@ def apply_late_backfills(spark: SparkSession, data_dir: str,
     staged, daily = staged_table(store), daily_table(store)
     late = store.stage(backfills.late_backfills(raw, read_table(spark, data_dir, "load_runs")),
                        "late")
-    run = f"backfills-{raw.agg(F.max('load_id')).first()[0]}"
-    hours = store.once(f"hours-{run}", lambda: backfills.repaired_hours(raw, late, staged.read()))
+    hours = store.stage(backfills.repaired_hours(raw, late, staged.read()), "repaired_hours")
     days = hours.select("station_id", F.to_date("ts_utc").cast("timestamp_ntz").alias("day_utc")
                         ).distinct()
-    old = store.once(f"days-{run}", lambda: days.join(
-        daily.read(daily.dates_of(days)), ["station_id", "day_utc"], "left")
-        .select("station_id", "day_utc", F.col("avg_temp_2m").alias("old_avg_temp_2m")))
-    staged.upsert(hours, run)
-    rolled = store.stage(daily_rollup(staged.read(staged.dates_of(hours))).join(
-        old, ["station_id", "day_utc"]).select(*DAILY_ORDER, "old_avg_temp_2m"), "repaired_days")
-    daily.upsert(rolled, run)
-    retrain(days.select("station_id").distinct(), store)
-    result = store.replace(rolled, "backfilled_days")
-    store.drop_staged(f"hours-{run}")
-    store.drop_staged(f"days-{run}")
-    return result
+    old = days.join(daily.read(daily.dates_of(days)), ["station_id", "day_utc"], "left").select(
+        "station_id", "day_utc", F.col("avg_temp_2m").alias("old_avg_temp_2m"))
+    with store.change():
+        staged.upsert(hours)
+        rolled = store.stage(daily_rollup(staged.read(staged.dates_of(hours))).join(
+            old, ["station_id", "day_utc"]).select(*DAILY_ORDER, "old_avg_temp_2m"), "repaired_days")
+        daily.upsert(rolled)
+        retrain(days.select("station_id").distinct(), store)
+        return store.replace(rolled, "backfilled_days")

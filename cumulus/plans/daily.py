@@ -1,7 +1,8 @@
 """Jobs over the daily rollup: the table itself, its tests and the reports.
 
 The daily table is rebuilt from all staged history.  Reports read the
-rollup; the daily tests take ``as_of`` instead of reading the clock.
+rollup, or the daily table of the ``store`` that the hourly job refreshes; the
+daily tests take ``as_of`` instead of reading the clock.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from cumulus.operators import quality, reports
 from cumulus.operators.rollup import daily_rollup
 from cumulus.plans.common import read_checked, record_checks, utc_now
 from cumulus.schemas import DAILY, READABLE_BEFORE_FIRST_LOAD
+from cumulus.sources.dated import daily_table
 from cumulus.sources.tables import TableStore, read_table
 
 # The time the daily recency tests in these jobs measure from.
@@ -138,8 +140,13 @@ c AS (
 SELECT check_name, failed_count, failed_count = 0 AS passed, 'ERROR' AS severity FROM c"""
 
 
-def staged_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily rollup of the staged table, in table column order."""
+def staged_daily(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """The daily table that refreshes of ``store`` maintain.
+
+    Without one it is the rollup of the given staged table.
+    """
+    if store is not None and daily_table(store).is_filled():
+        return daily_table(store).read()
     staged = read_table(spark, data_dir, "staged_hourly")
     return daily_rollup(staged).select(*DAILY_ORDER)
 
@@ -180,23 +187,26 @@ def ensure_tables(spark: SparkSession, data_dir: str, store: TableStore | None =
     return reduce(DataFrame.unionByName, parts)
 
 
-def rule_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_labels(spark: SparkSession, data_dir: str,
+                store: TableStore | None = None) -> DataFrame:
     """Each station-day with its rule label."""
-    daily = staged_daily(spark, data_dir)
+    daily = staged_daily(spark, data_dir, store)
     return reports.rule_labels(daily).select(
         "station_id", "day_utc", "total_precipitation", "avg_temp_2m", "label")
 
 
-def summary_text(spark: SparkSession, data_dir: str) -> DataFrame:
+def summary_text(spark: SparkSession, data_dir: str,
+                 store: TableStore | None = None) -> DataFrame:
     """Each station-day with its French mean-temperature summary."""
-    daily = staged_daily(spark, data_dir)
+    daily = staged_daily(spark, data_dir, store)
     return daily.select("station_id", "day_utc", "avg_temp_2m",
                         summary_expr().alias("summary"))
 
 
-def latest_days(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
+def latest_days(spark: SparkSession, data_dir: str, n: int = 30,
+                store: TableStore | None = None) -> DataFrame:
     """Each station's ``n`` newest daily rows, newest first."""
-    daily = staged_daily(spark, data_dir)
+    daily = staged_daily(spark, data_dir, store)
     return (reports.latest_days(daily, n=n)
             .select("station_id", "day_utc", F.col("day_rank").cast("int").alias("day_rank"),
                     "avg_temp_2m", "min_temp_2m", "max_temp_2m", "avg_wind_10m",
@@ -204,14 +214,16 @@ def latest_days(spark: SparkSession, data_dir: str, n: int = 30) -> DataFrame:
             .orderBy("station_id", F.col("day_utc").desc()))
 
 
-def history_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_report(spark: SparkSession, data_dir: str,
+                   store: TableStore | None = None) -> DataFrame:
     """Dashboard history: daily temperatures and precipitation in day order."""
-    return reports.history_report(staged_daily(spark, data_dir))
+    return reports.history_report(staged_daily(spark, data_dir, store))
 
 
-def label_report(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
+def label_report(spark: SparkSession, data_dir: str, n: int = 20,
+                 store: TableStore | None = None) -> DataFrame:
     """Dashboard table: each station's ``n`` newest days with label and summary."""
-    return reports.label_report(staged_daily(spark, data_dir), n=n)
+    return reports.label_report(staged_daily(spark, data_dir, store), n=n)
 
 
 def check_expression(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -304,19 +304,21 @@ def _enriched(spark: SparkSession, data_dir: str, store: TableStore,
     reviewed = _reviewed(spark, data_dir, store)
     chosen = en.newest_accepted(reviewed)
     labelled = en.attach_labels(chosen, en.reply_elements(chosen))
-    daily = staged_daily(spark, data_dir) if daily is None else daily
+    daily = staged_daily(spark, data_dir, store) if daily is None else daily
     enriched = en.enrich(labelled, daily).select(*ENRICHED_COLUMNS)
     return reviewed, chosen, enriched
 
 
-def enrich_from_stored_replies(spark: SparkSession, data_dir: str) -> DataFrame:
+def enrich_from_stored_replies(spark: SparkSession, data_dir: str,
+                               store: TableStore | None = None) -> DataFrame:
     """The enriched daily table from each station's newest accepted reply.
 
     Replaces the enriched table, quarantines rejected replies, records the
     enrichment counts per station and runs the label gate on what was
-    written (all stored beside the table).
+    written (all stored beside the table).  Given the ``store`` of the hourly job,
+    the measures are those of its daily table.
     """
-    store = TableStore.for_job(spark, "enrich_from_stored_replies")
+    store = store or TableStore.for_job(spark, "enrich_from_stored_replies")
     reviewed, chosen, enriched = _enriched(spark, data_dir, store)
     store.replace(reviewed.filter(F.col("reason").isNotNull()).select(
         "request_id", "station_id", "requested_at", "http_status", "reason"),
@@ -372,9 +374,10 @@ def label_rule_vs_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return en.rule_vs_model(enriched, daily)
 
 
-def build_prompts(spark: SparkSession, data_dir: str) -> DataFrame:
+def build_prompts(spark: SparkSession, data_dir: str,
+                  store: TableStore | None = None) -> DataFrame:
     """One labelling request per station from its 30 newest daily rows."""
-    prompts = en.build_prompts(staged_daily(spark, data_dir))
+    prompts = en.build_prompts(staged_daily(spark, data_dir, store))
     return prompts.select("station_id", "n_rows", "newest_day", "oldest_day", "rows_json",
                           "system_message", "user_message")
 

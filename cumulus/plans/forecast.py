@@ -1,9 +1,9 @@
 """The daily training job and its parts, per station.
 
-Jobs that write take a ``store``; runs that share one add to its run history.
-
-Everything starts from the daily rollup of the staged table and one
-windowed pass over it (:func:`cumulus.operators.forecast.series_frame`).
+Jobs that write take a ``store``.  In one that the hourly job refreshes they train
+on its daily table, so new data reaches the next model and forecast; without one
+they roll up the given staged table.  Everything else follows from one windowed
+pass over those days (:func:`cumulus.operators.forecast.series_frame`).
 """
 
 from __future__ import annotations
@@ -151,7 +151,7 @@ def _frame(spark: SparkSession, data_dir: str, store: TableStore | None = None,
     again, since their pruned plans differ and cannot share an exchange.
     Single-branch jobs pass ``stored=False``.
     """
-    frame = fc.series_frame(staged_daily(spark, data_dir))
+    frame = fc.series_frame(staged_daily(spark, data_dir, store))
     if not stored:
         return frame
     store = store or TableStore.for_job(spark, "series")
@@ -226,8 +226,9 @@ def mae_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return fc.mae_gate(_models(spark, data_dir))
 
 
-def _forecast(spark: SparkSession, data_dir: str, aligned: bool) -> DataFrame:
-    frame = _frame(spark, data_dir)
+def _forecast(spark: SparkSession, data_dir: str, aligned: bool,
+              store: TableStore | None = None) -> DataFrame:
+    frame = _frame(spark, data_dir, store)
     models = fc.train_models(frame)
     return fc.forecast(models, fc.series_extent(frame), aligned=aligned)
 
@@ -239,8 +240,8 @@ def forecast_next_7d(spark: SparkSession, data_dir: str,
     Replaces the forecast table and records its row count per station in
     the run history.
     """
-    out = _forecast(spark, data_dir, aligned=False)
     store = store or TableStore.for_job(spark, "forecast_next_7d")
+    out = _forecast(spark, data_dir, aligned=False, store=store)
     stored = store.replace(out, "forecast")
     run_log.log_runs(store, run_log.forecast_run_rows(stored, run_log.new_run_id()))
     return stored.select(*FORECAST_ORDER)

@@ -158,21 +158,6 @@ def payload_grid_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return pl.grid_drift(parsed)
 
 
-def assign_load_ids(fetches: DataFrame, store: TableStore, after: int) -> DataFrame:
-    """One new load id per fetch, above ``after``, increasing with
-    ``fetched_at`` then ``fetch_id``.
-
-    The ids come from a distributed sort: partitions are ordered ranges, so
-    ``monotonically_increasing_id`` grows with the sort order without moving
-    every fetch into one task.  The mapping is written once and read back,
-    so a retried task cannot renumber loads.
-    """
-    ordered = fetches.select("fetch_id", "fetched_at").orderBy("fetched_at", "fetch_id")
-    ids = ordered.select("fetch_id",
-                         (F.lit(after + 1) + F.monotonically_increasing_id()).alias("load_id"))
-    return store.stage(ids, "load_ids")
-
-
 def ingest_payloads(payloads: DataFrame, log: RawLog, store: TableStore,
                     blocking_gate: bool = False) -> DataFrame:
     """Append every usable, not yet ingested fetch to the raw log as a load.
@@ -185,23 +170,23 @@ def ingest_payloads(payloads: DataFrame, log: RawLog, store: TableStore,
     # Parsed once: quarantine, load numbering and flattening all read it.
     parsed = pl.parse_payloads(payloads).persist()
     try:
-        return _ingest_parsed(parsed, log, store, blocking_gate)
+        with store.change():
+            appended = _ingest_parsed(parsed, log, store)
     finally:
         parsed.unpersist()
+    if blocking_gate and store.exists("raw_basic_checks"):
+        quality.gate(store.read("raw_basic_checks"), "raw_basic_checks")
+    return appended
 
 
-def _ingest_parsed(parsed: DataFrame, log: RawLog, store: TableStore,
-                   blocking_gate: bool) -> DataFrame:
+def _ingest_parsed(parsed: DataFrame, log: RawLog, store: TableStore) -> DataFrame:
     unusable = pl.quarantine_reasons(parsed)
     if store.exists("quarantined_fetches"):
         unusable = unusable.join(store.read("quarantined_fetches").select("fetch_id"), "fetch_id",
                                  "left_anti")
     store.append(unusable, "quarantined_fetches")
-    fresh = parsed.filter("usable")
-    seen = log.ingested_fetches()
-    if seen is not None:
-        fresh = fresh.join(seen.select("fetch_id"), "fetch_id", "left_anti")
-    ids = assign_load_ids(fresh, store, log.max_load_id())
+    fresh = log.unknown(parsed.filter("usable"))
+    ids = log.number(fresh)
     rows = pl.explode_hourly(fresh).join(ids, "fetch_id")
     rows = rows.select(
         "fetch_id", "pos", pl.row_id("load_id", "fetch_id", "pos").alias("row_id"), "load_id",
@@ -213,7 +198,7 @@ def _ingest_parsed(parsed: DataFrame, log: RawLog, store: TableStore,
         return rows.select(*INGEST_COLUMNS).limit(0)
     appended = log.append(rows, batch=first)
     checks = quality.run_checks(appended, quality.raw_basic_suite())
-    record_checks(store, "raw_basic_checks", checks, blocking=blocking_gate)
+    record_checks(store, "raw_basic_checks", checks)
     return appended.select(*INGEST_COLUMNS)
 
 
@@ -260,7 +245,7 @@ def fill_tables(spark: SparkSession, data_dir: str, store: TableStore) -> None:
         daily.fill(daily_rollup(staged.read()))
 
 
-def refresh_days(changed: DataFrame, store: TableStore, run: str, as_of=None) -> DataFrame:
+def refresh_days(changed: DataFrame, store: TableStore, as_of=None) -> DataFrame:
     """Roll up the station-days of ``changed`` hours again, and test the daily table.
 
     Returns the new rows of those days.
@@ -271,9 +256,10 @@ def refresh_days(changed: DataFrame, store: TableStore, run: str, as_of=None) ->
     rolled = daily_rollup(hours.join(days, ["station_id", "_day"], "left_semi"))
     rolled = store.stage(quality.enforce_contract(rolled.select(*DAILY.names), DAILY),
                          "refreshed_days")
-    table.upsert(rolled, run)
-    record_checks(store, "daily_checks",
-                  quality.run_checks(table.read(), quality.daily_suite(as_of or utc_now())))
+    with store.change():
+        dates = table.upsert(rolled)
+        record_checks(store, "daily_checks",
+                      table.check(quality.daily_suite(as_of or utc_now()), dates))
     return rolled
 
 
@@ -282,18 +268,17 @@ def refresh(payloads: DataFrame, log: RawLog, store: TableStore, blocking_gate:
     """One run over stored tables: ingest, gate raw, merge staging, refresh days.
 
     Continues from what the run before left, and rewrites only the dates that
-    change.  Returns what changed: ``new_fetches``, ``appended_rows`` and
-    ``changed_hours``.
+    change.  New loads become visible when they pass the gate's tests or it does not
+    block; then staging and the daily table switch together.  A run that dies in
+    between leaves both as they were, and the next one takes up its loads.  Returns
+    what changed: ``new_fetches``, ``appended_rows`` and ``changed_hours``.
     """
     appended = ingest_payloads(payloads, log, store, blocking_gate)
-    counts = {"new_fetches": store.read("_scratch/load_ids").count(),
-              "appended_rows": appended.count()}
-    run = str(log.max_load_id())
-    changed = refresh_staging(log.read(), store, run, lookback_days)
-    counts["changed_hours"] = changed.count()
-    refresh_days(changed, store, run)
-    store.drop_staged(f"changes-{run}")
-    return counts
+    with store.change():
+        changed = refresh_staging(log.read(), store, lookback_days)
+        refresh_days(changed, store)
+    return {"new_fetches": store.read("_scratch/load_ids").count(),
+            "appended_rows": appended.count(), "changed_hours": changed.count()}
 
 
 def hourly_refresh_end_to_end(spark: SparkSession, data_dir: str, blocking_gate: bool = False,
@@ -318,14 +303,19 @@ def refresh_and_log(payloads: DataFrame, day: dt.date, log: RawLog, store: Table
 
     A run that brings nothing new leaves no entry.
     """
+    with store.change():
+        _refresh_and_log(payloads, day, log, store)
+
+
+def _refresh_and_log(payloads: DataFrame, day: dt.date, log: RawLog, store: TableStore) -> None:
     counts = refresh(payloads, log, store)
     if store.exists("refresh_runs") and not counts["appended_rows"] + counts["changed_hours"]:
         known = store.read("refresh_runs", REFRESH_RUNS).filter(F.col("run_day") == day)
         if not known.isEmpty():
             return
     row = {"run_day": day, "finished_at": utc_now(), **counts,
-           "staged_rows": staged_table(store).read().count(),
-           "daily_rows": daily_table(store).read().count()}
+           "staged_rows": staged_table(store).row_count(),
+           "daily_rows": daily_table(store).row_count()}
     store.append(payloads.sparkSession.createDataFrame(
         [tuple(row[name] for name in REFRESH_RUNS.names)], REFRESH_RUNS), "refresh_runs")
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cumulus.operators import quality, staging
 from cumulus.plans.common import read_checked, record_checks
 from cumulus.schemas import RAW_HOURLY, STAGED_HOURLY
-from cumulus.sources.dated import staged_table
+from cumulus.sources.dated import keep_latest_hours, latest_hours, staged_table
 from cumulus.sources.tables import TableStore, read_table
 
 STAGED_ORDER = [f.name for f in STAGED_HOURLY.fields]
@@ -140,26 +140,22 @@ def upsert_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.replace(merged, "staged_hourly")
 
 
-def refresh_staging(raw: DataFrame, store: TableStore, run: str,
-                    lookback_days: int = 3) -> DataFrame:
+def refresh_staging(raw: DataFrame, store: TableStore, lookback_days: int = 3) -> DataFrame:
     """Merge the raw log into the stored staging table and test the result.
 
     Returns the station-hours that are new or have a changed value.  Only their
-    dates are rewritten.  ``run`` names the state of the log, so that a run
-    repeated after an interruption goes on with the changes it had found.
+    dates are rewritten and tested, and the cutoffs come from a table with one row
+    per station.
     """
     table = staged_table(store)
-
-    def changes() -> DataFrame:
-        delta = quality.enforce_contract(staging.incremental_delta(
-            raw, table.read(), lookback_days=lookback_days).select(*STAGED_ORDER), STAGED_HOURLY)
-        delta = store.stage(delta, "delta")
-        return delta.subtract(table.read(table.dates_of(delta)))
-
-    changed = store.once(f"changes-{run}", changes)
-    table.upsert(changed, run)
-    record_checks(store, "staging_checks",
-                  quality.run_checks(table.read(), quality.staging_suite()))
+    delta = store.stage(quality.enforce_contract(staging.incremental_delta(
+        raw, latest_hours(store), lookback_days=lookback_days).select(*STAGED_ORDER),
+        STAGED_HOURLY), "delta")
+    changed = store.stage(delta.subtract(table.read(table.dates_of(delta))), "changed_hours")
+    with store.change():
+        dates = table.upsert(changed)
+        keep_latest_hours(store, changed)
+        record_checks(store, "staging_checks", table.check(quality.staging_suite(), dates))
     return changed
 
 
@@ -168,7 +164,7 @@ def stage_hourly_incremental(spark: SparkSession, data_dir: str, lookback_days:
     """Incremental staging refresh with a lookback and latest-version-wins merge.
 
     The schema is enforced on the stored inputs and before the write, and the fifteen staging
-    tests run on the written table; their results are stored beside it.  Given the
+    tests judge the written table; their results are stored beside it.  Given the
     ``store`` of an earlier run, the job continues from its staging table.
     """
     raw = read_checked(spark, data_dir, "raw_hourly")
@@ -176,9 +172,7 @@ def stage_hourly_incremental(spark: SparkSession, data_dir: str, lookback_days:
     table = staged_table(store)
     if not table.is_filled():
         table.fill(read_checked(spark, data_dir, "staged_hourly"))
-    run = str(raw.agg(F.max("load_id")).first()[0])
-    refresh_staging(raw, store, run, lookback_days)
-    store.drop_staged(f"changes-{run}")
+    refresh_staging(raw, store, lookback_days)
     return table.read()
 
 

@@ -1,10 +1,12 @@
 """The raw version log: an existing table plus the loads this library appends.
 
 Appended rows carry two lineage columns beyond the raw schema, ``fetch_id``
-and ``pos``, and are partitioned by ``ingest_batch``.  Writing a batch
-overwrites only its own partition, so replaying a batch replaces it instead
-of duplicating it.  Readers that use the declared raw schema see the plain
-raw columns.
+and ``pos``, and the ``ingest_batch`` that wrote them.  A batch written again
+replaces what it had written, so a replay duplicates nothing.  Readers that use
+the declared raw schema see the plain raw columns.
+
+Which fetches are in the log is kept in an index by fetch date, so finding the
+known ones among new fetches reads a few dates of it and no appended row.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ APPENDED = "raw_hourly"
 APPENDED_SCHEMA = with_fields(RAW_HOURLY, "fetch_id BIGINT, pos INT, ingest_batch BIGINT")
 HIGH_SCHEMA = "high BIGINT, ingest_batch BIGINT"
 
+FETCHES = "ingested_fetches"
+FETCH_SCHEMA = "fetch_id BIGINT, load_id BIGINT"
+
 
 class RawLog:
     def __init__(self, base: DataFrame, store: TableStore, name: str = APPENDED):
@@ -62,21 +67,38 @@ class RawLog:
             top = max(top, int(high)) if high is not None else top
         return top
 
-    def ingested_fetches(self) -> DataFrame | None:
-        """``fetch_id, load_id`` of fetches already appended."""
-        extra = self.appended(with_lineage=True)
-        if extra is None or "fetch_id" not in extra.columns:
-            return None
-        return extra.select("fetch_id", "load_id").distinct()
+    def unknown(self, fetches: DataFrame) -> DataFrame:
+        """The rows of ``fetches`` (with ``fetch_id, fetched_at``) that the log lacks."""
+        if not self.store.exists(FETCHES):
+            return fetches
+        dates = [r[0] for r in fetches.select(F.to_date("fetched_at")).distinct().collect()]
+        known = self.store.read(FETCHES, FETCH_SCHEMA, dates)
+        return fetches.join(known.select("fetch_id"), "fetch_id", "left_anti")
+
+    def number(self, fetches: DataFrame) -> DataFrame:
+        """``fetch_id, load_id``: a new load id for each fetch, entered in the index.
+
+        Ids rise with ``fetched_at``, then ``fetch_id``, above all ids of the log.
+        They come from a distributed sort: partitions are ordered ranges, so
+        ``monotonically_increasing_id`` grows with the sort order without moving
+        every fetch into one task.  They are stored before they are split by date,
+        so a retried task cannot renumber loads.
+        """
+        ordered = fetches.select("fetch_id", "fetched_at").orderBy("fetched_at", "fetch_id")
+        ids = self.store.stage(ordered.select(
+            "fetch_id", (F.lit(self.max_load_id() + 1) + F.monotonically_increasing_id())
+            .alias("load_id"), F.to_date("fetched_at").alias("fetch_date")), "load_ids")
+        self.store.put_dates(ids, FETCHES, "fetch_date", add=True)
+        return ids.select("fetch_id", "load_id")
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Write ``rows`` as ingest batch ``batch``; a replay overwrites it."""
+        """Write ``rows`` as ingest batch ``batch``; a replay replaces them."""
         lineage = [c for c in ("fetch_id", "pos") if c in rows.columns]
-        out = rows.select(*RAW_COLUMNS, *lineage).withColumn("ingest_batch", F.lit(int(batch)))
-        self.store.overwrite_partitions(out, self.name, ["ingest_batch"])
-        written = (self.store.read(self.name, APPENDED_SCHEMA)
-                   .filter(F.col("ingest_batch") == int(batch)))
-        high = (written.agg(F.max("load_id").alias("high"))
-                .withColumn("ingest_batch", F.lit(int(batch))).filter(F.col("high").isNotNull()))
-        self.store.overwrite_partitions(high, "load_id_high", ["ingest_batch"])
+        out = rows.select(*RAW_COLUMNS, *lineage).withColumn(
+            "ingest_batch", F.lit(int(batch)).cast("bigint"))
+        with self.store.change():
+            written = self.store.append(out, self.name, part=str(batch))
+            high = written.agg(F.max("load_id").alias("high")).withColumn(
+                "ingest_batch", F.lit(int(batch)).cast("bigint"))
+            self.store.append(high.filter(F.col("high").isNotNull()), "load_id_high", part=str(batch))
         return written

@@ -134,7 +134,7 @@ def _init(spark: SparkSession, data_dir: str, store: TableStore) -> None:
     if not store.exists("daily/_SUCCESS"):
         daily = daily_rollup(_staged(store)).withColumn("day_date", F.to_date("day_utc"))
         store.replace(daily, "daily", partition_by=["day_date"])
-    if not store.exists("seed_latest/_SUCCESS"):
+    if not store.exists("seed_latest"):
         store.replace(_staged(store).groupBy("station_id")
                       .agg(F.max("ts_utc").alias("seed_latest")), "seed_latest")
 

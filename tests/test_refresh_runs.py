@@ -3,10 +3,14 @@
 import pytest
 from pyspark.sql import functions as F
 
+from cumulus.operators import quality as checks
+from cumulus.operators.rollup import daily_rollup
 from cumulus.plans import daily, enrich, forecast, ingest, quality
 from cumulus.schemas import REPLIES
 from cumulus.sources.dated import daily_table, staged_table
+from cumulus.sources.raw_log import RawLog
 from cumulus.sources.tables import TableStore, read_table
+from cumulus.sources.versions import ConflictError
 from tests.oracle import assert_matches, duck, scale_dir
 
 CASES = [
@@ -46,21 +50,90 @@ def test_runs_continue_from_each_other_and_repeat_safely(spark, sf001, tmp_path)
     assert ingest.hourly_ingest(spark, sf001, store).isEmpty()
 
 
-def test_an_interrupted_write_is_finished_by_the_next_attempt(spark, sf001, tmp_path):
+def _warmer(store, n, value):
+    """Some staged rows with another temperature, stored."""
+    rows = staged_table(store).read().orderBy("station_id", "ts_utc").limit(n)
+    return store.stage(rows.withColumn("temperature_2m", F.lit(value)), "rows")
+
+
+def test_a_run_that_dies_changes_nothing_and_never_comes_back(spark, sf001, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/tables")
+    staged_table(store).fill(read_table(spark, sf001, "staged_hourly"))
+    before = _rows(staged_table(store))
+    with pytest.raises(ZeroDivisionError), store.change():
+        staged_table(store).upsert(_warmer(store, 5, 1.0))
+        assert _rows(staged_table(TableStore(spark, store.root))) == before
+        assert _rows(staged_table(store)) != before
+        1 / 0
+    assert _rows(staged_table(store)) == before
+
+    again = TableStore(spark, store.root)                  # the restarted run
+    staged_table(again).upsert(_warmer(again, 5, 2.0))
+    staged_table(again).upsert(repaired := _warmer(again, 1, 3.0))
+    log = RawLog(read_table(spark, sf001, "raw_hourly").limit(0), again)
+    assert ingest.refresh_staging(log.read(), again).isEmpty()        # without new loads
+    assert staged_table(again).read().intersect(repaired).count() == 1
+    assert staged_table(again).read().filter("temperature_2m = 1.0").intersect(
+        staged_table(store).read().filter("temperature_2m = 1.0")).count() == \
+        sum("temperature_2m=1.0," in row for row in before)
+
+
+def test_tables_switch_together(spark, tmp_path):
+    store, reader = (TableStore(spark, f"{tmp_path}/tables") for _ in range(2))
+    one = spark.range(1)
+    with store.change():
+        store.replace(one, "a")
+        store.append(one, "b")
+        assert not reader.exists("a") and not reader.exists("b")
+    store.append(one, "b")
+    assert reader.read("a").count() == 1 and reader.read("b").count() == 2
+    store.append(spark.range(5), "b", part="x")
+    store.append(spark.range(3), "b", part="x")            # a replay
+    assert reader.read("b").count() == 5
+    assert len(store.superseded()) == 1
+    with pytest.raises(ConflictError), store.change():
+        store.replace(one, "c")
+        reader.replace(one, "d")
+    assert reader.exists("d") and not reader.exists("c")
+
+
+def test_checks_of_changed_dates_add_up_to_a_full_check(spark, odd, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/tables")
+    suite = checks.staging_suite()
+
+    def compare(table, rules, dates):
+        assert sorted(map(repr, table.check(rules, dates).collect())) == sorted(
+            map(repr, checks.run_checks(table.read(), rules).collect()))
+
+    staged_table(store).fill(read_table(spark, odd, "staged_hourly"))
+    compare(staged_table(store), suite, [])
+    delta = store.stage(staged_table(store).read().limit(40).withColumn(
+        "temperature_2m", F.lit(99.0)), "rows")
+    compare(staged_table(store), suite, staged_table(store).upsert(delta))
+    assert staged_table(store).row_count() == staged_table(store).read().count()
+    daily_table(store).fill(daily_rollup(staged_table(store).read()))
+    for as_of in ("2026-03-20 12:00:00", "2026-03-28 12:00:00", "2030-01-01 00:00:00"):
+        compare(daily_table(store), checks.daily_suite(as_of), [])
+
+
+def test_refreshed_data_reaches_models_forecasts_and_reports(spark, sf001, tmp_path):
     store = TableStore(spark, f"{tmp_path}/tables")
-    table = staged_table(store)
-    table.fill(read_table(spark, sf001, "staged_hourly"))
-    rows = store.stage(table.read().limit(5).withColumn("temperature_2m", F.lit(1.0)), "rows")
-    whole = store.overwrite_partitions
-    store.overwrite_partitions = lambda df, name, by: whole(df.limit(1), name, by) or 1 / 0
-    with pytest.raises(ZeroDivisionError):
-        table.upsert(rows, "7")
-    before = read_table(spark, sf001, "staged_hourly").count()
-    assert table.read().count() < before
-    store.overwrite_partitions = whole
-    table.upsert(rows, "7")
-    assert table.read().count() == before
-    assert table.read().intersect(rows).count() == 5
+    daily.ensure_tables(spark, sf001, store)
+    given = forecast.train_and_forecast_gated(spark, sf001, store).collect()
+    ingest.hourly_refresh_end_to_end(spark, sf001, store=store)
+    renewed = forecast.train_and_forecast_gated(spark, sf001, store).collect()
+    assert sorted(renewed) != sorted(given)
+    days = daily_table(store).read()
+    last = {r.station_id: r.last for r in days.filter("avg_temp_2m is not null").groupBy(
+        "station_id").agg(F.max("day_utc").alias("last")).collect()}
+    first_step = {r.station_id: r.forecast_day_utc for r in renewed if r.step == 1}
+    assert all((day - last[s]).days == 1 for s, day in first_step.items()) and first_step
+    assert daily.history_report(spark, sf001, store).count() == days.count()
+    enriched = enrich.enrich_from_stored_replies(spark, sf001, store)
+    same = [enriched.station_id == days.station_id,
+            enriched.day_utc == F.date_format(days.day_utc, "yyyy-MM-dd")]
+    assert enriched.join(days, same).filter(
+        ~enriched.avg_temp_2m.eqNullSafe(days.avg_temp_2m)).isEmpty()
 
 
 def test_run_history_grows(spark, sf001, tmp_path):
