@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import json
 import math
+from collections.abc import Sequence
 
 import pandas as pd
 from pyspark.sql import Column
@@ -29,23 +30,28 @@ def _col(c: Column | str) -> Column:
 def json_document(text: Column | str) -> Column:
     """The variant of a text that is one JSON value and nothing else, or null.
 
-    The parser ignores what follows the first value.  Inside brackets a second
-    value or other trailing text shows; white space around the value does not.
+    The parser ignores what follows the first value.  Whatever that is, it cannot
+    both continue an array and close an object, so the text has to parse as the only
+    element of an array and as a member.
     """
-    text = F.trim(_col(text), F.lit(" \t\n\r"))
-    wrapped = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$",
-                                "array<variant>")
-    closed = (~text.startswith("{") | text.endswith("}")) & (~text.startswith("[") | text.endswith("]"))
-    return F.when(closed & (F.size(wrapped) == 1), F.try_parse_json(text))
+    text = _col(text)
+    alone = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))), "$",
+                              "array<variant>")
+    member = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}")))
+    return F.when(F.size(alone) == 1, F.try_variant_get(member, "$.v", "variant"))
 
 
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
-def _text_of(v: Column) -> Column:
-    """A variant as text: a JSON string's own value, any other value's JSON."""
-    return F.when(_kind(v) == "STRING", F.variant_get(v, "$", "string")).otherwise(F.to_json(v))
+def _texts(array_json: Column) -> Column:
+    """The elements of a JSON array as texts: a string's own value, else its JSON.
+
+    Numbers keep their point and objects the order of their members, unlike in a
+    variant.
+    """
+    return F.from_json(array_json, "array<string>")
 
 
 def reply_content(response: Column | str) -> Column:
@@ -68,7 +74,7 @@ def content_kind(content: Column) -> Column:
             .otherwise("other"))
 
 
-def content_text(content: Column) -> Column:
+def content_text(content: Column, response: Column | str) -> Column:
     """The content as one text.
 
     A string is kept as is.  A list of parts is concatenated in order with
@@ -76,14 +82,18 @@ def content_text(content: Column) -> Column:
     absent, JSON text if not a string), a string itself, anything else its
     JSON text.  Other kinds give null.
     """
-    parts = F.try_variant_get(content, "$", "array<variant>")
-
-    def part_text(p: Column) -> Column:
-        member = F.try_variant_get(p, "$.text", "variant")
-        from_object = F.when(member.isNull(), F.lit("")).otherwise(_text_of(member))
-        return F.when(_kind(p).startswith("OBJECT"), from_object).otherwise(_text_of(p))
-
-    joined = F.array_join(F.transform(parts, part_text), "")
+    body = F.from_json(_col(response), "choices array<struct<message:struct<content:string>>>")
+    text = F.get(body["choices"], F.lit(0))["message"]["content"]
+    texts = _texts(text)
+
+    def part_text(part: Column, at: Column) -> Column:
+        own = F.coalesce(F.get(texts, at), F.lit("null"))
+        member = F.try_variant_get(part, "$.text", "variant")
+        from_object = F.when(member.isNull(), F.lit("")).otherwise(
+            F.coalesce(F.from_json(own, "text string")["text"], F.lit("null")))
+        return F.when(_kind(part).startswith("OBJECT"), from_object).otherwise(own)
+
+    joined = F.array_join(F.transform(F.try_variant_get(content, "$", "array<variant>"), part_text), "")
     kind = content_kind(content)
     return (F.when(kind == "string", F.variant_get(content, "$", "string"))
             .when(kind == "parts", joined))
@@ -93,7 +103,7 @@ def flatten_content(response: Column | str) -> Column:
     """struct(content_kind, content_text) of a reply body."""
     content = reply_content(response)
     return F.struct(content_kind(content).alias("content_kind"),
-                    content_text(content).alias("content_text"))
+                    content_text(content, response).alias("content_text"))
 
 
 def _reject_constant(name: str):
@@ -168,18 +178,13 @@ def extract_json_array(text: Column | str) -> Column:
     return first_json_array(cleaned, bracket_slice(cleaned))
 
 
-def array_elements(array_json: Column | str) -> Column:
-    """The elements of a JSON array text as ``array<variant>``."""
-    return F.try_variant_get(F.try_parse_json(_col(array_json)), "$", "array<variant>")
-
-
-def member_text(element: Column, name: str) -> Column:
-    """A member of an object element as text.
+def object_members(array_json: Column | str, names: Sequence[str]) -> Column:
+    """For each element of a JSON array text, a struct of its members ``names`` as texts.
 
     A string member is kept exactly; absent or JSON null gives null; any
-    other value gives its JSON text.  A non-object element gives null.
+    other value gives its JSON text.  An element that is no object gives null.
     """
-    member = F.try_variant_get(element, f"$.{name}", "variant")
-    value = F.when(member.isNull() | F.is_variant_null(member), F.lit(None).cast("string")) \
-        .otherwise(_text_of(member))
-    return F.when(_kind(element).startswith("OBJECT"), value)
+    elements = F.try_variant_get(F.try_parse_json(_col(array_json)), "$", "array<variant>")
+    schema = ", ".join(f"{name} string" for name in names)
+    return F.transform(_texts(_col(array_json)), lambda text, at: F.when(
+        _kind(F.get(elements, at)).startswith("OBJECT"), F.from_json(text, schema)))

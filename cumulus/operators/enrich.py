@@ -10,13 +10,17 @@ gated.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
+import http.client
 import json
 import os
 import urllib.error
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
+from pyarrow.fs import FileSystem, FileType, LocalFileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +76,8 @@ def build_prompts(daily: DataFrame, keys: Sequence[str] = KEYS, n: int = 30,
 class HttpChatClient:
     """POSTs one chat-completion request; returns ``(status, body)``.
 
+    An HTTP error keeps its status and body; a timeout or another network error
+    gives status 0 and an empty body, so the reply is quarantined like any bad one.
     The bearer token is read from the environment variable ``token_env`` on
     the executor that sends the request, so it never travels in a column.
     """
@@ -101,17 +107,53 @@ class HttpChatClient:
                 return resp.status, resp.read().decode("utf-8")
         except urllib.error.HTTPError as err:
             return err.code, err.read().decode("utf-8", "replace")
+        except (OSError, http.client.HTTPException):
+            return 0, ""
+
+
+class ReplyLedger:
+    """Answers kept one by one in a folder that all machines share.
+
+    An answer is on disk before the next request is sent.  A task that is killed, or a
+    whole job started again, finds the answers it had and sends only the other
+    requests.  Only answers with status 200 are kept; failed requests are sent again.
+    """
+
+    def __init__(self, folder: str):
+        self.folder = folder
+
+    def answer(self, model: str, system: str, user: str,
+               client: Callable[[str, str], tuple[int, str]]) -> tuple[dt.datetime, int, str]:
+        """When the request was sent, and its status and body; sent only if unanswered."""
+        files, folder = (FileSystem.from_uri(self.folder) if "://" in self.folder or
+                         self.folder.startswith("file:") else (LocalFileSystem(), self.folder))
+        request = json.dumps([model, system, user])
+        path = f"{folder}/{hashlib.sha256(request.encode()).hexdigest()}.json"
+        if files.get_file_info(path).type == FileType.File:
+            with files.open_input_stream(path) as stream:
+                asked, status, body = json.loads(stream.read())
+            return dt.datetime.fromisoformat(asked), status, body
+        asked = dt.datetime.now(dt.timezone.utc)
+        status, body = client(system, user)
+        if status == 200:
+            files.create_dir(folder)
+            draft = f"{path}.{uuid.uuid4().hex}"
+            with files.open_output_stream(draft) as stream:
+                stream.write(json.dumps([asked.isoformat(), status, body]).encode())
+            files.move(draft, path)            # readers never see half an answer
+        return asked, status, body
 
 
 def complete_prompts(prompts: DataFrame, client: Callable[[str, str], tuple[int, str]],
-                     model: str, keys: Sequence[str] = KEYS,
-                     concurrency: int = 8) -> DataFrame:
+                     model: str, keys: Sequence[str] = KEYS, concurrency: int = 8,
+                     ledger: ReplyLedger | None = None) -> DataFrame:
     """Send each request through ``client`` and keep the raw reply.
 
     Runs on executors, at most ``concurrency`` requests at a time.  The
     result has the columns of the ``replies`` table, so stored and live
-    replies are read the same way.  Remote calls repeat on every action of
-    a lazy plan: write the result once before reading it twice.
+    replies are read the same way.  Remote calls repeat on every action of a lazy
+    plan and when a task is retried, except for requests that a ``ledger`` holds
+    the answer to.
     """
     cols = [*keys, "batch", "input_days", "system_message", "user_message"]
 
@@ -119,9 +161,13 @@ def complete_prompts(prompts: DataFrame, client: Callable[[str, str], tuple[int,
         for batch in batches:
             out = []
             for row in batch.itertuples(index=False):
-                asked = pd.Timestamp(dt.datetime.now(dt.timezone.utc))
-                status, body = client(row.system_message, row.user_message)
-                out.append((int(row.station_id), int(row.batch), asked,
+                if ledger is None:
+                    asked = dt.datetime.now(dt.timezone.utc)
+                    status, body = client(row.system_message, row.user_message)
+                else:
+                    asked, status, body = ledger.answer(model, row.system_message,
+                                                        row.user_message, client)
+                out.append((int(row.station_id), int(row.batch), pd.Timestamp(asked),
                             list(row.input_days), int(status), body))
             yield pd.DataFrame(out, columns=["station_id", "batch", "requested_at",
                                              "input_days", "http_status", "response"])
@@ -176,7 +222,7 @@ def review_replies(replies: DataFrame) -> DataFrame:
     error = _truthy(F.try_variant_get(body, "$.error", "variant"))
     content = rf.reply_content("response")
     kind = rf.content_kind(content)
-    text = rf.content_text(content)
+    text = rf.content_text(content, "response")
     df = replies.select("*", is_object.alias("_obj"), error.alias("_err"), kind.alias("_kind"),
                         text.alias("_text"))
     df = df.withColumn("_arr", F.when(F.col("_kind").isin("string", "parts"),
@@ -194,13 +240,11 @@ def review_replies(replies: DataFrame) -> DataFrame:
 def reply_elements(reviewed: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     """One row per element of each accepted reply's array, with the reply's ``carry`` columns."""
     accepted = reviewed.filter(F.col("reason").isNull())
+    members = rf.object_members("array_json", ("day_utc", "label", "summary"))
     exploded = accepted.select("request_id", "station_id", *carry,
-                               F.posexplode(rf.array_elements("array_json")).alias("pos", "_el"))
-    el = F.col("_el")
+                               F.posexplode(members).alias("pos", "_el"))
     return exploded.select("request_id", "station_id", F.col("pos").cast("int").alias("pos"),
-                           rf.member_text(el, "day_utc").alias("day_utc"),
-                           rf.member_text(el, "label").alias("label"),
-                           rf.member_text(el, "summary").alias("summary"), *carry)
+                           "_el.day_utc", "_el.label", "_el.summary", *carry)
 
 
 def labelled_days(reviewed: DataFrame, allowed: Sequence[str] = tuple(MODEL_LABELS)) -> DataFrame:

@@ -388,10 +388,12 @@ def enrich_daily(daily: DataFrame, client: Callable[[str, str], tuple[int, str]]
 
     Builds the requests, sends them once and stores the replies before
     reading them, then validates, joins and persists like the stored-reply
-    job.  Returns the enriched table as written.
+    job.  Answers are kept in the store one by one: a job started again on the same
+    store and days sends only requests without one.  Returns the enriched table.
     """
     prompts = en.build_prompts(daily, n=n, batch_size=batch_size)
-    replies = store.replace(en.complete_prompts(prompts, client, model), "replies")
+    replies = store.replace(en.complete_prompts(
+        prompts, client, model, ledger=en.ReplyLedger(store.path("_answers"))), "replies")
     reviewed = store.stage(en.review_replies(replies), "reviewed")
     store.replace(reviewed.filter(F.col("reason").isNotNull()).select(
         "request_id", "station_id", "requested_at", "http_status", "reason"),

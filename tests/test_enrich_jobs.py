@@ -1,10 +1,13 @@
 import json
 import math
+import os
+import uuid
 
 import pytest
 
 from cumulus.functions import replies as rf
 from cumulus.functions.dates import day_key as day_key_expr
+from cumulus.operators.enrich import HttpChatClient, ReplyLedger, complete_prompts
 from cumulus.plans import enrich
 from tests import reply_rules as ref
 from tests.oracle import assert_matches, rows_of, scale_dir
@@ -144,19 +147,76 @@ def test_extract_json_array_cases(spark):
 
 
 def test_parts_are_concatenated(spark):
-    # A made-up reply whose content is a list of parts.
-    body = {"choices": [{"message": {"content": [
-        {"type": "text", "text": '[{"label": "clear"}]'}]}}]}
-    df = spark.createDataFrame([(json.dumps(body),)], "r string")
+    # A made-up reply whose content is a list of unlike parts.
+    content = '["Days: ", {"text": "[1", "type": "t"}, {"type": "rule"}, 2.0, null, ' \
+              '{"text": {"b": 3.0, "a": [true]}}, {"text": null}, "{\\"text\\": 4}"]'
+    df = spark.createDataFrame([(f'{{"choices": [{{"message": {{"content": {content}}}}}]}}',)],
+                               "r string")
     row = df.select(rf.flatten_content("r").alias("c")).first().c
     assert row.content_kind == "parts"
-    assert json.loads(row.content_text) == [{"label": "clear"}]
+    assert row.content_text == 'Days: [12.0null{"b":3.0,"a":[true]}null{"text": 4}'
+
+
+def test_members_keep_their_text(spark):
+    df = spark.createDataFrame([('[{"a": 1.0, "b": {"y": 1, "x": 2.0}}, {"a": null, "b": " é"}, '
+                                 '"{}", 5, null, {"a": "1.0"}]',)], "t string")
+    got = df.select(rf.object_members("t", ("a", "b")).alias("m")).first().m
+    assert [m and tuple(m) for m in got] == [
+        ("1.0", '{"y":1,"x":2.0}'), (None, " é"), None, None, None, ("1.0", None)]
+
+
+class CountingClient:
+    """A made-up service that notes every request and breaks down after some."""
+
+    def __init__(self, folder, works_for):
+        self.folder, self.works_for = folder, works_for
+
+    def __call__(self, system, user):
+        if len(os.listdir(self.folder)) >= self.works_for:
+            raise RuntimeError("worker lost")
+        open(os.path.join(self.folder, uuid.uuid4().hex), "w").close()
+        return (200, f"re: {user}") if user != "busy" else (503, "")
+
+
+def test_answered_requests_are_never_sent_again(spark, tmp_path):
+    sent = tmp_path / "sent"
+    sent.mkdir()
+    prompts = spark.createDataFrame([(i, 0, ["2026-03-01"], "s", f"q{i}" if i else "busy")
+                                     for i in range(12)], "station_id long, batch int, "
+                                    "input_days array<string>, system_message string, user_message string")
+    ledger = ReplyLedger(f"file://{tmp_path}/answers")
+
+    def ask(works_for):
+        return complete_prompts(prompts, CountingClient(str(sent), works_for), "m", concurrency=1,
+                                ledger=ledger).collect()
+
+    with pytest.raises(Exception, match="worker lost"):
+        ask(7)
+    assert len(list(sent.iterdir())) == 7
+    replies = ask(100)
+    assert {r.station_id: r.response for r in replies} == {
+        i: f"re: q{i}" if i else "" for i in range(12)}
+    assert 12 <= len(list(sent.iterdir())) <= 13          # only the failed one may repeat
+    before = len(list(sent.iterdir()))
+    assert sorted(r.requested_at for r in ask(100) if r.station_id) == sorted(
+        r.requested_at for r in replies if r.station_id)
+    assert len(list(sent.iterdir())) == before + 1
+
+
+def test_a_timeout_gives_a_reply(monkeypatch):
+    def late(*_, **__):
+        raise TimeoutError
+
+    monkeypatch.setattr("urllib.request.urlopen", late)
+    monkeypatch.setenv("CHAT_API_TOKEN", "made-up")
+    assert HttpChatClient("http://unused.invalid", "m")("s", "u") == (0, "")
 
 
 def test_one_json_value_and_nothing_else(spark):
     texts = {'{"a": 1}': True, ' \t{"a": 1}\r\n': True, "[1, 2]\n": True, "3": True, "null": True,
              '{"a": 1} oops': False, '{"a": 1}{"b": 2}': False, '{"a": 1}, {"b": 2}': False,
-             '{"a": 1': False, "": False, " ": False}
+             '{"a": 1': False, "": False, " ": False, '{"hourly":{}}] }': False, '{"a": 1}]': False,
+             '{"a": 1}}': False, "1]": False, "1}": False, '1, "v": 2': False, "1,": False}
     df = spark.createDataFrame([(t,) for t in texts], "t string")
     got = {r.t: r.ok for r in df.select("t", rf.json_document("t").isNotNull().alias("ok")).collect()}
     assert got == texts
