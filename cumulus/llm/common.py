@@ -13,6 +13,7 @@ from cumulus.sources.tables import table_path
 # White space is the ASCII kind only; a word is anything between it.
 SPACES = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
+MOST_BROADCAST = 10_000       # rows of large groups that go to every worker
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -47,6 +48,22 @@ def remove_path(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, how: str = "inner",
+                size: str = "group_size") -> DataFrame:
+    """Join ``rows`` to their group's row; ``groups`` has one row and a ``size`` per key.
+
+    Keys that hold more than one row in ``MOST_BROADCAST`` are at most that many, so
+    their group's rows are broadcast, and however many rows share such a key, they
+    stay where they are.  The rest meet in a shuffle.
+    """
+    total = groups.agg(F.sum(size)).first()[0] or 0
+    large = F.col(size) * MOST_BROADCAST > total
+    found = rows.join(F.broadcast(groups.filter(large).withColumn("_large", F.lit(True))), key, "left")
+    rest = found.filter("_large is null").select(*rows.columns)
+    return found.filter("_large").drop("_large").unionByName(
+        rest.join(groups.filter(~large).hint("merge"), key, how))
+
+
 def with_offsets(df: DataFrame, group: str, bucket: Column, order: list[Column],
                  size: Column, name: str) -> DataFrame:
     """Add ``name``: the summed ``size`` of the rows before each row in its group.

@@ -21,7 +21,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import SPACES, read_table, stored, text_of
+from cumulus.llm.common import SPACES, join_groups, read_table, stored, text_of
 
 BLOCK_CELLS = 32_768          # cells in one bitmap of Spark's bitmap functions
 CELLS_PER_ROW = 16            # about 1.5 % of unique rows pass for repeated ones
@@ -99,10 +99,10 @@ def mark_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
                                  digest_of(text_col).alias("digest")), "digests")
     blocks = filter_blocks(digests.count())
     repeated, alone = split_repeated(digests, repeated_cells(digests, blocks), blocks)
-    groups = repeated.groupBy("digest").agg(
+    groups = stored(repeated.groupBy("digest").agg(
         F.max(_preference(F.col("n_chars"), F.col("id"))).alias("best"),
-        F.count("*").alias("group_size"))
-    marked = repeated.join(groups, "digest").select(
+        F.count("*").alias("group_size")), "text-groups")
+    marked = join_groups(repeated, groups, "digest").select(
         "id", F.bitwise_not("best.inverse_id").alias("keep_id"), "group_size", "digest")
     alone = alone.select("id", F.col("id").alias("keep_id"),
                          F.lit(1).cast("long").alias("group_size"), "digest")

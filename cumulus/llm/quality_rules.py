@@ -33,9 +33,10 @@ SYMBOLS = b"#*$%&|<>"
 LEAST_WORDS, MOST_REPEATED, WINDOW = 10, 20, 5
 TRAINING_TEXTS, TRAINING_LINES = 3_000, 64
 ROUNDS, STEP = 120, 0.5
+SHARPER = 4                   # weights still grow after the last step, all by about as much
 SPLIT_WORDS = re.compile(r"[^\x20\x09-\x0D]+").findall
 REPORT = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-          "base_failed boolean, content_share double, kept boolean")
+          "base_failed boolean, kept boolean, content_share double")
 
 
 def count_of(characters: bytes, text: str) -> int:
@@ -62,6 +63,11 @@ def repeated_words(words: list[str]) -> int:
     return int(inside.sum())
 
 
+def fails(words: list[str]) -> bool:
+    """The hard limits: too few words, or too many inside repeated windows."""
+    return len(words) < LEAST_WORDS or 100 * repeated_words(words) > MOST_REPEATED * len(words)
+
+
 def repeated_lines(lines: list[str]) -> int:
     """Lines with a word that are equal to an earlier line."""
     worded = [line for line in lines if line.strip(SPACES)]
@@ -154,7 +160,7 @@ def fit_field(texts: list[np.ndarray], good: np.ndarray) -> LineField:
         seen = label[:, :, None] * label[:, None, :]
         follows += STEP * np.einsum("tnab,tn->ab", seen * real[1:, :, None, None] - pair, lines[1:]) \
             - 1e-4 * follows
-    return LineField(features * 4, follows)
+    return LineField(features * SHARPER, follows)
 
 
 def training_stretch(text: str) -> np.ndarray:
@@ -173,10 +179,14 @@ def learn_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(
         F.broadcast(chosen), "id").select("good", "text")
 
+    def passing(batch: pd.DataFrame) -> pd.DataFrame:
+        return batch[[not fails(SPLIT_WORDS(t or "")) for t in batch["text"]]]
+
     def featured(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            stretches = [training_stretch(t or "") for t in batch["text"]]
-            yield pd.DataFrame({"good": batch["good"], "n_lines": list(map(len, stretches)),
+            batch = passing(batch)
+            stretches = list(map(training_stretch, batch["text"]))
+            yield pd.DataFrame({"good": batch["good"].array, "n_lines": list(map(len, stretches)),
                                 "lines": [part.ravel() for part in stretches]})
 
     rows = texts.mapInPandas(featured, "good int, n_lines int, lines array<double>").toPandas()
@@ -186,9 +196,9 @@ def learn_field(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text
     field = fit_field(lines, rows["good"].to_numpy())
 
     def shared(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield pd.DataFrame({"good": batch["good"], "share": [
-                field.content_share(t or "") for t in batch["text"]]})
+        for batch in map(passing, batches):
+            yield pd.DataFrame({"good": batch["good"].array, "share": [
+                field.content_share(t) for t in batch["text"]]})
 
     shares = texts.mapInPandas(shared, "good int, share double").toPandas()
     field.least_share = best_cut(shares["share"].to_numpy(), shares["good"].to_numpy())
@@ -203,8 +213,8 @@ def judge(text: str | None, field: LineField | None) -> tuple:
     failed = len(words) < LEAST_WORDS or 100 * again > MOST_REPEATED * len(words)
     share = field.content_share(text) if field else 1.0
     return (len(words), len(text) - count_of(SPACES.encode(), text), count_of(SYMBOLS, text),
-            repeated_lines(text.split("\n")), again, failed, share,
-            not failed and (field is None or share >= field.least_share))
+            repeated_lines(text.split("\n")), again, failed,
+            not failed and (field is None or share >= field.least_share), share)
 
 
 def judge_documents(docs: DataFrame, field: LineField | None, id_col: str = "doc_id",

@@ -28,7 +28,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import read_table, stored
+from cumulus.llm.common import join_groups, read_table, stored
 from cumulus.llm.components import components
 
 WORDS, MAX_BITS, SEED = 4, 4, 42
@@ -202,15 +202,18 @@ def near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     The component is named by its smallest id, over links of at most four bits.
     """
     rows = stored(fingerprints(docs, id_col, text_col, words), "fingerprints")
-    groups = stored(rows.groupBy("fp").agg(F.min("id").alias("first"))
-                    .select("fp", "first", F.col("fp").alias("rep")), "distinct-fingerprints")
+    groups = stored(rows.groupBy("fp").agg(F.min("id").alias("first"), F.count("*").alias("copies"))
+                    .select("fp", "first", "copies", F.col("fp").alias("rep")), "distinct-fingerprints")
     links = stored(near_links(groups.select("rep", "fp"), groups.count()), "near-links")
     joined = components(links)
-    named = groups.join(joined, groups["fp"] == joined["node"], "left").select(
-        "fp", "first", F.coalesce("component", "fp").alias("component"))
-    names = named.groupBy("component").agg(F.min("first").alias("component_id"))
-    of = named.select("fp", "component").join(names, "component").select("fp", "component_id")
-    return rows.join(of, "fp").select(
+    named = stored(groups.join(joined, groups["fp"] == joined["node"], "left").select(
+        "fp", "first", "copies", F.coalesce("component", "fp").alias("component")), "components")
+    names = stored(named.groupBy("component").agg(
+        F.min("first").alias("component_id"), F.count("*").alias("fingerprints")), "component-names")
+    of = join_groups(named.select("fp", "copies", "component"), names, "component",
+                     size="fingerprints")
+    of = stored(of.select("fp", "copies", "component_id"), "named-fingerprints")
+    return join_groups(rows, of, "fp", size="copies").select(
         F.col("id").alias(id_col), F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"),
         "component_id")
 

@@ -67,7 +67,9 @@ def near_words(words: DataFrame) -> DataFrame:
     def among(kind: str, nth: int = 1) -> Column:
         return F.nth_value(F.when(F.expr(kind), F.col("rank")), nth, ignoreNulls=True).over(group)
 
-    scanned = rotations(words).select(
+    # A small table of words unfolds to many rotations, in as many tasks as there are cores.
+    spread = words.repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
+    scanned = rotations(spread).select(
         "word", "rank", "cut", "first", F.count_if("cut").over(group).alias("cuts"),
         F.count_if(F.col("cut") & F.col("first")).over(group).alias("firsts"),
         among("cut").alias("top"), among("cut", 2).alias("second"),

@@ -1,12 +1,12 @@
 """Toxicity by a weighted finite-state grammar over clauses.
 
-Small transducers each rewrite the words of a clause to symbols: insults and
-threats, the people they may aim at, negations, and verbs of reported speech.
-Composed, they run as one automaton over the whole clause, from both ends.  It
-remembers whether the clause aims at somebody, is negated or reports another's
-words, and reads out each insult or threat together with that state, so neither
-"he said you are no idiot" nor "'you idiot', he said" counts like "you idiot".  A text's score is a logistic function
-of the weighted readings of its clauses.
+The words of a clause become symbols, which small transducers rewrite one after the
+other: a verb of harm and the person it is done to make a threat; insults and threats
+are marked when a negation governs them, when they aim at somebody, and when they
+report another's words.  Composed, the transducers are one table, and a second table
+reads the clause backwards for what stands behind an insult.  So "you are no idiot" and
+"'you idiot', he said" do not count like "you idiot, i do not care".  A text's score is
+a logistic function of the weighted readings of its clauses.
 
 Insulting words and word beginnings are learned from labelled texts: they occur
 behind many different words in toxic texts and hardly ever in others.  Counting
@@ -14,16 +14,15 @@ different preceding words keeps copies of one text from teaching their own
 vocabulary.  Only texts are read, never other columns of a document.
 
 Null and empty texts get the score of a text without any reading.  Without
-labels of both kinds, only the built-in threats count.
+labels of both kinds, only threats count.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from itertools import accumulate
 
 import ahocorasick
 import numpy as np
@@ -33,29 +32,105 @@ from pyspark.sql import functions as F
 
 from cumulus.llm.common import read_table, text_of
 
-# English, German, French and Spanish words that the small transducers accept.
-THREATS = ["kill you", "hurt you", "destroy you", "beat you", "bring dich um", "töte dich",
-           "je vais te tuer", "te voy a matar"]
-TARGETS = {"you", "your", "he", "she", "they", "him", "her", "them", "du", "dich", "dir", "ihr",
-           "er", "sie", "tu", "te", "toi", "vous", "il", "elle", "eres", "usted", "él", "ella"}
-NEGATIONS = {"not", "no", "never", "isn't", "aren't", "nicht", "kein", "keine", "nie", "ne", "pas",
-             "jamais", "nunca", "jamás"}
-REPORTS = {"said", "says", "called", "wrote", "claimed", "quoted", "sagte", "nannte", "schrieb",
-           "disait", "appelé", "écrit", "dijo", "llamó", "escribió"}
+# Symbols.  The first eight are readings: an insult or a threat, plain, aimed at somebody,
+# negated or reported.
 PLAIN, AIMED, NEGATED, REPORTED = range(4)
-INSULT, THREAT = 0, 4                 # a reading is one of these plus the state
-STATES = (dict.fromkeys(TARGETS, AIMED) | dict.fromkeys(NEGATIONS, NEGATED)
-          | dict.fromkeys(REPORTS, REPORTED))
+INSULT, THREAT = 0, 4
+HARM, YOU, TO_YOU, PERSON, NEGATION, REPORT, BREAK, WORD = range(8, 16)
+
+# English, German, French and Spanish words by symbol.
+LEXICON = {word: symbol for symbol, words in {
+    HARM: "kill hurt destroy beat stab bring töte töten schlage schlagen tuer frapper matar golpear",
+    YOU: "you",
+    TO_YOU: "dich dir te toi vous",
+    PERSON: "your he she they him her them du ihr er sie tu il elle eres usted él ella",
+    NEGATION: "not no never isn't aren't don't won't nicht kein keine nie ne pas jamais nunca jamás",
+    REPORT: "said says called wrote claimed quoted sagte nannte schrieb disait appelé écrit dijo "
+            "llamó escribió",
+}.items() for word in words.split()}
 CLAUSE_ENDS = ".!?;:\n"
 NEXT_END = re.compile(f"[{CLAUSE_ENDS}]").search
-QUOTES = "\"'()[]“”„‘’«»"
+WORDS = re.compile(r"[^\W\d_](?:[^\W\d_]|['’](?=[^\W\d_]))*|,").findall
 
 TRAINING_TEXTS = 12_000               # most labelled texts that are learned from
 STEM_LENGTHS = (4, 5, 6)
-LEAST_RATIO = 5.0                     # natural log of toxic against other use
+LEAST_RATIO = 4.0                     # natural log of toxic against other use
+LEAST_SOURCES = 3                     # different texts that a stem must be found in
 PREDICTED = 0.7
 
 
+def marked(symbol: int, mark: int) -> int:
+    """A reading with the stronger of its own mark and ``mark``; other symbols as they are."""
+    if symbol >= HARM or symbol >= THREAT and mark == AIMED:      # threats always aim
+        return symbol
+    return symbol // 4 * 4 + max(symbol % 4, mark)
+
+
+# Transducers: from a state and a symbol to the next state and what is written.
+
+def threats(state: int, symbol: int) -> tuple[int, int]:
+    """A verb of harm up to one word before "you", or up to two words after "dich", "te"."""
+    if symbol in (YOU, TO_YOU) and state in (1, 2) or symbol == HARM and state >= 3:
+        return 0, THREAT
+    if symbol in (HARM, TO_YOU):
+        return (1 if symbol == HARM else 3), symbol
+    return {1: 2, 3: 4, 4: 5}.get(state, 0), symbol
+
+
+def negations(state: int, symbol: int) -> tuple[int, int]:
+    """A negation governs what follows it, up to a comma."""
+    state = {NEGATION: 1, BREAK: 0}.get(symbol, state)
+    return state, marked(symbol, NEGATED) if state else symbol
+
+
+def closing_negations(state: int, symbol: int) -> tuple[int, int]:
+    """Read backwards: a negation that closes its part of the clause governs all of it."""
+    if symbol == BREAK:
+        return 0, symbol
+    state = state or (2 if symbol == NEGATION else 1)
+    return state, marked(symbol, NEGATED) if state == 2 else symbol
+
+
+def targets(state: int, symbol: int) -> tuple[int, int]:
+    """A clause that names a person aims its insults at them."""
+    written = marked(symbol, AIMED) if state else symbol
+    return int(state or symbol in (YOU, TO_YOU, PERSON) or THREAT <= symbol < HARM), written
+
+
+def reports(state: int, symbol: int) -> tuple[int, int]:
+    """A verb of speech makes the whole clause another's words."""
+    return int(state or symbol == REPORT), marked(symbol, REPORTED) if state else symbol
+
+
+def composed(*steps: Callable[[int, int], tuple[int, int]]) -> list[list[tuple[int, int]]]:
+    """One table for transducers that each read what the one before writes."""
+    number, queue, table = {(0,) * len(steps): 0}, [(0,) * len(steps)], []
+    for states in queue:
+        table.append([])
+        for written in range(WORD + 1):
+            after = []
+            for step, state in zip(steps, states):
+                state, written = step(state, written)
+                after.append(state)
+            if tuple(after) not in number:
+                number[tuple(after)] = len(queue)
+                queue.append(tuple(after))
+            table[-1].append((number[tuple(after)], written))
+    return table
+
+
+FORWARD = composed(threats, negations, targets, reports)
+BACKWARD = composed(closing_negations, targets, reports)
+
+
+def rewritten(symbols: Iterable[int], table: list[list[tuple[int, int]]]) -> list[int]:
+    state, out = 0, []
+    for symbol in symbols:
+        state, written = table[state][symbol]
+        out.append(written)
+    return out
+
+
 @dataclass
 class Grammar:
     """Insulting stems, a weight for each reading, and the weight of none."""
@@ -69,18 +144,22 @@ def learn_stems(texts: DataFrame) -> list[str]:
     """Words ("word$") and beginnings ("wor") that toxic texts use as insults.
 
     ``texts`` has ``text`` and ``toxic``.  A stem is kept when chance alone would
-    hardly give any stem such a share of toxic uses.
+    hardly give any stem such a share of toxic uses, other texts use it far less,
+    and it is not the odd vocabulary of one or two texts.
     """
     words = F.regexp_extract_all(F.lower("text"), F.lit(r"[\p{L}\p{M}']+"), F.lit(0))
-    numbered = texts.select("toxic", F.concat(F.array(F.lit("")), words).alias("w"))
-    pairs = numbered.select("toxic", F.explode(F.arrays_zip(
+    numbered = texts.select("toxic", F.xxhash64("text").alias("source"),
+                            F.concat(F.array(F.lit("")), words).alias("w"))
+    pairs = numbered.select("toxic", "source", F.explode(F.arrays_zip(
         F.slice("w", 1, F.size("w") - 1).alias("before"),
-        F.slice("w", 2, F.size("w")).alias("word"))).alias("p")).select("toxic", "p.*")
+        F.slice("w", 2, F.size("w")).alias("word"))).alias("p")).select("toxic", "source", "p.*")
     stems = F.array(F.concat("word", F.lit("$")), *(
         F.when(F.length("word") >= n, F.substring("word", 1, n)) for n in STEM_LENGTHS))
-    used = (pairs.groupBy("word", "before").agg(F.min("toxic").alias("toxic"))
-            .select("toxic", F.explode(stems).alias("stem")).filter("stem is not null")
-            .groupBy("stem").agg(F.sum("toxic").alias("toxic"),
+    used = (pairs.groupBy("word", "before").agg(F.min("toxic").alias("toxic"),
+                                                F.min("source").alias("source"))
+            .select("toxic", "source", F.explode(stems).alias("stem")).filter("stem is not null")
+            .groupBy("stem").agg(F.count_distinct("source").alias("sources"),
+                                 F.sum("toxic").alias("toxic"),
                                  F.sum(1 - F.col("toxic")).alias("other")))
     total = used.filter("stem like '%$'").agg(F.sum("toxic"), F.sum("other"), F.count("*")).first()
     if not total[0] or not total[1]:
@@ -90,58 +169,43 @@ def learn_stems(texts: DataFrame) -> list[str]:
     ratio = F.log((F.col("toxic") + 0.5) / total[0]) - F.log((F.col("other") + 0.5) / total[1])
     # Each kept stem needs ``least`` toxic uses, which bounds their number.
     kept = {r.stem for r in used.filter(
-        (F.col("toxic") >= least) & (ratio >= LEAST_RATIO)).select("stem").collect()}
+        (F.col("toxic") >= least) & (ratio >= LEAST_RATIO)
+        & (F.col("sources") >= LEAST_SOURCES)).select("stem").collect()}
     return sorted(s for s in kept if not any(s[:n] in kept for n in STEM_LENGTHS if n < len(s)))
 
 
 class Reader:
-    """The composed transducer: readings of a text's clauses."""
+    """Readings of a text's clauses.  Only clauses with an insult or a verb of harm are read."""
 
     def __init__(self, stems: list[str]):
-        self.words = ahocorasick.Automaton()
-        for threat in THREATS:
-            self.words.add_word(threat, (THREAT, len(threat), True))
-        for stem in stems:
-            bare = stem.rstrip("$")
-            self.words.add_word(bare, (INSULT, len(bare), stem != bare))
-        self.words.make_automaton()
+        self.stems = set(stems)
+        self.search = ahocorasick.Automaton()
+        for word in [*(s.rstrip("$") for s in stems), *(w for w, s in LEXICON.items() if s == HARM)]:
+            self.search.add_word(word, word)
+        self.search.make_automaton()
+
+    def symbol(self, word: str) -> int:
+        if word == ",":
+            return BREAK
+        if f"{word}$" in self.stems or any(word[:n] in self.stems for n in STEM_LENGTHS):
+            return INSULT
+        return LEXICON.get(word, WORD)
 
     def readings(self, text: str | None) -> np.ndarray:
         """How often each reading occurs in the text."""
-        counts = np.zeros(8)
-        lower, last, high = (text or "").lower(), -1, 0
-        clauses = []                  # start, end and matches of clauses with a match
-        for end, (kind, length, whole) in self.words.iter(lower):
-            start = end - length + 1
-            if start <= last or start and lower[start - 1].isalpha() or \
-                    whole and lower[end + 1:end + 2].isalpha():
+        counts, lower, high = np.zeros(8), (text or "").lower(), -1
+        for end, _ in self.search.iter(lower):
+            if end < high:
                 continue
-            while lower[end + 1:end + 2].isalpha():
-                end += 1
-            last = end
-            if not clauses or start >= high:
-                low = max(high, 1 + max(lower.rfind(mark, high, start) for mark in CLAUSE_ENDS))
-                close = NEXT_END(lower, end + 1)
-                high = close.start() if close else len(lower)
-                clauses.append((low, high, []))
-            clauses[-1][2].append((start, end + 1, kind))
-        for low, high, matches in clauses:
-            for (*_, kind), state in zip(matches, self._states(lower, low, high, matches)):
-                counts[kind + state] += 1
+            low = 1 + max(lower.rfind(mark, max(high, 0), end) for mark in CLAUSE_ENDS)
+            close = NEXT_END(lower, end)
+            low, high = max(low, high), close.start() if close else len(lower)
+            symbols = rewritten(map(self.symbol, WORDS(lower[low:high])), FORWARD)
+            for symbol in rewritten(reversed(symbols), BACKWARD):
+                if symbol < HARM:
+                    counts[symbol] += 1
         return counts
 
-    @staticmethod
-    def _states(text: str, low: int, high: int, matches: list[tuple[int, int, int]]) -> list[int]:
-        """For each match of a clause, the strongest state in the rest of the clause."""
-        cuts = [low, *(at for match in matches for at in match[:2]), high]
-        parts = [max((STATES.get(word.strip(QUOTES), PLAIN)
-                      for word in text[a:b].replace(",", " ").split()), default=PLAIN)
-                 for a, b in zip(cuts, cuts[1:])]
-        before = list(accumulate(parts, max))
-        after = list(accumulate(reversed(parts), max))[::-1]
-        # Matches are every other part, from the second on.
-        return list(map(max, before[:-1:2], after[2::2]))
-
 
 def fit_weights(readings: np.ndarray, toxic: np.ndarray, rounds: int = 30) -> tuple[np.ndarray, float]:
     """Penalised logistic regression by Newton steps; weights start at one."""

@@ -31,7 +31,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cumulus.llm.common import fresh_path, read_table, stored
+from cumulus.llm.common import fresh_path, join_groups, read_table, stored
+from cumulus.llm.exact_dedup import filter_blocks, repeated_cells, split_repeated
 
 LEAST_SHARED = 1_000
 FRAME_BYTES = 1 << 20           # plain bytes after which a frame is closed
@@ -154,16 +155,24 @@ def _payload(column: str) -> Column:
 def with_originals(pages: DataFrame) -> DataFrame:
     """``page_id, url, html`` plus ``original``: the response a page revisits.
 
-    Digests are grouped first, so only those that repeat take part in the join.
+    Originals are found among digests alone.  Pages whose digest cannot repeat keep
+    their place; only the others are shuffled with their payload.
     """
-    rows = pages.select("page_id", "url", _payload("html").alias("html"),
-                        F.sha1(_payload("html")).alias("digest"))
-    shared = (rows.filter(F.octet_length("html") >= LEAST_SHARED).groupBy("digest")
-              .agg(F.max("page_id").alias("largest"), F.count("*").alias("pages"))
-              .filter("pages > 1").select(F.col("digest").alias("shared"), "largest"))
-    return rows.join(shared, rows["digest"] == shared["shared"], "left").select(
-        "page_id", "url", "html", F.when(F.col("page_id") != F.col("largest"), F.col("largest"))
-        .alias("original"))
+    large = F.octet_length(_payload("html")) >= LEAST_SHARED
+    digest = F.when(large, F.sha1(_payload("html"))).alias("digest")
+    digests = stored(pages.select("page_id", digest).filter("digest is not null"), "page-digests")
+    blocks = filter_blocks(digests.count())
+    cells = stored(repeated_cells(digests, blocks), "repeated-cells")
+    shared = stored(split_repeated(digests, cells, blocks)[0].groupBy("digest").agg(
+        F.max("page_id").alias("largest"), F.count("*").alias("group_size"))
+        .filter("group_size > 1"), "shared-digests")
+    rows = pages.select(F.struct("page_id", "url", _payload("html").alias("html")).alias("page"), digest)
+    repeated, alone = split_repeated(rows.filter("digest is not null"), cells, blocks)
+    found = join_groups(repeated, shared, "digest", "left").select("page", "largest")
+    single = alone.unionByName(rows.filter("digest is null")).select(
+        "page", F.lit(None).cast(shared.schema["largest"].dataType).alias("largest"))
+    return found.unionByName(single).select("page.*", F.when(
+        F.col("page.page_id") != F.col("largest"), F.col("largest")).alias("original"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:

@@ -73,7 +73,7 @@ def test_measures_equal_plain_counts():
         failed = size < 10 or 100 * again > 20 * size
         assert got == (size, sum(map(len, words)), sum(c in "#*$%&|<>" for c in text),
                        sum(line in lines[:i] for i, line in enumerate(lines)), again, failed,
-                       1.0, not failed)
+                       not failed, 1.0)
     assert quality_rules.judge(None, None)[:6] == (0, 0, 0, 0, 0, True)
 
 

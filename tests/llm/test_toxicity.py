@@ -47,6 +47,18 @@ def test_readings_depend_on_the_clause():
     assert reader.readings("oaf " * 50_000)[0] == 50_000
 
 
+def test_a_negation_only_affects_what_it_governs():
+    reader = toxicity.Reader(["blor"])
+    state = {"you blorbo, i do not care": 1, "you blorbo i do not care": 1, "no, you blorbo": 1,
+             "you are not kind, you blorbo": 1, "never, you are no blorbo": 2,
+             "i will not hurt you": 6, "he said he will kill you": 7, "ich bringe das um dich": None,
+             "te voy a matar": 4, "je vais te tuer": 4, "ich töte dich": 4, "you kill time": None,
+             "he beat her": None, "kill all of you": None}
+    for text, reading in state.items():
+        expected = [] if reading is None else [reading]
+        assert np.flatnonzero(reader.readings(text)).tolist() == expected, text
+
+
 def test_odd_tables(spark):
     docs = spark.createDataFrame([(1, None, 5.0), (1, "", 5.0), (None, "i will kill you", 5.0)],
                                  "doc_id long, text string, readings double")
