@@ -6,10 +6,13 @@ never staged); its rows at or after the cutoff replace or insert staged rows.
 Because a skipped row is always older than the latest staged hour, that latest
 hour is simply the maximum of the starting table's and of all smaller loads'.
 
+So only loads that raise a station's latest hour are remembered, a staircase that
+grows with the time covered and not with the number of loads.
+
 Staged rows keep their load and row id, so rows of any load merge by comparing
 ids, in any order and any number of times.  Only one thing can undo a merge: rows
-that raise the cutoff of a greater load already applied.  The few hours between
-the old and the new cutoff are then chosen again from the raw log.
+that raise the cutoff of a greater load already applied.  A staged row then stands
+before its load's cutoff, and its hour is chosen again from the raw log.
 
 Staging and the daily table are partitioned by date; each micro-batch rewrites
 only the dates it touched, from a finished copy that a replay uses again.
@@ -17,6 +20,8 @@ only the dates it touched, from a finished copy that a replay uses again.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -34,8 +39,7 @@ DAILY_COLUMNS = [f.name for f in DAILY.fields]
 # an empty frame has no data files to take a schema from.
 STAGED_STORE = with_fields(STAGED_HOURLY, "load_id BIGINT, row_id STRING, ts_date DATE")
 DAILY_STORE = with_fields(DAILY, "day_date DATE")
-LOADS_STORE = ("station_id BIGINT, load_id BIGINT, latest TIMESTAMP_NTZ, earliest TIMESTAMP_NTZ, "
-               "batch_id BIGINT")
+STEPS_STORE = "station_id BIGINT, load_id BIGINT, latest TIMESTAMP_NTZ, batch_id BIGINT"
 STAGED_COLUMNS = [f.name for f in STAGED_STORE.fields]
 
 # The same result stated as one batch query: loads applied in load-id order.
@@ -95,35 +99,60 @@ def _with_placeholders(df: DataFrame, dates: list, column: str) -> DataFrame:
     return df.unionByName(fill.select(*nulls, column))
 
 
-def load_cutoffs(loads: DataFrame, seed_latest: DataFrame, lookback_days: int = 3) -> DataFrame:
-    """``loads`` with the ``cutoff`` of each, and its ``old_cutoff`` before this batch.
-
-    ``loads`` holds one row per station and load: its ``latest`` hour, and the
-    ``known_latest`` hour of the rows that earlier batches brought.
-    """
-    smaller = (Window.partitionBy("station_id").orderBy("load_id")
-               .rowsBetween(Window.unboundedPreceding, -1))
+def _cutoff(latest: Column, lookback_days: int) -> Column:
+    """Where a load's rows begin to count when ``latest`` is the latest hour staged before it."""
+    return F.coalesce(latest - F.make_dt_interval(F.lit(lookback_days)),
+                      F.lit(EPOCH).cast("timestamp_ntz"))
 
-    def cutoff(latest: str) -> Column:
-        staged = F.greatest("seed_latest", F.max(latest).over(smaller))
-        return F.coalesce(staged - F.make_dt_interval(F.lit(lookback_days)),
-                          F.lit(EPOCH).cast("timestamp_ntz"))
 
-    return (loads.join(seed_latest, "station_id", "left")
-            .withColumn("cutoff", cutoff("latest"))
-            .withColumn("old_cutoff", cutoff("known_latest")).drop("seed_latest"))
+def staircase(known: DataFrame, brought: DataFrame, seed_latest: DataFrame) -> DataFrame:
+    """The loads that raise their station's latest hour above that of all smaller ones.
 
+    ``known`` holds the steps so far and ``brought`` the latest hours of a batch's loads.
+    ``reached`` is the latest hour up to and including the load, ``known_reached`` the
+    same without this batch, and ``is_new`` marks steps to remember.
+    """
+    merged = (known.withColumn("known_latest", F.col("latest"))
+              .unionByName(brought, allowMissingColumns=True)
+              .groupBy("station_id", "load_id")
+              .agg(F.max("latest").alias("latest"), F.max("known_latest").alias("known_latest"))
+              .join(seed_latest, "station_id", "left"))
+    by_load = Window.partitionBy("station_id").orderBy("load_id")
+    upto = by_load.rowsBetween(Window.unboundedPreceding, 0)
+    before = F.greatest("seed_latest", F.max("latest").over(
+        by_load.rowsBetween(Window.unboundedPreceding, -1)))
+    return (merged.withColumn("before", before)
+            .withColumn("reached", F.greatest("seed_latest", F.max("latest").over(upto)))
+            .withColumn("known_reached", F.greatest("seed_latest", F.max("known_latest").over(upto)))
+            .withColumn("was_staged", F.max("known_latest").over(
+                Window.partitionBy("station_id")).isNotNull())
+            .filter(F.col("before").isNull() | (F.col("latest") > F.col("before")))
+            .withColumn("is_new", ~F.col("latest").eqNullSafe(F.col("known_latest")))
+            .drop("before", "known_latest", "seed_latest"))
+
+
+def risen_cutoffs(steps: DataFrame, lookback_days: int = 3) -> DataFrame:
+    """Per station, the hours ``low <= ts_utc < high`` that a cutoff moved across.
+
+    Only rows staged from loads can be there, so stations without any are left out.
+    """
+    low, high = (_cutoff(F.col(c), lookback_days) for c in ("known_reached", "reached"))
+    return (steps.filter("was_staged").filter(high > low).groupBy("station_id")
+            .agg(F.min(low).alias("low"), F.max(high).alias("high")))
 
-def reopened_hours(loads: DataFrame) -> DataFrame:
-    """Per station, the hours ``low <= ts_utc < high`` whose choice may have changed.
 
-    These lie between the old and the new cutoff of a load already applied.
-    """
-    return (loads.filter((F.col("cutoff") > F.col("old_cutoff"))
-                         & (F.col("known_earliest") < F.col("cutoff")))
-            .groupBy("station_id")
-            .agg(F.min(F.greatest("old_cutoff", "known_earliest")).alias("low"),
-                 F.max("cutoff").alias("high")))
+def load_cutoffs(loads: DataFrame, steps: DataFrame, seed_latest: DataFrame,
+                 lookback_days: int = 3) -> DataFrame:
+    """The distinct ``station_id, load_id`` of ``loads`` with the ``cutoff`` of each."""
+    smaller = (Window.partitionBy("station_id").orderBy("load_id")
+               .rangeBetween(Window.unboundedPreceding, -1))
+    wanted = loads.select("station_id", "load_id").distinct()
+    latest = F.greatest("seed_latest", F.max("latest").over(smaller))
+    return (wanted.withColumn("wanted", F.lit(True))
+            .unionByName(steps.select("station_id", "load_id", "latest"), allowMissingColumns=True)
+            .join(seed_latest, "station_id", "left")
+            .withColumn("cutoff", _cutoff(latest, lookback_days))
+            .filter("wanted").select("station_id", "load_id", "cutoff"))
 
 
 def _init(spark: SparkSession, data_dir: str, store: TableStore) -> None:
@@ -148,66 +177,65 @@ def _as_staged(rows: DataFrame) -> DataFrame:
             .withColumn("ts_date", F.to_date("ts_utc")).select(*STAGED_COLUMNS))
 
 
-def _summary(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("station_id", "load_id").agg(
-        F.max("ts_utc").alias("latest"), F.min("ts_utc").alias("earliest"))
-
-
-def _after_cutoff(rows: DataFrame, loads: DataFrame) -> DataFrame:
-    cutoffs = broadcast_if_small(loads.select("station_id", "load_id", "cutoff"))
-    return (rows.join(cutoffs, ["station_id", "load_id"])
-            .filter(F.col("ts_utc") >= F.col("cutoff")).drop("cutoff"))
-
-
-def _inside(rows: DataFrame, hours: DataFrame, how: str) -> DataFrame:
-    """Rows inside (``left_semi``) or outside (``left_anti``) their station's ``hours``."""
-    return rows.alias("r").join(broadcast_if_small(hours).alias("h"), (
-        (F.col("r.station_id") == F.col("h.station_id"))
-        & (F.col("r.ts_utc") >= F.col("h.low")) & (F.col("r.ts_utc") < F.col("h.high"))), how)
+def _between(low: dt.datetime, high: dt.datetime) -> Column:
+    """``low <= ts_utc < high`` with literals, which file statistics can skip by."""
+    low, high = (F.lit(str(hour)).cast("timestamp_ntz") for hour in (low, high))
+    return (F.col("ts_utc") >= low) & (F.col("ts_utc") < high)
 
 
 def _merge(batch: DataFrame, batch_id: int, store: TableStore, raw: DataFrame, seed: DataFrame,
            lookback_days: int) -> tuple[DataFrame, DataFrame]:
-    """The touched dates of staging with ``batch`` applied, and the batch's loads."""
-    brought = store.stage(_summary(batch), "brought_loads")
-    known = (store.read("loads", LOADS_STORE).filter(F.col("batch_id") < batch_id)
-             .join(brought.select("station_id").distinct(), "station_id", "left_semi")
-             if store.exists("loads") else brought.limit(0))
-    loads = (known.select("station_id", "load_id", "latest", "earliest",
-                          F.col("latest").alias("known_latest"),
-                          F.col("earliest").alias("known_earliest"))
-             .unionByName(brought, allowMissingColumns=True)
-             .groupBy("station_id", "load_id")
-             .agg(*[F.max(c).alias(c) for c in ("latest", "known_latest")],
-                  *[F.min(c).alias(c) for c in ("earliest", "known_earliest")]))
-    loads = store.stage(load_cutoffs(loads, store.read("seed_latest"), lookback_days), "cutoffs")
-    hours = store.stage(reopened_hours(loads), "reopened_hours")
-    delta = store.stage(_as_staged(_after_cutoff(batch, loads)), "delta")
+    """The touched dates of staging with ``batch`` applied, and the batch's new steps."""
+    latest = store.read("seed_latest")
+    brought = store.stage(batch.groupBy("station_id", "load_id")
+                          .agg(F.max("ts_utc").alias("latest")), "brought_loads")
+    known = store.read("steps", STEPS_STORE) if store.exists("steps") else (
+        batch.sparkSession.createDataFrame([], STEPS_STORE))
+    known = (known.filter(F.col("batch_id") < batch_id).drop("batch_id")
+             .join(brought.select("station_id").distinct(), "station_id", "left_semi"))
+    steps = store.stage(staircase(known, brought, latest), "steps")
+
+    def with_cutoff(rows: DataFrame) -> DataFrame:
+        cutoffs = load_cutoffs(rows, steps, latest, lookback_days)
+        return rows.join(broadcast_if_small(cutoffs), ["station_id", "load_id"])
+
+    def in_time(rows: DataFrame) -> DataFrame:
+        return _as_staged(with_cutoff(rows).filter(F.col("ts_utc") >= F.col("cutoff")))
+
+    delta = store.stage(in_time(batch), "delta")
+    touched = {r[0] for r in delta.select("ts_date").distinct().collect()}
+
+    risen = store.stage(risen_cutoffs(steps, lookback_days), "risen_cutoffs")
+    low, high = risen.agg(F.min("low"), F.max("high")).first()
+    undone = None
+    if low is not None:
+        dates = F.col("ts_date").between(F.lit(low.date()), F.lit(high.date()))
+        moved = (_staged(store).filter(dates & _between(low, high) & F.col("load_id").isNotNull())
+                 .join(broadcast_if_small(risen), "station_id")
+                 .filter((F.col("ts_utc") >= F.col("low")) & (F.col("ts_utc") < F.col("high"))))
+        undone = store.stage(with_cutoff(moved).filter(F.col("ts_utc") < F.col("cutoff"))
+                             .select("station_id", "ts_utc", "ts_date"), "undone_hours")
+        low, high = undone.agg(F.min("ts_utc"), F.max("ts_utc") + F.make_dt_interval(F.lit(1))).first()
+    if low is not None:
+        touched |= {r[0] for r in undone.select("ts_date").distinct().collect()}
 
     # The touched dates are few (bounded by the calendar); as literals they
     # prune the date partitions of staging and the daily table.
-    low, high = hours.agg(F.min("low"), F.max("high")).first()
-    dates = delta.select("ts_date").unionByName(hours.select(
-        F.explode(F.sequence(F.to_date("low"), F.to_date("high"))).alias("ts_date")))
-    touched = [r[0] for r in dates.distinct().collect()]
+    touched = sorted(touched)
     rows = _staged(store).filter(F.col("ts_date").isin(touched))
     if low is not None:
-        # Literal bounds let file statistics skip the other hours of the raw log.
-        low, high = (F.lit(str(hour)).cast("timestamp_ntz") for hour in (low, high))
-        span = (F.col("ts_utc") >= low) & (F.col("ts_utc") < high)
-        again = store.stage(_inside(raw.filter(span), hours, "left_semi")
-                            .join(loads, ["station_id", "load_id"], "left_semi"), "reopened_rows")
-        # The log may already hold rows that no batch has brought yet.  Their
-        # latest hours count once they arrive.
-        brought = brought.unionByName(
-            _summary(again).withColumn("latest", F.lit(None).cast("timestamp_ntz")))
-        rows = (_inside(rows, hours, "left_anti")
-                .unionByName(_as_staged(_inside(seed.filter(span), hours, "left_semi")))
-                .unionByName(_as_staged(_after_cutoff(again, loads))))
+        hours = broadcast_if_small(undone.select("station_id", "ts_utc"))
+        key = ["station_id", "ts_utc"]
+        again = store.stage(raw.filter(_between(low, high)).join(hours, key, "left_semi"),
+                            "reopened_rows")
+        rows = (rows.join(hours, key, "left_anti")
+                .unionByName(_as_staged(seed.filter(_between(low, high)).join(hours, key, "left_semi")))
+                .unionByName(in_time(again)))
     merged = staging.latest_per_key(rows.unionByName(delta), order=[
         F.col("load_id").desc_nulls_last(), F.col("row_id").desc_nulls_last()])
     merged = store.stage(merged, "chosen_rows")
-    return _with_placeholders(merged, touched, "ts_date"), brought
+    new_steps = steps.filter("is_new").select("station_id", "load_id", "latest")
+    return _with_placeholders(merged, touched, "ts_date"), new_steps
 
 
 def apply_loads(batch: DataFrame, batch_id: int, store: TableStore, raw: DataFrame,
@@ -222,12 +250,12 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore, raw: DataFra
     batch replayed after a failure finds that copy and writes it again, so an
     interrupted overwrite loses nothing.
     """
-    hours_name, loads_name = f"batch-{batch_id}-hours", f"batch-{batch_id}-loads"
+    hours_name, steps_name = f"batch-{batch_id}-hours", f"batch-{batch_id}-steps"
     if not store.is_staged(hours_name):
         batch = batch.persist()
         try:
-            merged, brought = _merge(batch, batch_id, store, raw, seed, lookback_days)
-            store.stage(brought.withColumn("batch_id", F.lit(batch_id).cast("bigint")), loads_name)
+            merged, steps = _merge(batch, batch_id, store, raw, seed, lookback_days)
+            store.stage(steps.withColumn("batch_id", F.lit(batch_id).cast("bigint")), steps_name)
             store.stage(merged, hours_name)
         finally:
             batch.unpersist()
@@ -239,9 +267,9 @@ def apply_loads(batch: DataFrame, batch_id: int, store: TableStore, raw: DataFra
     touched = [r[0] for r in merged.select("ts_date").distinct().collect()]
     store.overwrite_partitions(_with_placeholders(daily, touched, "day_date"), "daily",
                                ["day_date"])
-    store.overwrite_partitions(store.staged(loads_name, LOADS_STORE), "loads", ["batch_id"])
+    store.overwrite_partitions(store.staged(steps_name, STEPS_STORE), "steps", ["batch_id"])
     store.drop_staged(hours_name)
-    store.drop_staged(loads_name)
+    store.drop_staged(steps_name)
 
 
 def stream_stage_and_rollup(spark: SparkSession, data_dir: str,

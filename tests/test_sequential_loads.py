@@ -16,6 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from cumulus import schemas
 from cumulus.sources.tables import TableStore
@@ -126,3 +127,16 @@ def test_replay_after_an_interrupted_overwrite_keeps_all_rows(spark, scratch, mo
     monkeypatch.setattr(TableStore, "overwrite_partitions", write)
     ss.apply_loads(log, 0, TableStore(spark, store.root), log, seed)
     assert _temperatures(store) == _sequential(staged, raw)
+
+
+def test_only_loads_that_raise_the_latest_hour_are_remembered(spark, scratch):
+    # Sixty made-up loads an hour apart; every twentieth reaches a day further ahead.
+    raw = _raw([(1, load, hour, float(load), 0) for load in range(1, 61)
+                for hour in (load, 24 * (1 + load // 20) + 60)])
+    staged, store, seed, records = _start(spark, scratch, [(1, 0, 5.0)], raw)
+    log = spark.createDataFrame(records, schemas.RAW_HOURLY)
+    for batch_id, part in enumerate((F.col("load_id") <= 30, F.col("load_id") > 31,
+                                     F.col("load_id") == 31)):
+        ss.apply_loads(log.filter(part), batch_id, store, log, seed)
+    assert _temperatures(store) == _sequential(staged, raw)
+    assert store.read("steps").count() == 4
