@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cumulus.operators import staging
 from cumulus.operators.rollup import utc_day
 from cumulus.operators.sizing import broadcast_if_small
 
@@ -75,3 +76,29 @@ def settled_days(raw: DataFrame, starts: DataFrame) -> DataFrame:
     return hours.groupBy("station_id", "day_utc").agg(
         F.avg("latest.temperature_2m").alias("avg_temp_2m"), F.avg("forecast").alias("service"),
         F.bool_and(F.coalesce(ended, F.lit(False))).alias("settled"))
+
+
+def load_versions(raw: DataFrame) -> DataFrame:
+    """What each load said about each station-hour: its row with the highest ``row_id``."""
+    newest = staging.latest_per_key(raw, ("station_id", "load_id"))
+    return staging.cast_hourly(newest, carry=("load_id",)).withColumn("loads", F.lit(1).cast("bigint"))
+
+
+def value_stretches(versions: DataFrame) -> DataFrame:
+    """Successive ``versions`` of a station-hour with equal values, joined to one row.
+
+    ``from_load_id`` is the stretch's first load and ``to_load_id`` that of the next one,
+    null while it is current.  A stretch may itself stand for earlier ``loads``, so stored
+    ones can be continued.  Two nulls are equal, and so are two NaNs.
+    """
+    hour = ["station_id", "ts_utc"]
+    by_load = Window.partitionBy(*hour).orderBy("load_id")
+    values = F.struct(*staging.VALUE_COLUMNS)
+    begins = F.when(values.eqNullSafe(F.lag(values).over(by_load)), 0).otherwise(1)
+    return (versions.withColumn("begins", begins)
+            .withColumn("stretch", F.sum("begins").over(by_load))
+            .groupBy(*hour, "stretch")
+            .agg(F.min("load_id").alias("from_load_id"), F.sum("loads").alias("loads"),
+                 *[F.first(c).alias(c) for c in staging.VALUE_COLUMNS])
+            .withColumn("to_load_id", F.lead("from_load_id").over(
+                Window.partitionBy(*hour).orderBy("from_load_id"))))

@@ -14,6 +14,7 @@ from cumulus.sources.tables import TableStore, read_table
 
 ENRICHED_COLUMNS = ["station_id", "request_id", "day_utc", "avg_temp_2m", "min_temp_2m",
                     "max_temp_2m", "avg_wind_10m", "total_precipitation", "label", "summary"]
+ALL_DAYS = 2**31 - 1         # as many as a row number can count
 
 FLATTEN_CONTENT_SQL = """
 WITH r AS (
@@ -146,6 +147,17 @@ FROM valid JOIN counts USING (station_id, day_utc)
 QUALIFY row_number() OVER (PARTITION BY station_id, day_utc
                            ORDER BY requested_at DESC, request_id DESC, pos) = 1"""
 
+# The days to ask for; prompts are built from them.
+PLAN_MISSING_LABELS_SQL = f"""
+WITH missing AS (
+    SELECT station_id, strftime(day_utc, '%Y-%m-%d') AS day FROM ({DAILY_ROLLUP_SQL})
+    EXCEPT SELECT station_id, day_utc FROM ({LABEL_HISTORY_SQL})),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY day DESC) - 1 AS place FROM missing)
+SELECT station_id, CAST(place // 30 + 1 AS INTEGER) AS request_no,
+       array_agg(day ORDER BY day DESC) AS input_days
+FROM placed GROUP BY ALL"""
+
 
 def _tokens(name: str) -> str:
     return (f"CASE WHEN json_valid(response) AND json_type(response, '$.usage.{name}') = 'UBIGINT' "
@@ -382,6 +394,25 @@ def build_prompts(spark: SparkSession, data_dir: str,
                           "system_message", "user_message")
 
 
+def plan_missing_labels(spark: SparkSession, data_dir: str,
+                        store: TableStore | None = None) -> DataFrame:
+    """Labelling requests for every station-day that has no valid label yet.
+
+    The daily request covers the newest days only; these also reach days whose replies
+    were rejected or never came.  Requests hold 30 days, newest first, and are stored for
+    the labelling run.
+    """
+    store = store or TableStore.for_job(spark, "plan_missing_labels")
+    labelled = label_history(spark, data_dir, store).select("station_id", F.col("day_utc").alias("day"))
+    missing = (staged_daily(spark, data_dir, store)
+               .withColumn("day", F.date_format("day_utc", "yyyy-MM-dd"))
+               .join(labelled, ["station_id", "day"], "left_anti"))
+    requests = en.build_prompts(missing, n=ALL_DAYS)
+    return store.replace(requests.select(
+        "station_id", (F.col("batch") + 1).alias("request_no"), "input_days", "rows_json",
+        "system_message", "user_message"), "planned_requests")
+
+
 def enrich_daily(daily: DataFrame, client: Callable[[str, str], tuple[int, str]], model: str,
                  store: TableStore, n: int = 30, batch_size: int = 30) -> DataFrame:
     """Label each station's newest days through a live model.

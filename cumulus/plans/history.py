@@ -11,12 +11,18 @@ from cumulus.operators.backfills import load_starts
 from cumulus.plans.forecast import MODELS_SQL
 from cumulus.plans.staging import FULL_REFRESH_SQL
 from cumulus.schemas import ddl
+from cumulus.sources.dated import DatedTable
 from cumulus.sources.tables import TableStore, read_table
 
 TRAINING_RUNS = ddl("run_time TIMESTAMP, station_id BIGINT, strategy STRING, "
                     "available_days BIGINT, mae DOUBLE, coef DOUBLE, intercept DOUBLE, "
                     "status STRING, passed BOOLEAN")
 
+READING_HISTORY = ddl("station_id BIGINT, ts_utc TIMESTAMP_NTZ, from_load_id BIGINT, "
+                      "to_load_id BIGINT, loads BIGINT, latitude DOUBLE, longitude DOUBLE, "
+                      "temperature_2m DOUBLE, relative_humidity_2m DOUBLE, precipitation DOUBLE, "
+                      "wind_speed_10m DOUBLE")
+
 _BEGUN_SQL = "SELECT load_id, min(event_time) AS begun FROM load_runs GROUP BY load_id"
 
 # Brute force: stage all rows known at each run, and train every run and station
@@ -73,6 +79,56 @@ SELECT a.station_id, count(actual) AS days, avg(abs(trend - actual)) AS trend_ma
 FROM (SELECT DISTINCT station_id FROM raw_hourly) a LEFT JOIN scored USING (station_id)
 GROUP BY a.station_id"""
 
+READING_HISTORY_SQL = """
+WITH v AS (
+    SELECT station_id, ts_utc, load_id, {'latitude': latitude, 'longitude': longitude,
+           'temperature_2m': temperature_2m,
+           'relative_humidity_2m': relative_humidity_2m::DOUBLE, 'precipitation': precipitation,
+           'wind_speed_10m': wind_speed_10m} AS reading
+    FROM raw_hourly QUALIFY row_number() OVER (PARTITION BY station_id, ts_utc, load_id
+                                               ORDER BY row_id DESC) = 1),
+begins AS (
+    SELECT *, row_number() OVER w = 1 OR reading IS DISTINCT FROM lag(reading) OVER w AS is_new
+    FROM v WINDOW w AS (PARTITION BY station_id, ts_utc ORDER BY load_id)),
+stretches AS (
+    SELECT *, count(*) FILTER (WHERE is_new) OVER (
+        PARTITION BY station_id, ts_utc ORDER BY load_id) AS stretch FROM begins),
+joined AS (
+    SELECT station_id, ts_utc, min(load_id) AS from_load_id, count(*) AS loads,
+           any_value(reading) AS reading
+    FROM stretches GROUP BY station_id, ts_utc, stretch)
+SELECT station_id, ts_utc, from_load_id,
+       lead(from_load_id) OVER (PARTITION BY station_id, ts_utc ORDER BY from_load_id) AS to_load_id,
+       loads, unnest(reading)
+FROM joined"""
+
+
+def reading_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """Every value that a station-hour ever had, with the loads between which it was current.
+
+    Rows with ``from_load_id <= L`` and a ``to_load_id`` that is null or above L are the
+    staging table as a full refresh after load L would build it.  Given the ``store`` of
+    an earlier run, loads above the greatest one known extend its history: only their
+    dates are rewritten, and only current values are compared.
+    """
+    store = store or TableStore.for_job(spark, "reading_history")
+    table = DatedTable(store, "reading_history", READING_HISTORY, "ts_utc",
+                       ("station_id", "from_load_id"))
+    raw = read_table(spark, data_dir, "raw_hourly")
+    with store.change():
+        if not table.is_filled():
+            table.fill(history.value_stretches(history.load_versions(raw)))
+        else:
+            known = store.read("reading_history_load").first()[0]
+            new = store.stage(history.load_versions(raw.filter(F.col("load_id") > known)), "versions")
+            current = (table.read(table.dates_of(new)).filter(F.col("to_load_id").isNull())
+                       .join(new.select("station_id", "ts_utc").distinct(), ["station_id", "ts_utc"],
+                             "left_semi").withColumnRenamed("from_load_id", "load_id"))
+            table.upsert(store.stage(history.value_stretches(
+                new.unionByName(current.select(*new.columns))), "stretches"))
+        store.replace(raw.agg(F.coalesce(F.max("load_id"), F.lit(0))), "reading_history_load")
+    return table.read()
+
 
 def training_run_history(spark: SparkSession, data_dir: str,
                          store: TableStore | None = None) -> DataFrame:

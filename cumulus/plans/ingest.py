@@ -343,16 +343,16 @@ def scheduled_refresh_runs(spark: SparkSession, data_dir: str,
 
 
 def keep_refreshing(spark: SparkSession, data_dir: str, store: TableStore,
-                    continuous: bool = True, interval: str = "1 hour"):
+                    continuous: bool = True, interval: str = "1 hour", run=refresh_and_log):
     """Refresh the stored tables with newly arrived payload files every ``interval``.
 
-    Returns the running query; stop it or wait for it as the caller likes.
+    ``run(payloads, day, log, store)`` does the work of one interval.  Returns the running query; stop it or wait for it as the caller likes.
     """
     fill_tables(spark, data_dir, store)
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def write(batch: DataFrame, batch_id: int) -> None:
         log = RawLog(read_table(spark, data_dir, "raw_hourly"), store)
-        refresh_and_log(batch, utc_now().date(), log, store)
+        run(batch, utc_now().date(), log, store)
 
-    return run_available(read_stream(spark, data_dir, "payloads").writeStream.foreachBatch(run),
+    return run_available(read_stream(spark, data_dir, "payloads").writeStream.foreachBatch(write),
                          store.path("_checkpoints/refresh"), continuous, interval)
