@@ -147,6 +147,11 @@ def first_json_array(whole: pd.Series, sliced: pd.Series) -> pd.Series:
     return pd.Series(out, dtype=object)
 
 
+# Spark repeats a deterministic function in every filter on its result, each time with
+# Python processes and copies of the texts of its own.
+first_json_array = first_json_array.asNondeterministic()
+
+
 def strip_fence(text: Column | str) -> Column:
     """Trim; drop a leading code fence with its whole first line and a
     trailing fence, then trim again."""

@@ -170,6 +170,16 @@ def test_reply_verdicts(spark):
     assert reasons == [None, "http", "error", "no_content", "no_array", "length_mismatch"]
 
 
+def test_arrays_are_looked_for_once_per_reply(spark, capsys):
+    # A model reply made up for the test.
+    ok = '[{"day_utc": "2026-03-03", "label": "clear", "summary": "Beau temps"}]'
+    days = en.labelled_days(_review(spark, [_reply(ok), _reply("it will stay dry")]))
+    capsys.readouterr()
+    days.explain()
+    assert capsys.readouterr().out.count("EvalPython") == 1
+    assert [(r.request_id, r.label) for r in days.collect()] == [(1, "clear")]
+
+
 def test_repeated_day_multiplies_and_missing_day_is_null(spark):
     # A made-up reply that names day A twice and never names day B.
     content = json.dumps([{"day_utc": "A", "label": "clear"}, {"day_utc": "A", "label": "rainy"}])
