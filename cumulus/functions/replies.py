@@ -4,8 +4,9 @@ A reply is a JSON body whose ``choices[0].message.content`` holds the
 model's text, either as a string or as a list of parts.  The model is asked
 for a JSON array of day objects but may wrap it in a code fence, in prose
 or in another object.  Everything here is a column expression evaluated in
-the JVM, except the strict JSON test, which runs as an Arrow-batched pandas
-function (Spark's JSON readers accept single quotes and trailing text).
+the JVM, except the strict JSON test, which runs as a Python function (Spark's
+JSON readers accept single quotes and trailing text).  It takes plain rows, since
+Spark sends those in small batches: an Arrow batch holds 10,000 replies at once.
 """
 
 from __future__ import annotations
@@ -14,10 +15,8 @@ import json
 import math
 from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
 from pyspark.sql.types import StringType
 
 FENCE = "```"
@@ -134,17 +133,12 @@ def _strict_array(text):
     return written if isinstance(parsed, list) else None
 
 
-@pandas_udf(StringType())
-def first_json_array(whole: pd.Series, sliced: pd.Series) -> pd.Series:
+@F.udf(returnType=StringType(), useArrow=False)
+def first_json_array(whole: str | None, sliced: str | None) -> str | None:
     """The first of two candidate texts that is a strict JSON array, as
     canonical JSON; null when neither is."""
-    out = []
-    for a, b in zip(whole, sliced):
-        found = _strict_array(a)
-        if found is None:
-            found = _strict_array(b)
-        out.append(found)
-    return pd.Series(out, dtype=object)
+    found = _strict_array(whole)
+    return _strict_array(sliced) if found is None else found
 
 
 # Spark repeats a deterministic function in every filter on its result, each time with

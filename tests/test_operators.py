@@ -180,6 +180,13 @@ def test_arrays_are_looked_for_once_per_reply(spark, capsys):
     assert [(r.request_id, r.label) for r in days.collect()] == [(1, "clear")]
 
 
+def test_replies_reach_python_in_small_batches(spark, capsys):
+    # A model reply made up for the test.
+    _review(spark, [_reply('[{"day_utc": "2026-03-03", "label": "clear"}]')]).explain()
+    plan = capsys.readouterr().out
+    assert "BatchEvalPython" in plan and "ArrowEvalPython" not in plan
+
+
 def test_repeated_day_multiplies_and_missing_day_is_null(spark):
     # A made-up reply that names day A twice and never names day B.
     content = json.dumps([{"day_utc": "A", "label": "clear"}, {"day_utc": "A", "label": "rainy"}])
